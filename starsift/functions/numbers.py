@@ -32,6 +32,14 @@ def round_down(value: Column) -> Column:
     return F.when(F.abs(value) < _ALWAYS_WHOLE, F.floor(value).cast("double")).otherwise(value)
 
 
+def rank_key(score: Column | str, decimals: int) -> Column:
+    """A sort key on which scores tie if they agree to ``decimals`` places.
+
+    This keeps rounding noise from deciding a rank, at a fraction of the cost of ``round``.
+    """
+    return F.rint(F.try_multiply(score, F.lit(10.0**decimals)))
+
+
 def plain_decimal(text: Column) -> Column:
     """A string such as ``5`` or ``-4.5`` as a double; null for exponents, NaN or anything else."""
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))

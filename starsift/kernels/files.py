@@ -9,7 +9,7 @@ import pyarrow as pa
 def copy_parts(target: str) -> Callable:
     """For ``mapInArrow``: copy each ``source`` file to its ``offset`` in ``target``.
 
-    Yields the ``size`` of each copy. A retried task writes the same bytes to the same place.
+    The rows pass through. A retried task writes the same bytes to the same place.
     """
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -18,7 +18,6 @@ def copy_parts(target: str) -> Callable:
                 with open(part["source"], "rb") as source, open(target, "r+b") as sink:
                     sink.seek(part["offset"])
                     shutil.copyfileobj(source, sink)
-                    size = source.tell()
-                yield pa.record_batch({"size": [size]})
+            yield batch
 
     return copy

@@ -17,7 +17,8 @@ def frequent_tokens(capacity: int) -> Callable:
     def absorb(summary: pa.Table, tokens: pa.Array) -> pa.Table:
         terms, counts = pc.value_counts(tokens.cast(pa.string())).flatten()
         both = pa.concat_tables([summary, pa.table([terms, counts, counts], summary.column_names)])
-        sums = both.group_by("term", use_threads=False).aggregate([("seen", "sum"), ("credit", "sum")])
+        by_term = both.group_by("term", use_threads=False)
+        sums = by_term.aggregate([("seen", "sum"), ("credit", "sum")])
         summary = sums.select(["term", "seen_sum", "credit_sum"]).rename_columns(both.column_names)
         if len(summary) <= capacity:
             return summary

@@ -108,7 +108,7 @@ class TfidfModel:
         return _rewrite_vector(self.weight_vectors(reviews), Normalizer())
 
     def features(self, reviews: DataFrame, weight_type: str = "float") -> DataFrame:
-        """Add ``feature_count`` and the parallel ``feature_indices``, ``_terms`` and ``_weights``."""
+        """Add ``feature_count`` and the parallel arrays of indices, terms and weights."""
         return unpack_vectors(self.weight_vectors(reviews)).select(
             *reviews.columns,
             F.size("indices").alias("feature_count"),

@@ -50,7 +50,7 @@ _FILTERS = {BY_ID: has_id, BY_TEXT: contains_text, BY_FEATURE_COUNT: has_feature
 class PageRequest:
     """A page, counted from 1, of the reviews that pass one filter or none.
 
-    Raises ``ValueError`` for an unknown filter, a missing or unfit value, or a page or size below 1.
+    An unknown filter, a missing or unfit value, or a page or size below 1 raises ``ValueError``.
     """
 
     page_num: int = 1

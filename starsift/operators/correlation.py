@@ -107,7 +107,7 @@ def by_sentiment(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def measure_matrix(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """The coefficient for each pair of length, rating, price and review count, over rated points."""
+    """The coefficient for each pair of length, rating, price and review count, on rated points."""
     measures = {
         "avg_length": LENGTH,
         "avg_rating": "mean_rating",

@@ -81,9 +81,7 @@ def answer_requests(features: DataFrame, valid: DataFrame, block_size: int = 100
     blocks = materialize(cut_into_blocks(matches, _SEARCH, ranges, F.col("review_id"), block_size))
 
     totals = blocks.where(F.col("block_no") == 0).select(*_SEARCH, "total")
-    pages = materialize(
-        lookup_join(valid.select(_PAGE).distinct(), totals, _SEARCH, "left").fillna(0, "total")
-    )
+    pages = lookup_join(valid.select(_PAGE).distinct(), totals, _SEARCH, "left").fillna(0, "total")
     past_the_end = F.col("rows_skipped") >= F.col("total")
     empty = pages.where(past_the_end).withColumn("review_ids", F.array().cast("array<long>"))
     answers = _fill(pages.where(~past_the_end), blocks.drop("total"), block_size).unionByName(empty)
@@ -122,7 +120,7 @@ def _fill(pages: DataFrame, blocks: DataFrame, block_size: int) -> DataFrame:
     first = F.greatest(start - block_start, F.lit(0)).cast("int")
     stop = F.least(end - block_start, F.lit(block_size)).cast("int")
     piece = F.struct("block_no", F.slice("entries", first + 1, stop - first).alias("ids"))
-    wanted = pages.withColumn("block_no", F.explode(overlapped))
+    wanted = materialize(pages.withColumn("block_no", F.explode(overlapped)))
     return (
         lookup_join(wanted, blocks, [*_SEARCH, "block_no"])
         .groupBy(*_PAGE, "total")

@@ -1,4 +1,4 @@
-"""Cleaning, labelling and counting reviews (``review_id``, ``product_id``, ``rating``, ``text``)."""
+"""Cleaning, labelling and counting reviews."""
 
 from collections.abc import Sequence
 

@@ -1,18 +1,13 @@
 """Term statistics over cleaned reviews, for any number of distinct terms."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import constant_array, value_counts
-from starsift.functions.dates import utc_year
+from starsift.functions.arrays import value_counts
 from starsift.functions.ratings import SENTIMENTS, sentiment
 from starsift.functions.text import tokens
-from starsift.kernels.text import frequent_tokens
-from starsift.plans.joins import lookup_join, with_summary
-from starsift.plans.ordering import top_per_group, with_offset
-from starsift.plans.scratch import checkpoint, materialize
+from starsift.plans.ordering import with_offset
+from starsift.plans.scratch import checkpoint
 
 VOCABULARY_SIZE = 1000
 
@@ -36,6 +31,11 @@ def tokenize(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("tokens", tokens("text")).withColumn("token_count", F.size("tokens"))
 
 
+def contained_terms() -> Column:
+    """Generator: a ``term`` row for each distinct token of ``text``, and for ``CORPUS_TERM``."""
+    return F.explode(F.array_union(tokens("text"), F.array(F.lit(CORPUS_TERM)))).alias("term")
+
+
 def term_counts(reviews: DataFrame, *groups: str) -> DataFrame:
     """The ``term_count`` of every ``term``, overall or within ``groups``."""
     occurrences = reviews.select(*groups, F.explode(tokens("text")).alias("term"))
@@ -83,13 +83,18 @@ def term_statistics_by_sentiment(reviews: DataFrame) -> DataFrame:
     """
     occurrence = F.col("occurrence")
     counted = occurrence | (F.col("term") == CORPUS_TERM)
+    code = F.array_position(F.array(*map(F.lit, SENTIMENTS)), sentiment())
+    by_code = [
+        F.count_if(counted & (F.col("label") == no)).alias(name)
+        for no, name in enumerate(SENTIMENTS, start=1)
+    ]
     return (
-        _term_events(reviews, sentiment())
+        _term_events(reviews, code)
         .groupBy("term")
         .agg(
             F.count_if(occurrence).alias("term_count"),
             F.count_if(~occurrence).alias("doc_freq"),
-            *(F.count_if(counted & (F.col("label") == name)).alias(name) for name in SENTIMENTS),
+            *by_code,
         )
     )
 
@@ -111,53 +116,6 @@ def vocabulary(reviews: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     )
 
 
-def approximate_vocabulary(
-    reviews: DataFrame, size: int = VOCABULARY_SIZE, capacity: int = 100_000
-) -> DataFrame:
-    """The ``size`` commonest terms by ``estimated_count``, tracking ``capacity`` terms per task.
-
-    An estimate is never too high, and too low by less than 1/``capacity`` of all tokens.
-    """
-    return (
-        reviews.select(tokens("text").alias("tokens"))
-        .mapInArrow(frequent_tokens(max(capacity, size)), "term string, seen long")
-        .groupBy("term")
-        .agg(F.sum("seen").alias("estimated_count"))
-        .orderBy(F.desc("estimated_count"), "term")
-        .limit(size)
-    )
-
-
-def distinct_term_estimates(reviews: DataFrame, precision: int = 14) -> DataFrame:
-    """Exact review and token counts and estimated ``distinct_terms``, per sentiment and for ``all``.
-
-    The HyperLogLog sketches have 2**``precision`` registers; 14 gives a standard error below 1%.
-    """
-    place = F.col("place")
-    by_sentiment = (
-        reviews.select(sentiment().alias("sentiment"), "text")
-        .select("sentiment", F.posexplode_outer(tokens("text")).alias("place", "term"))
-        .groupBy("sentiment")
-        .agg(
-            F.count_if(place.isNull() | (place == 0)).alias("review_count"),
-            F.count("term").alias("token_count"),
-            F.hll_sketch_agg("term", precision).alias("sketch"),
-        )
-        .withColumn("sentiment", F.explode(F.array("sentiment", F.lit("all"))))
-    )
-    even_without_reviews = reviews.sparkSession.range(1).select(F.lit("all").alias("sentiment"))
-    return (
-        by_sentiment.unionByName(even_without_reviews, allowMissingColumns=True)
-        .groupBy("sentiment")
-        .agg(
-            F.sum("review_count").alias("review_count"),
-            F.sum("token_count").alias("token_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("distinct_terms"),
-        )
-        .fillna(0)
-    )
-
-
 def ranked_terms(reviews: DataFrame) -> tuple[DataFrame, int]:
     """Every term's statistics with its ``term_index`` by frequency, and the number of reviews."""
     statistics = checkpoint(term_statistics(reviews))
@@ -165,79 +123,3 @@ def ranked_terms(reviews: DataFrame) -> tuple[DataFrame, int]:
     doc_count = statistics.where(is_corpus).agg(F.sum("doc_freq")).first()[0] or 0
     ranked = with_offset(statistics.where(~is_corpus), by_frequency())
     return ranked.withColumnRenamed("offset", "term_index").drop("total"), doc_count
-
-
-def vocabulary_coverage(reviews: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """How much of the text a vocabulary of each of these sizes would capture.
-
-    The shares follow from term statistics alone. Only ``featureless_reviews`` needs a second look
-    at the reviews, and only at those few that have none of the very commonest terms.
-    """
-    ranked, doc_count = ranked_terms(reviews)
-    ranked, index = materialize(ranked), F.col("term_index")
-
-    commonest = ranked.where(index < min(*sizes, VOCABULARY_SIZE)).collect()
-    screen = constant_array([row.term for row in commonest], "string")
-    unusual_terms = reviews.where(~F.arrays_overlap(tokens("text"), screen)).select(
-        "review_id", F.explode(F.array_union(tokens("text"), F.array(F.lit(CORPUS_TERM)))).alias("term")
-    )
-    indices = ranked.where(index < max(sizes)).select("term", "term_index")
-    featureless = (
-        lookup_join(unusual_terms, indices, ["term"], "left")
-        .groupBy("review_id")
-        .agg(F.min(index).alias("term_index"))
-        .agg(*(F.count_if(index.isNull() | (index >= size)).alias(f"bare_{size}") for size in sizes))
-    )
-
-    def within(size: int, column: str) -> Column:
-        return F.coalesce(F.sum(F.when(index < size, F.col(column))), F.lit(0))
-
-    measures = [
-        F.struct(
-            F.lit(size).alias("vocab_size"),
-            F.count_if(index < size).cast("int").alias("terms_used"),
-            F.try_divide(within(size, "term_count"), F.sum("term_count")).alias("token_share"),
-            F.try_divide(within(size, "doc_freq"), F.lit(doc_count)).alias("mean_feature_count"),
-        )
-        for size in sizes
-    ]
-    per_size = ranked.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
-    bare = F.coalesce(*(F.when(F.col("vocab_size") == size, F.col(f"bare_{size}")) for size in sizes))
-    return with_summary(per_size, featureless).select(
-        "vocab_size",
-        "terms_used",
-        "token_share",
-        bare.alias("featureless_reviews"),
-        "mean_feature_count",
-    )
-
-
-def rising_terms(dated_reviews: DataFrame, count: int = 20) -> DataFrame:
-    """Per year, the ``count`` terms whose share of the reviews grew most over the year before."""
-    year = F.col("review_year")
-    contained = F.array_union(tokens("text"), F.array(F.lit(CORPUS_TERM)))
-    frequencies = checkpoint(
-        dated_reviews.withColumn("review_year", utc_year(F.col("unix_review_time")))
-        .where(year.isNotNull())
-        .select(year, F.explode(contained).alias("term"))
-        .groupBy("term", year)
-        .agg(F.count("*").alias("doc_freq"))
-        .withColumn(
-            "previous_freq",
-            F.sum("doc_freq").over(Window.partitionBy("term").orderBy(year).rangeBetween(-1, -1)),
-        )
-    )
-    # One row per calendar year up to 9999, so small enough to broadcast.
-    years = frequencies.where(
-        (F.col("term") == CORPUS_TERM) & F.col("previous_freq").isNotNull()
-    ).select(year, F.col("doc_freq").alias("reviews"), F.col("previous_freq").alias("previous"))
-    shares = frequencies.join(F.broadcast(years), "review_year").select(
-        year,
-        "term",
-        (F.col("doc_freq") / F.col("reviews")).alias("share"),
-        (F.coalesce("previous_freq", F.lit(0)) / F.col("previous")).alias("previous_share"),
-    )
-    rise = F.col("share") - F.col("previous_share")
-    order = [F.round(rise, 12).desc(), "term"]
-    risers = top_per_group(shares.where(rise > 0), ["review_year"], order, count)
-    return risers.select(year, "place", "term", "share", "previous_share")

@@ -29,15 +29,17 @@ def lookup_join(
     shuffle, in which no key can hold more than a sliver of ``many``.
 
     ``how`` is ``inner`` or ``left``; a left join wants keys without nulls. ``frequency`` names a
-    column of ``one`` that says how common each key is, which saves counting them.
+    column of ``one`` that counts each key's rows in ``many``, which saves counting them again.
     """
     keys = list(keys)
+    if not fits_broadcast(one):
+        if how == "inner" and not frequency and fits_broadcast(many):
+            return F.broadcast(many).join(one, keys)
+        # An aggregate is often far smaller than estimated; storing it reveals its true size.
+        one = materialize(one)
     if fits_broadcast(one):
         return many.join(F.broadcast(one), keys, how)
-    if how == "inner" and fits_broadcast(many):
-        return F.broadcast(many).join(one, keys)
 
-    one = materialize(one)
     counted = one if frequency else many.groupBy(keys).count()
     commonest = counted.orderBy(F.desc(frequency or "count"))
     for limit in _HOT_KEY_LIMITS:
@@ -45,9 +47,9 @@ def lookup_join(
         hot_rows = materialize(one.join(hot_keys, keys, "semi"))
         if estimated_bytes(hot_keys) + estimated_bytes(hot_rows) <= _HOT_BYTES:
             break
-    hot = many.join(F.broadcast(hot_keys), keys, "semi").join(F.broadcast(hot_rows), keys, how)
-    cold = many.join(F.broadcast(hot_keys), keys, "anti").join(one, keys, how)
-    return hot.unionByName(cold)
+    hot = many if how == "inner" else many.join(F.broadcast(hot_keys), keys, "semi")
+    cold = many.join(F.broadcast(hot_keys), keys, "anti")
+    return hot.join(F.broadcast(hot_rows), keys, how).unionByName(cold.join(one, keys, how))
 
 
 def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:

@@ -95,9 +95,11 @@ def cut_into_blocks(
         )
     )
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(ranges.getInputCol()))
+    # Neither side has a size bound, and a merge join reuses the window's shuffle and sort.
     return (
-        rows.join(starts, keys)
-        .withColumn("block_no", F.floor((F.col("start") + place - 1) / block_size))
+        rows.withColumn("place", place)
+        .join(starts.hint("merge"), keys)
+        .withColumn("block_no", F.floor((F.col("start") + F.col("place") - 1) / block_size))
         .groupBy(*groups, "block_no", "total")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )

@@ -1,8 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from starsift import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[storage.OwnFolders | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -43,9 +47,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table has a measured size and can be read column by column.
     """
-    path = storage.join(new_workspace(rows.sparkSession, "table"), "rows")
+    spark = rows.sparkSession
+    if scope := _scope.get():
+        path = scope.claim(storage.join(shared_folder(spark), f"table-{uuid.uuid4().hex}"))
+    else:
+        path = storage.join(new_workspace(spark, "table"), "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the tables materialised within a block at its end, not at the end of the application."""
+    scope = storage.OwnFolders(spark)
+    token = _scope.set(scope)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        scope.release()
 
 
 @contextmanager

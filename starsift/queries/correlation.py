@@ -126,7 +126,8 @@ SELECT doc_key, product_id, (SELECT {sql.PEARSON} FROM points) AS pearson_r,
             THEN corr(avg_review_length, price) OVER rest END AS r_without
 FROM points
 WINDOW rest AS (
-    ORDER BY doc_key ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)"""
+    ORDER BY doc_key
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)"""
 
 
 def correlation_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ source AS (
     QUALIFY change_id = max(change_id) OVER (PARTITION BY id) AND op <> 'delete')"""
 
 DUMP_SOURCE = f"""{dump_fields("review_csv_lines")},
-source AS (SELECT line_no AS doc, review_id, product_id, rating, text FROM dump WHERE well_formed)"""
+source AS (
+    SELECT line_no AS doc, review_id, product_id, rating, text FROM dump WHERE well_formed)"""
 
 
 def kept(name: str, rows: str) -> str:
@@ -78,17 +79,20 @@ KEPT = kept("kept", "source")
 
 VOCABULARY = f"""{KEPT},
 occurrences AS (
-    SELECT doc, term, count(*) AS n FROM (SELECT doc, unnest(tokens) AS term FROM kept) GROUP BY ALL),
+    SELECT doc, term, count(*) AS n
+    FROM (SELECT doc, unnest(tokens) AS term FROM kept) GROUP BY ALL),
 terms AS (
     SELECT row_number() OVER (ORDER BY sum(n) DESC, term) - 1 AS term_index, term,
            sum(n)::BIGINT AS term_count, count(*) AS doc_freq,
            ln(((SELECT count(*) FROM kept) + 1) / (count(*) + 1)) AS idf
     FROM occurrences GROUP BY term),
-vocabulary AS (SELECT * REPLACE (term_index::INT AS term_index) FROM terms WHERE term_index < 1000)"""
+vocabulary AS (
+    SELECT * REPLACE (term_index::INT AS term_index) FROM terms WHERE term_index < 1000)"""
 
 FEATURES = f"""{VOCABULARY},
 weights AS (
-    SELECT doc, term_index, term, n, n * idf AS weight FROM occurrences JOIN vocabulary USING (term)),
+    SELECT doc, term_index, term, n, n * idf AS weight
+    FROM occurrences JOIN vocabulary USING (term)),
 units AS (
     SELECT doc, term, weight / sqrt(sum(weight * weight) OVER (PARTITION BY doc)) AS unit
     FROM weights WHERE weight > 0),

@@ -8,25 +8,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift import storage
+from starsift.plans.joins import lookup_join
 from starsift.plans.scratch import materialize
 
 # A CSV file with line breaks inside fields is read by one task, so files are kept short.
 _RECORDS_PER_CSV_FILE = 500_000
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer whose output supersedes this library's earlier output at ``path``.
+def reserve(spark: SparkSession, path: str) -> None:
+    """Make sure that ``path`` holds nothing but this library's earlier output.
 
     A hidden marker beside the folder records that the library fills it. A folder that has content
     but no marker is refused, so a mistyped path cannot cost anyone their data.
     """
-    spark = rows.sparkSession
     parent, name = posixpath.split(str(path).rstrip("/"))
     marker = posixpath.join(parent, f"_{name}.starsift")
     if not storage.exists(spark, marker):
         if not storage.is_vacant(spark, path):
             raise FileExistsError(f"{path} holds data that this library did not write")
         storage.write_text(spark, marker, "")
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose output supersedes this library's earlier output at ``path``, and only that."""
+    reserve(rows.sparkSession, path)
     return rows.write.mode("overwrite")
 
 
@@ -81,23 +86,26 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | str) ->
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files as ``line_no`` (from 1 in each file), ``file_name`` and ``raw_line``.
 
-    Files are read split by split, in parallel. Each split then learns how many lines lie before it
-    from a table with one row per split.
+    A line ends at LF or CRLF. Files are read split by split, in parallel; each split then learns
+    how many lines lie before it from a table with one row per split.
     """
     split = ["file_name", "split_start"]
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.text(path, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("raw_line"),
+            without_return.alias("raw_line"),
         )
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = (
         lines.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*split, (lines_so_far - F.col("last_serial")).alias("shift"))
+        .select(*split, "lines", (lines_so_far - F.col("last_serial")).alias("shift"))
     )
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, split).select(line_no, "file_name", "raw_line")
+    numbered = lookup_join(lines, shifts, split, frequency="lines")
+    return numbered.select(line_no, "file_name", "raw_line")

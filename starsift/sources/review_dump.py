@@ -64,7 +64,8 @@ def repair_review_lines(lines: DataFrame) -> Screened:
     """
     record_key = ["file_name", "first_line"]
     start = F.when(F.col("raw_line").rlike(_RECORD_START), F.col("line_no"))
-    owned = carry_forward(lines.withColumn("first_line", start), "file_name", "line_no", "first_line")
+    marked = lines.withColumn("first_line", start)
+    owned = carry_forward(marked, "file_name", "line_no", "first_line")
     records = checkpoint(
         # A line without an owner forms a group by itself, so a file of junk makes no large group.
         owned.withColumn("first_line", F.coalesce("first_line", "line_no"))

@@ -9,10 +9,13 @@ from pyspark.sql.types import StructType
 from starsift import storage
 from starsift.errors import ResultNotReady
 from starsift.plans.ordering import top_per_group
-from starsift.plans.sizing import fits_broadcast
+from starsift.plans.sizing import estimated_bytes, fits_broadcast
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# The size of the batches, as a share of the snapshot, from which a new snapshot pays off.
+_CLUTTER_SHARE = 0.1
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """For each key, the one row with the highest ``sequence``; null is the lowest."""
@@ -26,17 +29,23 @@ class Versions:
         self._spark = spark
         self._path = path
         self._schema: StructType | None = None
+        self._written = storage.OwnFolders(spark)
 
     def numbers(self) -> list[int]:
         """The finished versions, ascending."""
-        markers = storage.find(self._spark, storage.join(self._path, "v*", "_SUCCESS"))
+        markers = storage.find(self._spark, self._path, "v*/_SUCCESS")
         return sorted(int(marker.uri.split("/")[-2].removeprefix("v")) for marker in markers)
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Store ``rows`` as this version, in place of an earlier attempt at it."""
-        rows.write.mode("overwrite").option(_MARK_SUCCESS, "true").parquet(self._folder(number))
+        folder = self._written.claim(self._folder(number))
+        rows.write.mode("overwrite").option(_MARK_SUCCESS, "true").parquet(folder)
         self._schema = rows.schema
 
+    def discard_before(self, number: int) -> None:
+        """Free the earlier versions that this object wrote. Those of other runs are left alone."""
+        self._written.release(self._folder(old) for old in self.numbers() if old < number)
+
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of these versions together."""
         if not numbers:
@@ -62,9 +71,11 @@ class KeyedTable:
     """A table with one row per key, where the row with the highest ``sequence`` wins.
 
     A merge writes only its own batch, so it costs as much as the batch and not as the table. Reads
-    lay the batches over the last full snapshot, and every ``compact_every`` batches a new snapshot
-    is written. Because the sequence decides, late and replayed batches do no harm. To delete a key,
-    merge a row that says so: it has to stay, or a late update would bring the key back.
+    lay the batches over the last full snapshot. Every ``compact_every`` steps a new snapshot is
+    written, provided the batches have grown large enough to be worth it.
+
+    Because the sequence decides, late and replayed batches do no harm. To delete a key, merge a row
+    that says so: it has to stay, or a late update would bring the key back.
     """
 
     def __init__(
@@ -96,9 +107,9 @@ class KeyedTable:
             self.replace(self._latest(rows), version)
             return
         self._batches.write(version, self._latest(rows))
-        if version % self._compact_every == 0:
-            snapshot, batches = self._layers(version - 1)
-            self.replace(self._overlay(snapshot, [*batches, version]), version)
+        # An earlier attempt at this step may have left a snapshot, which would hide the new batch.
+        if version in self._snapshots.numbers() or self._is_cluttered(version):
+            self._compact(version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The content now, or after an earlier step."""
@@ -108,9 +119,24 @@ class KeyedTable:
         """The rows for the keys in ``wanted``, picked out before any are compared or shuffled."""
         snapshot, batches = self._layers(version)
         rows = snapshot.unionByName(self._batches.read(batches)) if batches else snapshot
-        rows = rows.join(wanted.select(self._keys), self._keys, "semi")
+        rows = rows.join(wanted.select(self._keys).distinct(), self._keys, "semi")
         return self._latest(rows) if batches else rows
 
+    def _is_cluttered(self, version: int) -> bool:
+        if version % self._compact_every:
+            return False
+        snapshot, batches = self._layers(version)
+        batch_bytes = estimated_bytes(self._batches.read(batches))
+        return batch_bytes >= _CLUTTER_SHARE * estimated_bytes(snapshot)
+
+    def _compact(self, version: int) -> None:
+        """Write a snapshot. The one before it stays, for readers who are in the middle of it."""
+        snapshot, batches = self._layers(version - 1)
+        previous = max(number for number in self._snapshots.numbers() if number < version)
+        self.replace(self._overlay(snapshot, [*batches, version]), version)
+        self._snapshots.discard_before(previous)
+        self._batches.discard_before(previous + 1)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, self._sequence)
 

@@ -1,6 +1,7 @@
 """Small operations on whichever file system a path names: local, HDFS or an object store."""
 
 import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _java_array(spark: SparkSession, element_class, values: list):
+    array = spark.sparkContext._gateway.new_array(element_class, len(values))
+    array[:] = values
+    return array
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     system, location = _locate(spark, path)
@@ -35,9 +42,15 @@ def is_vacant(spark: SparkSession, path: str) -> bool:
     return not (system.exists(location) and system.listStatusIterator(location).hasNext())
 
 
-def find(spark: SparkSession, pattern: str) -> list[StoredFile]:
-    """The files that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[StoredFile]:
+    """The files below ``folder`` that match a glob pattern."""
+    system, location = _locate(spark, join(folder, pattern))
     matches = system.globStatus(location) or []
     return [StoredFile(match.getPath().toString(), match.getLen()) for match in matches]
 
@@ -63,21 +76,19 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file within its file system."""
+    """Move a file within its file system, in one step even if it replaces another."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
     system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
+    options = _java_array(spark, hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(location, system.makeQualified(hadoop.Path(target)), options)
 
 
 def concatenate(spark: SparkSession, first: str, others: list[str]) -> None:
     """Have the file system chain ``others`` onto ``first``. HDFS does so without moving data."""
     system, location = _locate(spark, first)
-    sources = spark.sparkContext._gateway.new_array(
-        spark._jvm.org.apache.hadoop.fs.Path, len(others)
-    )
-    for place, path in enumerate(others):
-        sources[place] = _locate(spark, path)[1]
-    system.concat(location, sources)
+    path_class = spark._jvm.org.apache.hadoop.fs.Path
+    system.concat(location, _java_array(spark, path_class, list(map(path_class, others))))
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
@@ -87,3 +98,24 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+class OwnFolders:
+    """The folders that one piece of work has created. It can remove those, and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: set[str] = set()
+
+    def claim(self, path: str) -> str:
+        """Note that ``path`` is about to be created. A path that exists already is not taken."""
+        if not exists(self._spark, path):
+            self._paths.add(path)
+        return path
+
+    def release(self, paths: Iterable[str] | None = None) -> None:
+        """Remove those of ``paths`` that were claimed, or all that were."""
+        for path in self._paths & set(self._paths if paths is None else paths):
+            system, location = _locate(self._spark, path)
+            system.delete(location, True)
+            self._paths.discard(path)
