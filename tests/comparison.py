@@ -46,7 +46,7 @@ def _spark_type(name: str) -> str:
 
 
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
-    """Fail unless ``actual`` has the columns, types and rows that DuckDB gives for the statement."""
+    """Fail unless ``actual`` has the columns, types and rows that the statement gives in DuckDB."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
