@@ -6,6 +6,8 @@ Of two changes to one review the higher ``change_id`` is the later, in whatever
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.kernels.rows import first_copies
+from starsift.plans.joins import measured
 from starsift.sources.tables import REVIEW_COLUMNS
 from starsift.sources.versioned import latest_per_key
 
@@ -25,7 +27,7 @@ def changed_versions(changes: DataFrame) -> DataFrame:
 def apply_changes(reviews: DataFrame, changes: DataFrame) -> DataFrame:
     """The reviews as they stand after all changes. Updating an unknown id adds the review."""
     latest = latest_per_key(changed_versions(changes), ["review_id"], "change_id")
-    untouched = reviews.join(changes.select("review_id").distinct(), "review_id", "anti")
+    untouched = reviews.join(measured(changes.select("review_id").distinct()), "review_id", "anti")
     surviving = latest.where(~F.col("deleted"))
     return untouched.select(REVIEW_COLUMNS).unionByName(surviving.select(REVIEW_COLUMNS))
 
@@ -36,6 +38,9 @@ def once_each(changes: DataFrame) -> DataFrame:
     A stream remembers every ``change_id``. It has no watermark, because no bound on lateness is
     known and a watermark would discard the changes that exceed it.
     """
+    if changes.isStreaming:
+        # On a stream Spark shuffles every copy, so a storm of redeliveries would flood one task.
+        changes = changes.mapInArrow(first_copies("change_id"), changes.schema)
     return changes.dropDuplicates(["change_id"])
 
 

@@ -21,12 +21,13 @@ from starsift.plans.scratch import materialize
 LENGTH, PRICE = AXES = ("avg_review_length", "price")
 
 
-def review_lengths(reviews: DataFrame, *groups: str) -> DataFrame:
+def review_lengths(reviews: DataFrame, *groups: str, count_empty: bool = False) -> DataFrame:
     """Per product: ``review_count``, ``text_count``, ``avg_review_length`` and ``mean_rating``.
 
-    Unrated reviews count too. Missing and empty texts are left out of the mean length.
+    Unrated reviews count too. Missing texts are left out of the mean length, and so are empty ones
+    unless ``count_empty`` is set.
     """
-    length = text_length("text")
+    length = F.length("text") if count_empty else text_length("text")
     return reviews.groupBy("product_id", *groups).agg(
         F.count("*").alias("review_count"),
         F.count(length).alias("text_count"),
@@ -46,9 +47,12 @@ def pair_with_prices(lengths: DataFrame, products: DataFrame) -> DataFrame:
     return lookup_join(priced(products), measured, ["product_id"])
 
 
-def length_price_points(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def length_price_points(
+    reviews: DataFrame, products: DataFrame, count_empty: bool = False
+) -> DataFrame:
     """The points, with the catalogue's columns so that each can be traced."""
-    return pair_with_prices(review_lengths(reviews).select("product_id", LENGTH), products)
+    lengths = review_lengths(reviews, count_empty=count_empty)
+    return pair_with_prices(lengths.select("product_id", LENGTH), products)
 
 
 def coefficient_columns(x: str = LENGTH, y: str = PRICE) -> list[Column]:

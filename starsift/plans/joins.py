@@ -13,6 +13,16 @@ from starsift.plans.sizing import estimated_bytes, fits_broadcast
 # How many keys are treated as hot: the first of these numbers whose rows fit the bytes allowed.
 _HOT_KEY_LIMITS = (4096, 256, 16, 0)
 _HOT_BYTES = 64 * 1024 * 1024
+_SHARD_BYTES = 8 * 1024 * 1024
+
+
+def measured(side: DataFrame) -> DataFrame:
+    """One side of a join, stored if Spark thinks it large.
+
+    An aggregate is often far smaller than estimated. Once its true size is known it may pass the
+    broadcast check, which spares the other side a shuffle.
+    """
+    return side if fits_broadcast(side) else materialize(side)
 
 
 def lookup_join(
@@ -32,11 +42,9 @@ def lookup_join(
     column of ``one`` that counts each key's rows in ``many``, which saves counting them again.
     """
     keys = list(keys)
-    if not fits_broadcast(one):
-        if how == "inner" and not frequency and fits_broadcast(many):
-            return F.broadcast(many).join(one, keys)
-        # An aggregate is often far smaller than estimated; storing it reveals its true size.
-        one = materialize(one)
+    if how == "inner" and not frequency and not fits_broadcast(one) and fits_broadcast(many):
+        return F.broadcast(many).join(one, keys)
+    one = measured(one)
     if fits_broadcast(one):
         return many.join(F.broadcast(one), keys, how)
 
@@ -59,19 +67,19 @@ def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def for_each_shard(
-    probes: DataFrame, scan: Callable[[list[Row]], DataFrame], shard_rows: int
+    probes: DataFrame, text: str, scan: Callable[[list[Row]], DataFrame], shard_rows: int
 ) -> DataFrame:
-    """Run a ``scan`` that needs its distinct ``probes`` in memory, however many there are.
+    """Run a ``scan`` that needs its ``probes`` in memory, however many there are.
 
-    Up to ``shard_rows`` probes are handed over at once. More are divided by hash into shards of
-    about that size, which are fetched and scanned one after another; the results are united.
+    ``text`` names the unique string column that makes up their bulk. They are counted and weighed
+    first, and handed over at once if they are few and small. Otherwise they are divided by hash
+    into shards that are, which are fetched and scanned one after another.
     """
-    first = probes.limit(shard_rows + 1).collect()
-    if len(first) <= shard_rows:
-        return scan(first)
+    rows, size = probes.agg(F.count("*"), F.sum(F.octet_length(text))).first()
+    shards = math.ceil(max(rows / shard_rows, (size or 0) / _SHARD_BYTES))
+    if shards <= 1:
+        return scan(probes.collect())
 
-    stored = materialize(probes)
-    shards = math.ceil(stored.count() / shard_rows)
-    shard = F.pmod(F.xxhash64(*stored.columns), F.lit(shards))
+    stored, shard = materialize(probes), F.pmod(F.xxhash64(text), F.lit(shards))
     results = (materialize(scan(stored.where(shard == no).collect())) for no in range(shards))
     return reduce(DataFrame.unionByName, results)

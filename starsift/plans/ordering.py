@@ -38,17 +38,24 @@ def with_offset(
 
     With ``weight``, a row counts as that many. ``order`` must tell all rows apart.
     """
-    amount = F.col(weight) if weight else F.lit(1)
+    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The lower 33 bits of this id count the rows of a partition.
+    row_no = F.monotonically_increasing_id() % 2**33
     # Range bounds come from a sample, so they are stored: a retried task must see the same ones.
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+    ranged = checkpoint(in_ranges.withColumns({RANGE: F.spark_partition_id(), "_row_no": row_no}))
+
+    amount, before = F.lit(1), F.col("_row_no")
+    if weight:
+        amount = F.col(weight)
+        before = F.sum(amount).over(Window.partitionBy(RANGE).orderBy("_row_no")) - amount
     sizes = dict(ranged.groupBy(RANGE).agg(F.sum(amount)).collect())
     in_order = [sizes.get(no, 0) for no in range(max(sizes, default=0) + 1)]
-    starts = list(accumulate(in_order, initial=0))
-
-    so_far = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    offset = constant_array(starts, "long")[F.col(RANGE)] + F.sum(amount).over(so_far) - amount
-    total = F.lit(starts[-1]).cast("long")
-    return ranged.select(*rows.columns, offset.alias("offset"), total.alias("total"))
+    *starts, total = accumulate(in_order, initial=0)
+    return ranged.select(
+        *rows.columns,
+        (constant_array(starts, "long")[F.col(RANGE)] + before).alias("offset"),
+        F.lit(total).cast("long").alias("total"),
+    )
 
 
 def _quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list[float]:

@@ -9,14 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import plain_decimal
+from starsift.plans.joins import lookup_join
 from starsift.plans.ordering import carry_forward
-from starsift.plans.scratch import checkpoint
+from starsift.plans.scratch import checkpoint, materialize
 from starsift.sources.quarantine import Screened
 from starsift.sources.tables import REVIEW_COLUMNS
 
 _RECORD_START = r'\A"[0-9]{1,18}",'
 _RECORD_HEAD = _RECORD_START + r'"[^"]*","[^"]*","(?s:.)'
+_RECORD_OPENING = _RECORD_START + r'"[^"]*(\z|","[^"]*(\z|","))'
 _LINE_COLUMNS = ["file_name", "line_no", "raw_line"]
+_RECORD_KEY = ["file_name", "first_line"]
+
+# Records of up to this many lines are simply put together and then judged.
+LONG_RECORD = 100
 
 # The field contents by which a dump stands for a missing value.
 _NULL_FIELDS = ("", "null")
@@ -62,20 +68,37 @@ def repair_review_lines(lines: DataFrame) -> Screened:
     Accepted rows carry the ``line_no`` of their first line and their ``line_count``. Rejected are
     the lines before a file's first record and all lines of records that still aren't reviews.
     """
-    record_key = ["file_name", "first_line"]
     start = F.when(F.col("raw_line").rlike(_RECORD_START), F.col("line_no"))
     marked = lines.withColumn("first_line", start)
-    owned = carry_forward(marked, "file_name", "line_no", "first_line")
+    carried = carry_forward(marked, "file_name", "line_no", "first_line")
+    # A line that no record owns stands alone.
+    owned = materialize(carried.withColumn("first_line", F.coalesce("first_line", "line_no")))
+    judged = lookup_join(owned, _runaway_records(owned), _RECORD_KEY, "left", frequency="length")
+    is_runaway = F.col("length").isNotNull()
+
     records = checkpoint(
-        # A line without an owner forms a group by itself, so a file of junk makes no large group.
-        owned.withColumn("first_line", F.coalesce("first_line", "line_no"))
-        .groupBy(record_key)
+        judged.where(~is_runaway)
+        .groupBy(_RECORD_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "raw_line"))).alias("lines"))
     ).withColumn("record", F.array_join("lines.raw_line", "\n"))
-
     counted = records.withColumns({"line_no": F.col("first_line"), "line_count": F.size("lines")})
-    broken = records.where(~_is_review(F.col("record")))
+    broken = records.where(~_is_review(F.col("record"))).select("file_name", F.inline("lines"))
     return Screened(
         accepted=_typed_reviews(counted, "record", "line_no", "line_count"),
-        rejected=broken.select("file_name", F.inline("lines")),
+        rejected=broken.unionByName(judged.where(is_runaway).select(_LINE_COLUMNS)),
+    )
+
+
+def _runaway_records(owned: DataFrame) -> DataFrame:
+    """The ``length`` of each long record whose first or last line shows that it is no review.
+
+    A stretch of junk joins the record before it, however long it is. Telling such a record by its
+    ends means that it never has to be gathered in one place.
+    """
+    line = F.col("raw_line")
+    opens = F.min_by(line.rlike(_RECORD_OPENING), "line_no")
+    closes = F.max_by(line.endswith('"'), "line_no")
+    shapes = owned.groupBy(_RECORD_KEY).agg(
+        F.count("*").alias("length"), (opens & closes).alias("plausible")
     )
+    return shapes.where((F.col("length") > LONG_RECORD) & ~F.col("plausible")).drop("plausible")

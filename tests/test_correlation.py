@@ -5,6 +5,7 @@ import pytest
 
 from starsift.operators import correlation, scatter, stability
 from starsift.queries import correlation as queries
+from starsift.sources import tables
 from tests import brute_force
 from tests.comparison import assert_rows
 from tests.helpers import MANY_PARTITIONS, point_frame, settings
@@ -18,6 +19,12 @@ def test_hand_worked_points_and_moments(spark, tiny_shop):
     assert_rows(queries.pearson_correlation(spark, tiny_shop), [(-0.363889, 5)], 1e-6)
 
 
+def test_empty_texts_can_count_as_length_zero(spark, tiny_shop):
+    reviews, products = tables.reviews(spark, tiny_shop), tables.products(spark, tiny_shop)
+    points = correlation.length_price_points(reviews, products, count_empty=True)
+    assert_rows(correlation.coefficient(points), [(0.712461, 5)], 1e-6)
+
+
 @pytest.mark.parametrize(
     "pairs", [[], [(1, 2)], [(5, 1), (5, 2)], [(x, 900.1) for x in range(997)]], ids=len
 )

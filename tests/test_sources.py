@@ -97,11 +97,13 @@ def test_only_lf_and_crlf_end_a_line(spark, tmp_path):
 
 
 def pretend_to_chain(monkeypatch, mode):
-    """Treat the local disk like HDFS, which chains files itself."""
+    """Treat the local disk like HDFS, which chains files itself and keeps no checksum files."""
 
     def concatenate(spark, first, others):
-        with open(first.removeprefix("file:"), mode) as sink:
-            sink.writelines(Path(uri.removeprefix("file:")).read_bytes() for uri in others)
+        target, *sources = (Path(uri.removeprefix("file:")) for uri in [first, *others])
+        target.with_name(f".{target.name}.crc").unlink()
+        with target.open(mode) as sink:
+            sink.writelines(source.read_bytes() for source in sources)
 
     monkeypatch.setattr(single_file, "_MOUNTED", "none:")
     monkeypatch.setattr(storage, "concatenate", concatenate)
@@ -190,6 +192,17 @@ def test_repair_rejoins_records_within_their_own_file(spark):
     assert_rows(screened.rejected.drop("raw_line"), [("a", 1), ("a", 5), ("a", 6), ("b", 1)])
 
 
+def test_long_records_are_recovered_whole_and_long_junk_is_quarantined(spark, as_if_large):
+    middle = ["more"] * 500
+    essay = ['"1","A', 'B","5","opening', *middle, 'ending"']
+    never_closed = ['"2","A","5","looks whole"', *middle]
+    badly_opened = ['"3",A,"5","text', *middle, 'ending"']
+    screened = repair_review_lines(line_frame(spark, essay + never_closed + badly_opened))
+    text = "\n".join(["opening", *middle, "ending"])
+    assert_rows(screened.accepted, [(1, len(essay), 1, "A\nB", 5.0, text)])
+    assert column(screened.rejected.orderBy("line_no"), "raw_line") == never_closed + badly_opened
+
+
 def test_repair_accounts_for_every_line(spark, shop):
     lines = tables.review_dump_lines(spark, shop)
     screened = repair_review_lines(lines)
