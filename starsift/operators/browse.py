@@ -9,13 +9,14 @@ from starsift.functions.ratings import sentiment
 from starsift.functions.text import abbreviate
 from starsift.plans.joins import with_summary
 from starsift.plans.ordering import with_offset
+from starsift.plans.scratch import materialize
+from starsift.plans.sizing import TASK_BYTES, estimated_bytes
 
 # The names by which a request chooses its filter.
 BY_ID, BY_TEXT, BY_FEATURE_COUNT = FILTER_NAMES = ("reviewId", "reviewText", "featureLength")
 
-# Up to this many rows from the start, a page is cut from a merged top list. Further in, that list
-# would be too long for one task, and the matching ids are numbered in parallel instead.
-SHALLOW_ROWS = 1000
+# Spark sets aside room for the whole of a limit, however few rows there are.
+_MAX_LIMIT = 100_000
 
 
 def has_id(review_id: int) -> Column:
@@ -83,10 +84,14 @@ def total_count(rows: DataFrame) -> DataFrame:
 
 
 def page_of(rows: DataFrame, skipped: int, size: int) -> DataFrame:
-    """The ``size`` rows that follow the first ``skipped`` by their unique ``review_id``."""
-    if skipped + size <= SHALLOW_ROWS:
+    """The ``size`` rows that follow the first ``skipped`` by their unique ``review_id``.
+
+    A plain limit has every task send its leading rows to one place, so it serves small tables only.
+    In a large one just the ids are numbered, in parallel, and the page is then fetched by id range.
+    """
+    if estimated_bytes(rows) <= TASK_BYTES and skipped + size <= _MAX_LIMIT:
         return rows.orderBy("review_id").offset(skipped).limit(size)
-    numbered = with_offset(rows.select("review_id"), ["review_id"])
+    numbered = with_offset(materialize(rows.select("review_id")), ["review_id"])
     on_page = numbered.where(F.col("offset").between(skipped, skipped + size - 1))
     first, last = on_page.agg(F.min("review_id"), F.max("review_id")).first()
     return rows.where(F.col("review_id").between(first, last)).orderBy("review_id")

@@ -2,16 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant_array
 from starsift.functions.numbers import is_finite
 from starsift.functions.ratings import sentiment
-from starsift.functions.text import text_length
-
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
 
 
 def is_complete() -> Column:
@@ -47,16 +43,20 @@ def rating_histogram(reviews: DataFrame) -> DataFrame:
 
 
 def length_quantiles(reviews: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per rating, the ``review_length`` at each ``pct`` of its non-empty texts, from a sketch."""
-    shares = [percent / 100 for percent in percents]
+    """Per rating, the least ``review_length`` that ``pct`` percent of its non-empty texts keep to.
+
+    Lengths are small whole numbers, so counting each is cheaper than a sketch, merges in parallel
+    and is exact. The window sees one row per distinct length, not one per review.
+    """
+    rating = Window.partitionBy("rating")
+    target, reached = F.col("review_count") * F.col("pct"), 100 * F.col("up_to_here")
     return (
         reviews.where(is_complete() & (F.col("text") != ""))
-        .groupBy("rating")
-        .agg(
-            F.count("*").alias("review_count"),
-            F.percentile_approx(text_length("text"), shares, _QUANTILE_ACCURACY).alias("lengths"),
-        )
-        .select("rating", "review_count", F.posexplode("lengths").alias("no", "review_length"))
-        .withColumn("pct", constant_array(percents, "int")[F.col("no")])
+        .groupBy("rating", F.length("text").alias("review_length"))
+        .count()
+        .withColumn("up_to_here", F.sum("count").over(rating.orderBy("review_length")))
+        .withColumn("review_count", F.sum("count").over(rating))
+        .withColumn("pct", F.explode(constant_array(percents, "int")))
+        .where((reached >= target) & (reached - 100 * F.col("count") < target))
         .select("rating", "pct", "review_count", "review_length")
     )

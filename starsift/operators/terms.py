@@ -8,6 +8,7 @@ from starsift.functions.ratings import SENTIMENTS, sentiment
 from starsift.functions.text import tokens
 from starsift.plans.ordering import with_offset
 from starsift.plans.scratch import checkpoint
+from starsift.plans.top import top_rows
 
 VOCABULARY_SIZE = 1000
 
@@ -102,12 +103,12 @@ def term_statistics_by_sentiment(reviews: DataFrame) -> DataFrame:
 def leading_statistics(statistics: DataFrame, size: int) -> DataFrame:
     """The row of ``CORPUS_TERM`` followed by those of the ``size`` commonest terms, in order."""
     present = statistics.where(F.col("doc_freq") > 0)
-    return present.orderBy(F.col("term") != CORPUS_TERM, *by_frequency()).limit(size + 1)
+    return top_rows(present, [F.col("term") != CORPUS_TERM, *by_frequency()], size + 1)
 
 
 def vocabulary(reviews: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` commonest terms as ``term_index`` (from 0), ``term`` and ``term_count``."""
-    leaders = term_counts(reviews).orderBy(by_frequency()).limit(size)
+    leaders = top_rows(term_counts(reviews), by_frequency(), size)
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("term_count"), "term", "term_count")))
     return (
         leaders.agg(ranked.alias("ranked"))

@@ -4,11 +4,12 @@ import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.plans.scratch import materialize
-from starsift.plans.sizing import estimated_bytes, fits_broadcast
+from starsift.plans.sizing import estimated_bytes, fits_broadcast, task_count
+from starsift.plans.top import top_rows
 
 # How many keys are treated as hot: the first of these numbers whose rows fit the bytes allowed.
 _HOT_KEY_LIMITS = (4096, 256, 16, 0)
@@ -48,10 +49,9 @@ def lookup_join(
     if fits_broadcast(one):
         return many.join(F.broadcast(one), keys, how)
 
-    counted = one if frequency else many.groupBy(keys).count()
-    commonest = counted.orderBy(F.desc(frequency or "count"))
+    counted = one.select(*keys, frequency) if frequency else many.groupBy(keys).count()
     for limit in _HOT_KEY_LIMITS:
-        hot_keys = materialize(commonest.limit(limit).select(keys))
+        hot_keys = materialize(top_rows(counted, [F.desc(counted.columns[-1])], limit).select(keys))
         hot_rows = materialize(one.join(hot_keys, keys, "semi"))
         if estimated_bytes(hot_keys) + estimated_bytes(hot_rows) <= _HOT_BYTES:
             break
@@ -60,6 +60,19 @@ def lookup_join(
     return hot.join(F.broadcast(hot_rows), keys, how).unionByName(cold.join(one, keys, how))
 
 
+def for_every_salt(rows: DataFrame, key: str, salts: Column, name: str) -> DataFrame:
+    """A copy of each row for every ``name`` from 0 to below ``salts``, to meet a salted group.
+
+    Copies are made in two steps with a shuffle between. So the task that holds the rows for a huge
+    group's ``key`` writes only the square root of their copies.
+    """
+    stride = F.ceil(F.sqrt(salts))
+    first = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1, stride))
+    following = F.explode(F.sequence(name, F.least(F.col(name) + stride, salts) - 1))
+    seeds = rows.withColumn(name, first).repartition(task_count(rows.sparkSession), key, name)
+    return seeds.withColumn(name, following)
+
+
 def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Add the columns of a one-row ``summary`` to every row, through a scalar subquery."""
     packed = summary.select(F.struct(*summary.columns)).scalar()

@@ -1,4 +1,4 @@
-"""Ranks, positions and top lists that never sort a whole table or group in one task.
+"""Ranks and positions that never sort a whole table or group in one task.
 
 Rows are first divided into ranges of the ordering value. Each range is ordered by itself, and only
 one total per range has to meet the others.
@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate, pairwise
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,17 +19,7 @@ from starsift.plans.sizing import task_count
 
 RANGE = "_range"
 
-
-def top_per_group(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``place`` from 1.
-
-    Spark applies this limit before the shuffle too (a partial ``WindowGroupLimit``), so each input
-    task sends at most ``count`` rows of a group, however large the group is.
-    """
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+_SAMPLES_PER_RANGE = 100
 
 
 def with_offset(
@@ -59,23 +50,23 @@ def with_offset(
 
 
 def _quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list[float]:
-    shares = [no / parts for no in range(1, parts)]
-    return rows.select(value.alias("value")).approxQuantile("value", shares, 0.1 / parts)
+    """Ascending values that divide the rows about evenly. Any such cuts give the same results."""
+    share = min(1.0, _SAMPLES_PER_RANGE * parts / max(1, rows.count()))
+    sample = rows.select(value.cast("double")).sample(share, seed=0).toArrow()[0].to_numpy()
+    ordered = np.sort(sample) if len(sample) else np.zeros(1)
+    return ordered[np.arange(1, parts) * len(ordered) // parts].tolist()
 
 
 def value_ranges(rows: DataFrame, column: str) -> Bucketizer:
     """A transformer that adds ``RANGE``: which of many equally full ranges ``column`` is in."""
     cuts = _quantile_cuts(rows, F.col(column), max(2, task_count(rows.sparkSession)))
-    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol=RANGE)
 
 
 def split_in_order(rows: DataFrame, value: Column, parts: int) -> list[DataFrame]:
     """``parts`` slices of about equal size, in ascending order of a numeric, non-null ``value``."""
-    if parts < 2:
-        return [rows]
-    cuts = _quantile_cuts(rows, value, parts) or [0.0] * (parts - 1)
-    bounds = pairwise([-math.inf, *cuts, math.inf])
+    bounds = pairwise([-math.inf, *_quantile_cuts(rows, value, parts), math.inf])
     return [rows.where((value > low) & (value <= high)) for low, high in bounds]
 
 

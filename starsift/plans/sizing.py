@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# About what one task reads of a large input.
+TASK_BYTES = 128 * 1024 * 1024
+
 # Stored bytes that are worth a task of their own when the work per byte is high.
 _BYTES_PER_BUSY_TASK = 256 * 1024
 

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from starsift import storage
 from starsift.errors import ResultNotReady
-from starsift.plans.ordering import top_per_group
 from starsift.plans.sizing import estimated_bytes, fits_broadcast
+from starsift.plans.top import top_per_group
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
