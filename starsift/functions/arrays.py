@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal, sent to the JVM in one call where ``lit`` makes several per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    encoded = F.lit(json.dumps(list(values)))
+    return F.from_json(encoded, f"array<{element_type}>", {"mode": "FAILFAST"})
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
