@@ -9,7 +9,7 @@ from starsift.functions.ratings import sentiment
 from starsift.functions.text import abbreviate
 from starsift.plans.joins import with_summary
 from starsift.plans.ordering import with_offset
-from starsift.plans.scratch import materialize
+from starsift.plans.scratch import checkpoint, materialize
 from starsift.plans.sizing import TASK_BYTES, estimated_bytes
 
 # The names by which a request chooses its filter.
@@ -84,31 +84,35 @@ def total_count(rows: DataFrame) -> DataFrame:
 
 
 def page_of(rows: DataFrame, skipped: int, size: int) -> DataFrame:
-    """The ``size`` rows that follow the first ``skipped`` by their unique ``review_id``.
+    """The ``size`` rows after the first ``skipped`` by unique id, with the ``total_count``.
 
     A plain limit has every task send its leading rows to one place, so it serves small tables only.
     In a large one just the ids are numbered, in parallel, and the page is then fetched by id range.
     """
     if estimated_bytes(rows) <= TASK_BYTES and skipped + size <= _MAX_LIMIT:
-        return rows.orderBy("review_id").offset(skipped).limit(size)
+        # Stored, or Spark may move later steps between sort and limit and so lose the order.
+        page = checkpoint(rows.orderBy("review_id").offset(skipped).limit(size))
+        return with_summary(page, total_count(rows))
+
     numbered = with_offset(materialize(rows.select("review_id")), ["review_id"])
     on_page = numbered.where(F.col("offset").between(skipped, skipped + size - 1))
-    first, last = on_page.agg(F.min("review_id"), F.max("review_id")).first()
-    return rows.where(F.col("review_id").between(first, last)).orderBy("review_id")
+    first, last, total = on_page.agg(F.min("review_id"), F.max("review_id"), F.max("total")).first()
+    page = checkpoint(rows.where(F.col("review_id").between(first, last)))
+    return page.withColumn("total_count", F.lit(total).cast("long")).orderBy("review_id")
 
 
 def browse(features: DataFrame, request: PageRequest) -> DataFrame:
     """The requested page, labelled with sentiments and the ``total_count`` of all its matches."""
     matches = features.where(request.condition())
-    page = page_of(matches, request.rows_skipped, request.page_size).select(
+    return page_of(matches, request.rows_skipped, request.page_size).select(
         "review_id",
         F.col("text").alias("review_text"),
         F.col("feature_count").alias("feature_length"),
         "feature_indices",
         "feature_weights",
         sentiment().alias("sentiment"),
+        "total_count",
     )
-    return with_summary(page, total_count(matches))
 
 
 def all_pages(rows: DataFrame, page_size: int = 20) -> DataFrame:

@@ -26,6 +26,18 @@ def clean(reviews: DataFrame) -> DataFrame:
     return fill_missing_text(reviews).where(is_complete())
 
 
+def cleaning_audit(reviews: DataFrame) -> DataFrame:
+    """The ``review_count`` for each ``outcome`` of cleaning; the first that applies counts."""
+    outcome = (
+        F.when(F.col("product_id").isNull(), "dropped_no_product")
+        .when(F.col("rating").isNull(), "dropped_no_rating")
+        .when(~is_complete(), "dropped_rating_not_finite")
+        .when(F.col("text").isNull(), "kept_text_filled")
+        .otherwise("kept")
+    )
+    return reviews.groupBy(outcome.alias("outcome")).agg(F.count("*").alias("review_count"))
+
+
 def with_row_id(rows: DataFrame, name: str = "uid") -> DataFrame:
     """Add a unique, non-negative 64-bit id that depends on no column and needs no shuffle."""
     return rows.withColumn(name, F.monotonically_increasing_id())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift import storage
 from starsift.models.tfidf import TfidfModel
+from starsift.operators.changes import inserts, once_each
 from starsift.operators.correlation import length_price_points
 from starsift.operators.reviews import clean
 from starsift.plans.scratch import new_workspace
@@ -22,6 +23,11 @@ def fitted_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TfidfM
     return reviews, TfidfModel.fit(reviews)
 
 
+def new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inserts in the change log, each once, uncleaned."""
+    return once_each(inserts(tables.review_changes(spark, data_dir)))
+
+
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length-price points."""
     return length_price_points(tables.reviews(spark, data_dir), tables.products(spark, data_dir))

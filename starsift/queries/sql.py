@@ -52,6 +52,11 @@ NEW_REVIEWS = f"""
 
 NEW_SOURCE = f"source AS ({NEW_REVIEWS})"
 
+CHANGE_DAYS = """
+days AS (
+    SELECT DISTINCT change_id AS doc, make_timestamp(epoch_us(changed_at))::DATE AS review_day
+    FROM review_changes)"""
+
 CHANGED_SOURCE = f"""
 source AS (
     SELECT id AS doc, {_REVIEW_FIELDS}, NULL::BIGINT AS last_change_id

@@ -96,6 +96,10 @@ class KeyedTable:
         """The number of the last finished step; -1 while the table does not exist."""
         return max([-1, *self._snapshots.numbers(), *self._batches.numbers()])
 
+    def exists(self) -> bool:
+        """Whether any step has finished."""
+        return self.version() >= 0
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows``, which have unique keys, the whole content."""
         self._snapshots.write(self.version() + 1 if version is None else version, rows)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant_array, value_counts
-from starsift.functions.dates import utc_day, utc_year
+from starsift.functions.dates import utc_day, utc_day_of, utc_year
 from starsift.functions.numbers import plain_decimal, whole_number
 from starsift.functions.ratings import sentiment
 from starsift.functions.text import abbreviate, text_length, tokens
@@ -71,6 +71,8 @@ def test_numbers_are_read_strictly(spark):
 def test_dates_turn_at_utc_midnight(spark):
     days = [date(1969, 12, 31), date(1970, 1, 1), date(1970, 1, 2)]
     assert evaluate(spark, utc_day, [-1, 86_399, 86_400], "long") == days
+    micros = [-1, 86_399_999_999, 86_400_000_000]
+    assert evaluate(spark, lambda at: utc_day_of(F.timestamp_micros(at)), micros, "long") == days
     years = {-1: None, 0: 1970, 253_402_300_799: 9999, 253_402_300_800: None, 2**63 - 1: None}
     assert evaluate(spark, utc_year, years, "long") == list(years.values())
 

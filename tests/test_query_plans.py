@@ -55,3 +55,11 @@ def test_text_and_cleaning_filters_reach_the_scan(plan_of):
 )
 def test_no_cross_join_and_no_single_task(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(name))
+
+
+@pytest.mark.parametrize(
+    "name", ["approx_vocabulary", "browse_reviews", "preview_features", "scatter_sample"]
+)
+def test_no_limit_depends_on_the_order_in_which_a_shuffle_delivers(spark, awkward_shop, name):
+    consumed = all_queries()[name](spark, awkward_shop).distinct()
+    assert "GlobalLimit" not in physical_plan(consumed)
