@@ -11,9 +11,14 @@ from starsift.plans.scratch import materialize
 from starsift.plans.sizing import estimated_bytes, fits_broadcast, task_count
 from starsift.plans.top import top_rows
 
+# A key with fewer rows than this is never worth treating as hot.
+_HOT_ROWS = 100
+
 # How many keys are treated as hot: the first of these numbers whose rows fit the bytes allowed.
-_HOT_KEY_LIMITS = (4096, 256, 16, 0)
+_HOT_KEY_LIMITS = (4096, 256, 16)
 _HOT_BYTES = 64 * 1024 * 1024
+
+# The most text that one shard of probes is meant to hold.
 _SHARD_BYTES = 8 * 1024 * 1024
 
 
@@ -37,7 +42,7 @@ def lookup_join(
 
     A side that passes the size check is broadcast. Beyond that, only the rows of ``one`` for the
     few thousand commonest keys are broadcast, so hot rows never move. The rest is joined by a
-    shuffle, in which no key can hold more than a sliver of ``many``.
+    shuffle of two plain inputs, whose remaining skew adaptive execution is able to split.
 
     ``how`` is ``inner`` or ``left``; a left join wants keys without nulls. ``frequency`` names a
     column of ``one`` that counts each key's rows in ``many``, which saves counting them again.
@@ -49,15 +54,22 @@ def lookup_join(
     if fits_broadcast(one):
         return many.join(F.broadcast(one), keys, how)
 
-    counted = one.select(*keys, frequency) if frequency else many.groupBy(keys).count()
+    if frequency:
+        counted = one.select(*keys, F.col(frequency).alias("count"))
+    else:
+        counted = many.groupBy(keys).count()
+    candidates = counted.where(F.col("count") >= _HOT_ROWS)
     for limit in _HOT_KEY_LIMITS:
-        hot_keys = materialize(top_rows(counted, [F.desc(counted.columns[-1])], limit).select(keys))
-        hot_rows = materialize(one.join(hot_keys, keys, "semi"))
-        if estimated_bytes(hot_keys) + estimated_bytes(hot_rows) <= _HOT_BYTES:
+        candidates = materialize(top_rows(candidates, [F.desc("count")], limit))
+        if candidates.isEmpty():
             break
-    hot = many if how == "inner" else many.join(F.broadcast(hot_keys), keys, "semi")
-    cold = many.join(F.broadcast(hot_keys), keys, "anti")
-    return hot.join(F.broadcast(hot_rows), keys, how).unionByName(cold.join(one, keys, how))
+        hot_keys = F.broadcast(candidates.select(keys))
+        hot_rows = materialize(one.join(hot_keys, keys, "semi"))
+        if estimated_bytes(hot_rows) <= _HOT_BYTES:
+            hot = many if how == "inner" else many.join(hot_keys, keys, "semi")
+            cold = many.join(hot_keys, keys, "anti")
+            return hot.join(F.broadcast(hot_rows), keys, how).unionByName(cold.join(one, keys, how))
+    return many.join(one, keys, how)
 
 
 def for_every_salt(rows: DataFrame, key: str, salts: Column, name: str) -> DataFrame:

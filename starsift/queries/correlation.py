@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators import correlation, products, scatter, stability
+from starsift.operators import correlation, products, resampling, scatter, stability
 from starsift.queries import sql
 from starsift.queries.inputs import points
 from starsift.sources import tables
@@ -137,7 +137,7 @@ def correlation_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A standard error and a 95% interval for the coefficient, from 1000 resamples."""
-    return stability.bootstrap(points(spark, data_dir))
+    return resampling.bootstrap(points(spark, data_dir))
 
 
 def scatter_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from starsift.operators import correlation, scatter, stability
+from starsift.operators import correlation, resampling, scatter, stability
 from starsift.queries import correlation as queries
 from starsift.sources import tables
 from tests import brute_force
@@ -134,14 +134,14 @@ def test_bootstrap_agrees_with_plain_resampling(spark, shop):
 def test_bootstrap_holds_when_points_share_units_and_repeats_itself(spark):
     pairs = np.random.default_rng(3).multivariate_normal([300, 8], [[900, 30], [30, 4]], 6000)
     points = point_frame(spark, pairs)
-    found = stability.bootstrap(points, units=1024).first()
+    found = resampling.bootstrap(points, units=1024).first()
     assert_like_resampling(found, pairs)
-    assert_rows(stability.bootstrap(points.repartition(3), units=1024), [found])
+    assert_rows(resampling.bootstrap(points.repartition(3), units=1024), [found])
 
 
 def test_bootstrap_of_a_constant_side_is_null(spark):
     points = point_frame(spark, [(x, 0.1) for x in range(40)])
-    assert stability.bootstrap(points).collect() == [(40, None, None, None, None)]
+    assert resampling.bootstrap(points).collect() == [(40, None, None, None, None)]
 
 
 def test_grid_cells_include_their_lower_edges_and_clip_nothing(spark):
