@@ -66,12 +66,3 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope.reset(token)
         scope.release()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for a block. Their lineage stays, to redo what gets lost."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

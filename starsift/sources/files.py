@@ -11,6 +11,9 @@ from starsift import storage
 from starsift.plans.joins import lookup_join
 from starsift.plans.scratch import materialize
 
+# Has a writer leave ``_SUCCESS`` in a finished folder, even on a cluster that has turned this off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 # A CSV file with line breaks inside fields is read by one task, so files are kept short.
 _RECORDS_PER_CSV_FILE = 500_000
 
@@ -32,7 +35,7 @@ def reserve(spark: SparkSession, path: str) -> None:
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer whose output supersedes this library's earlier output at ``path``, and only that."""
     reserve(rows.sparkSession, path)
-    return rows.write.mode("overwrite")
+    return rows.write.mode("overwrite").options(**MARK_SUCCESS)
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:

@@ -10,8 +10,7 @@ from starsift import storage
 from starsift.errors import ResultNotReady
 from starsift.plans.sizing import estimated_bytes, fits_broadcast
 from starsift.plans.top import top_per_group
-
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+from starsift.sources.files import MARK_SUCCESS
 
 # The size of the batches, as a share of the snapshot, from which a new snapshot pays off.
 _CLUTTER_SHARE = 0.1
@@ -39,7 +38,7 @@ class Versions:
     def write(self, number: int, rows: DataFrame) -> None:
         """Store ``rows`` as this version, in place of an earlier attempt at it."""
         folder = self._written.claim(self._folder(number))
-        rows.write.mode("overwrite").option(_MARK_SUCCESS, "true").parquet(folder)
+        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(folder)
         self._schema = rows.schema
 
     def discard_before(self, number: int) -> None:

@@ -1,5 +1,5 @@
 """Stored results that follow changes batch by batch, in place of a full rerun.
 
-Every store gives the same result however its changes are ordered, divided or repeated. Each wants
-one writer at a time.
+A store is filled once by ``load``, updated by ``merge`` and served by ``read``. Merging a batch
+again changes nothing, and review changes may come in any order. Each wants one writer at a time.
 """

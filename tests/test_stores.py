@@ -103,9 +103,9 @@ def test_merging_the_same_export_again_changes_nothing(spark, tmp_path, awkward_
 
 def test_the_updated_vocabulary_equals_a_fresh_fit(spark, tmp_path, reviews, changed):
     store = VocabularyStore(spark, str(tmp_path), size=4)
-    store.build(reviews)
+    store.load(reviews)
     for batch in OUT_OF_ORDER:
-        store.apply(change_frame(spark, batch))
+        store.merge(change_frame(spark, batch))
     assert store.read() == TfidfModel.fit(clean(changed), 4)
     assert store.read().terms[0] == "new"
 
@@ -113,9 +113,9 @@ def test_the_updated_vocabulary_equals_a_fresh_fit(spark, tmp_path, reviews, cha
 def test_the_updated_correlation_equals_a_full_run(spark, tmp_path, tiny_shop, reviews, changed):
     products = tables.products(spark, tiny_shop)
     store = CorrelationStore(spark, str(tmp_path), products)
-    store.build(reviews)
+    store.load(reviews)
     for batch in OUT_OF_ORDER:
-        store.apply(change_frame(spark, batch))
+        store.merge(change_frame(spark, batch))
     points = correlation.length_price_points(changed, products)
     assert_rows(store.read(), correlation.coefficient(points).collect())
     assert_rows(read_points(spark, store.output), points.select(*correlation.AXES).collect())
@@ -130,22 +130,22 @@ def test_a_step_that_stops_before_its_commit_is_not_counted(spark, tmp_path, rev
         raise JobStopped
 
     interrupted = RatingHistogram(spark, str(tmp_path))
-    interrupted.build(reviews)
+    interrupted.load(reviews)
     before = dict(interrupted.read().collect())
     monkeypatch.setattr(interrupted._ledger, "merge", stop)
     with pytest.raises(JobStopped):
-        interrupted.apply(change_frame(spark, NEWER))
+        interrupted.merge(change_frame(spark, NEWER))
 
     resumed = RatingHistogram(spark, str(tmp_path))
     assert dict(resumed.read().collect()) == before
-    resumed.apply(change_frame(spark, OLDER[3:]))
+    resumed.merge(change_frame(spark, OLDER[3:]))
     assert dict(resumed.read().collect()) == before | {2.0: before[2.0] + 1}
 
 
-def test_totals_are_built_exactly_once_and_before_any_change(spark, tmp_path, reviews):
+def test_totals_are_loaded_exactly_once_and_before_any_change(spark, tmp_path, reviews):
     histogram = RatingHistogram(spark, str(tmp_path))
     with pytest.raises(ResultNotReady):
-        histogram.apply(change_frame(spark, NEWER))
-    histogram.build(reviews)
+        histogram.merge(change_frame(spark, NEWER))
+    histogram.load(reviews)
     with pytest.raises(FileExistsError):
-        histogram.build(reviews)
+        histogram.load(reviews)
