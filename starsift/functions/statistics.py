@@ -13,8 +13,8 @@ def varies(value: Column | str) -> Column:
 
 def correlation_of(covariation: Column, spread_x: Column, spread_y: Column) -> Column:
     """Pearson's r from a covariance and two variances, or from the matching centred sums."""
-    ratio = F.try_divide(covariation, F.sqrt(spread_x) * F.sqrt(spread_y))
-    return clip(finite_or_null(ratio), -1.0, 1.0)
+    scale = finite_or_null(F.sqrt(spread_x) * F.sqrt(spread_y))
+    return clip(F.try_divide(covariation, scale), -1.0, 1.0)
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:

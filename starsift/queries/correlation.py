@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators import correlation, products, resampling, scatter, stability
+from starsift.operators import correlation, products, resampling, scatter, stability, trend
 from starsift.queries import sql
 from starsift.queries.inputs import points
 from starsift.sources import tables
@@ -159,7 +159,7 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line from length to price, and its value at each point."""
-    return scatter.trend_line(points(spark, data_dir))
+    return trend.trend_line(points(spark, data_dir))
 
 
 PRICE_TREND_LINE_SQL = f"""
@@ -176,7 +176,7 @@ FROM lines"""
 
 def robust_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A line from length to price that mispriced products cannot pull far."""
-    return scatter.robust_trend_line(points(spark, data_dir))
+    return trend.robust_trend_line(points(spark, data_dir))
 
 
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from starsift.operators import correlation, resampling, scatter, stability
+from starsift.operators import correlation, resampling, scatter, stability, trend
 from starsift.queries import correlation as queries
 from starsift.sources import tables
 from tests import brute_force
@@ -104,17 +104,18 @@ def test_robust_trend_has_no_gradient_left(spark, shop):
         [(1, 0), (1, 100), (2, 50), (2, 400)],
         [(x, 5) for x in range(9)] + [(4e4, 1e9)],
         (np.random.default_rng(0).lognormal(size=(41, 2)) * [100, 1e5]).tolist(),
+        [(x, 900 * (x * x % 7)) for x in range(7)] + [(3.5, 1e100)],
     ],
-    ids=["two points", "flat optimum", "leverage", "all errors large"],
+    ids=["two points", "flat optimum", "leverage", "all errors large", "absurd price"],
 )
 def test_robust_trend_on_hard_cases(spark, pairs):
-    assert_huber_optimum(scatter.robust_trend_line(point_frame(spark, pairs)), pairs)
+    assert_huber_optimum(trend.robust_trend_line(point_frame(spark, pairs)), pairs)
 
 
 def test_no_trend_line_without_different_lengths(spark):
     points = point_frame(spark, [(5, 1), (5, 2)])
-    assert scatter.robust_trend_line(points).collect() == [(2, None, None, None)]
-    assert {row[3:] for row in scatter.trend_line(points).collect()} == {(None, None, None)}
+    assert trend.robust_trend_line(points).collect() == [(2, None, None, None)]
+    assert {row[3:] for row in trend.trend_line(points).collect()} == {(None, None, None)}
 
 
 def assert_like_resampling(found, pairs):
