@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from starsift import storage
 from starsift.errors import ResultNotReady
+from starsift.plans.joins import measured
 from starsift.plans.sizing import estimated_bytes, fits_broadcast
 from starsift.plans.top import top_per_group
 from starsift.sources.files import MARK_SUCCESS
@@ -122,7 +123,7 @@ class KeyedTable:
         """The rows for the keys in ``wanted``, picked out before any are compared or shuffled."""
         snapshot, batches = self._layers(version)
         rows = snapshot.unionByName(self._batches.read(batches)) if batches else snapshot
-        rows = rows.join(wanted.select(self._keys).distinct(), self._keys, "semi")
+        rows = rows.join(measured(wanted.select(self._keys).distinct()), self._keys, "semi")
         return self._latest(rows) if batches else rows
 
     def _is_cluttered(self, version: int) -> bool:
@@ -154,7 +155,7 @@ class KeyedTable:
         if not batches:
             return snapshot
         recent = self._batches.read(batches)
-        touched = recent.select(self._keys)
+        touched = measured(recent.select(self._keys))
         if not fits_broadcast(touched):
             return self._latest(snapshot.unionByName(recent))
         contested = snapshot.join(F.broadcast(touched), self._keys, "semi").unionByName(recent)

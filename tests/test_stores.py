@@ -1,5 +1,8 @@
 """Stored results under late, repeated and interrupted changes."""
 
+import random
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from starsift.stores.catalogue import CatalogueStore
 from starsift.stores.reviews import ReviewStore
 from starsift.stores.totals import CorrelationStore, RatingHistogram, VocabularyStore
 from tests.comparison import assert_rows
-from tests.helpers import change_frame, column, review_frame
+from tests.helpers import change_frame, column, physical_plan, review_frame, settings
 from tests.shops import TINY_REVIEWS
 
 NEWER = [
@@ -71,6 +74,16 @@ def test_a_failed_merge_leaves_the_earlier_table_readable(spark, tmp_path, revie
     assert_rows(store.read().drop("last_change_id"), changed.collect())
 
 
+def test_bulky_changes_to_few_reviews_do_not_shuffle_the_table(spark, tmp_path, reviews):
+    store = ReviewStore(spark, str(tmp_path))
+    store.load(reviews)
+    essay = random.Random(0).randbytes(200_000).hex()
+    store.merge(change_frame(spark, [(1, "update", 2, "A", 5.0, essay)]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert re.search("BroadcastHashJoin.*LeftAnti", physical_plan(store.read()))
+        assert column(store.read().where("review_id = 2"), "text") == [essay]
+
+
 def test_compaction_keeps_the_content_and_frees_only_its_own_files(spark, tmp_path):
     def table():
         return KeyedTable(spark, str(tmp_path), ["key"], "sequence", compact_every=2)
