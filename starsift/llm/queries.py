@@ -1,9 +1,20 @@
 """Each corpus operator, with production parameters, over a whole folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm import corpus, packing, token_counts, token_files
+from starsift.llm import (
+    corpus,
+    decontamination,
+    jaccard_join,
+    packing,
+    pii,
+    quality,
+    token_counts,
+    token_files,
+)
+from starsift.llm.kernels.pii_spans import KINDS, VALIDATED_KINDS
+from starsift.llm.pii_examples import made_up_examples
 from starsift.llm.tokenization import encode_documents, load_encoder
 from starsift.plans.scratch import new_workspace
 
@@ -39,3 +50,66 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     token_files.write_token_files(docs, load_encoder(WORD_TOKENIZER), FILE_END_ID, folder)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how many of its words lie in benchmark windows, and of how many items."""
+    benchmark = corpus.read_table(spark, sf_dir, "benchmark")
+    found = decontamination.find_contamination(corpus.documents(spark, sf_dir), benchmark)
+    n_hit = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its distinct five-word shingles, and its class at a similarity of 0.8."""
+    return jaccard_join.near_duplicate_classes(corpus.documents(spark, sf_dir))
+
+
+def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its validated personal data, counted and digested, and all spans to redact."""
+    detector = pii.fit_detector(made_up_examples(spark))
+    found = pii.find_personal_data(corpus.documents(spark, sf_dir), detector)
+    validated = F.filter("spans", lambda span: span["validated"])
+
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
+
+    def listed(spans: Column) -> Column:
+        by_kind = F.concat(*(of_kind(spans, kind) for kind in KINDS))
+        names = F.transform(by_kind, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(names, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(validated, kind)).cast("long").alias(f"n_{kind}") for kind in VALIDATED_KINDS),
+        F.sha2(listed(validated), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that may be learnt from. A quarter is held out, to measure accuracy on."""
+    return corpus.read_table(spark, sf_dir, "labels").where(~_held_out())
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the probability that it is good, and whether that is enough to keep it."""
+    docs = corpus.documents(spark, sf_dir)
+    model = quality.fit_quality_model(docs, training_labels(spark, sf_dir))
+    return quality.score_quality(docs, model).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality.KEEP_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
