@@ -7,9 +7,12 @@ from starsift.llm import (
     corpus,
     decontamination,
     jaccard_join,
+    licenses,
+    nearest_neighbours,
     packing,
     pii,
     quality,
+    substring_dedup,
     token_counts,
     token_files,
 )
@@ -23,6 +26,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_LENGTH = 2048
 PACKING_END_ID = 0
 FILE_END_ID = 2
+QUERY_STRIDE = 50
+NEIGHBOURS = 5
 
 
 def token_length_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,6 +57,27 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stretch in which a document repeats 50 words of an earlier one, exactly or nearly."""
+    return substring_dedup.repeated_passages(corpus.documents(spark, sf_dir))
+
+
+def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: where it names a common licence outright, and all labels that the rules give."""
+    scanned = licenses.scan_licenses(corpus.documents(spark, sf_dir))
+    names = F.filter("detections", lambda detection: detection["plain_name"])
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(names["start_word"]).alias("first_word"),
+        F.array_max(names["start_word"]).alias("last_word"),
+        F.array_join(licenses.distinct_labels(names), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many of its words lie in benchmark windows, and of how many items."""
     benchmark = corpus.read_table(spark, sf_dir, "benchmark")
@@ -94,6 +120,13 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest among all embeddings, by cosine, for every fiftieth id."""
+    vectors = corpus.read_table(spark, sf_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return nearest_neighbours.nearest_neighbours(queries, vectors, NEIGHBOURS)
+
+
 def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The labels that may be learnt from. A quarter is held out, to measure accuracy on."""
     return corpus.read_table(spark, sf_dir, "labels").where(~_held_out())
