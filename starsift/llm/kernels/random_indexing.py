@@ -18,8 +18,8 @@ FEATURE_COUNT = 2 * DIMENSIONS + 5
 
 _NONZEROS = 4
 
-# A mean counts this many zero vectors more, so that a text of a word or two is no outlier.
-_PRIOR_WORDS = 2
+# A mean counts this many zero vectors more, so that a text of a few words is no outlier.
+_PRIOR_WORDS = 16
 
 # Letters and digits reduced to their class. Other ASCII characters stand for themselves.
 _FORM_OF_BYTE = bytes.maketrans(
