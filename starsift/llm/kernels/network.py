@@ -6,11 +6,11 @@ import numpy as np
 
 HIDDEN_UNITS = 32
 
-_STEPS = 1500
+_STEPS = 800
 _BATCH_ROWS = 128
 _LEARNING_RATE = 0.01
-_WEIGHT_DECAY = 3e-4
-_FOLDS = 3
+_WEIGHT_DECAY = 1e-3
+_FOLDS = 5
 _TEMPERATURES = np.geomspace(0.25, 16, 121)
 
 
