@@ -22,7 +22,7 @@ mit             license         mit license
 # Denials and other senses of the words. They label nothing and serve only to suppress.
 _DECOYS = r"""
 -   under       (not|never|no longer) (\w+ )?(licen[sc]ed|released|available|distributed) under( \S+){1,4}
--   domain      (not|never|no longer) (yet )?(in|part of) the public domain
+-   domain      (is |are )?(not|never|no longer) (yet )?(in|part of) the public domain
 -   domain      public domain (names?|registry|controllers?|suffix)
 -   gpl         (essence|gaz|carburant|voiture|station|moteur) (au |ou |et )?gpl
 -   agpl        (in)?compatible with (the )?(gnu )?agpl( v?\d)?
@@ -116,7 +116,7 @@ bsd             redistribution  redistribution and use in source and binary form
 bsd             redistributions redistributions of source code must retain the (above )?copyright notice
 isc             hereby          for any purpose with or without fee is hereby granted provided that
 0bsd            hereby          for any purpose with or without fee is hereby granted the software is provided
-hpnd            hereby          and its documentation for any purpose (and without fee is hereby granted|is hereby granted without fee)
+hpnd            hereby          and its documentation for any purpose (and without fee )?is hereby granted
 postgresql      hereby          for any purpose without fee and without a written agreement is hereby granted
 zlib            misrepresented  the origin of this software must not be misrepresented
 unlicense       unencumbered    this is free and unencumbered software released into the public domain
@@ -199,7 +199,7 @@ x11             x11             (mit )?x11 licen[sc]e
 bsd-4-clause    bsd             (4 clause|four clause|original) bsd licen[sc]e
 bsd-3-clause    bsd             (3 clause|three clause|new|modified|revised) bsd licen[sc]e
 bsd-2-clause    bsd             (2 clause|two clause|simplified) bsd licen[sc]e
-0bsd            bsd             (zero clause bsd|bsd zero clause)( licen[sc]e)?
+0bsd            bsd             zero clause bsd( licen[sc]e)?|bsd zero clause
 bsd             bsd             bsd (style |like )?(licen[sc]ed?|lizenz)|(licence|licencia) bsd
 isc             isc             isc (licen[sc]ed?|lizenz)
 mpl             mozilla         mozilla public licen[sc]e
@@ -261,7 +261,7 @@ rights-reserved voorbehouden    alle rechten voorbehouden
 
 # Abbreviations that carry a version or a qualifier.
 _SHORT_FORMS = r"""
-cc-by-nc-nd     nc              (cc )?by (nc nd|nd nc)
+cc-by-nc-nd     nc              (cc )?by nc nd|(cc )?by nd nc
 cc-by-nc-sa     nc              (cc )?by nc sa
 cc-by-nc        cc              cc by nc
 cc-by-nd        cc              cc by nd
