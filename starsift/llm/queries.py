@@ -1,5 +1,7 @@
 """Each corpus operator, with production parameters, over a whole folder of tables."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ FILE_END_ID = 2
 QUERY_STRIDE = 50
 NEIGHBOURS = 5
 
+# For the DuckDB statements that state what some of the queries return.
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
 
 def token_length_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per encoded length: its documents, its quantile, and the tokens kept with it as the limit."""
@@ -78,6 +84,22 @@ def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+LICENSE_NAMES_SQL = f"""
+WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+names(label, phrase) AS (
+    VALUES ('gpl', 'gnu general public license '), ('apache', 'apache license '),
+           ('cc-by', 'cc by '), ('mit', 'mit license ')),
+places AS (
+    SELECT doc_id, unnest(range(len(words))) AS place,
+           unnest([array_to_string(words[n + 1 : n + 4], ' ') FOR n IN range(len(words))]) AS ahead
+    FROM docs),
+hits AS (SELECT * FROM places JOIN names ON starts_with(ahead || ' ', phrase))
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word,
+       max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many of its words lie in benchmark windows, and of how many items."""
     benchmark = corpus.read_table(spark, sf_dir, "benchmark")
@@ -93,11 +115,50 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = f"""
+WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item, {_WORDS} AS words FROM benchmark),
+windows AS (
+    SELECT item, least(10, len(words)) AS size,
+           unnest([words[n + 1 : n + 10] FOR n IN range(greatest(1, len(words) - 9))]) AS run
+    FROM items WHERE len(words) > 0),
+places AS (
+    SELECT doc_id, size, unnest(range(len(words))) AS place,
+           unnest([words[n + 1 : n + size] FOR n IN range(len(words))]) AS run
+    FROM docs, (SELECT DISTINCT size FROM windows)),
+hits AS (
+    SELECT doc_id, item, unnest(range(place, place + size)) AS word
+    FROM places JOIN windows USING (size, run))
+SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
+
+
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its distinct five-word shingles, and its class at a similarity of 0.8."""
     return jaccard_join.near_duplicate_classes(corpus.documents(spark, sf_dir))
 
 
+NEAR_DUPLICATE_CLASSES_SQL = rf"""
+WITH RECURSIVE
+docs AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([words[n + 1 : n + 5] FOR n IN range(greatest(1, len(words) - 4))]) AS shingle
+    FROM docs WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+reach AS (
+    SELECT doc_id, doc_id AS origin FROM docs
+    UNION SELECT other, origin FROM reach JOIN links USING (doc_id))
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(origin) AS component_id
+FROM reach LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id"""
+
+
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its validated personal data, counted and digested, and all spans to redact."""
     detector = pii.fit_detector(made_up_examples(spark))
