@@ -13,7 +13,7 @@ from starsift.llm.steps import Steps
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the quality classifier accepts. Without a labelled bad example that is everything."""
+    """Keep what the quality classifier accepts: everything, if no bad example is labelled."""
     model = quality.fit_quality_model(docs, queries.training_labels(spark, sf_dir))
     return quality.keep_good_documents(docs, model)
 

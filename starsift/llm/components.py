@@ -20,7 +20,8 @@ def no_roots(spark: SparkSession) -> DataFrame:
 def with_root(rows: DataFrame, column: str, roots: DataFrame, name: str) -> DataFrame:
     """Set ``name`` to the root of the node in ``column``."""
     known = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
-    return rows.join(known, column, "left").withColumn(name, F.coalesce("_root", column)).drop("_root")
+    joined = rows.join(known, column, "left")
+    return joined.withColumn(name, F.coalesce("_root", column)).drop("_root")
 
 
 def add_links(roots: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
@@ -42,8 +43,9 @@ def add_links(roots: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
 def _flatten(pointers: DataFrame, steps: Steps) -> DataFrame:
     """Point every node at the top of its tree. Each pass cuts the depth to a third."""
     while True:
-        jumped = with_root(with_root(pointers, "root", pointers, "above"), "above", pointers, "root")
-        jumped, moving = steps.store_and_measure(jumped, F.count_if(F.col("root") != F.col("above")))
+        once = with_root(pointers, "root", pointers, "above")
+        twice = with_root(once, "above", pointers, "root")
+        jumped, moving = steps.store_and_measure(twice, F.count_if(F.expr("root != above")))
         pointers = jumped.select("node", "root")
         if not moving:
             return pointers

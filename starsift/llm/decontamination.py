@@ -108,7 +108,8 @@ def _places(texts: DataFrame, key: Column, window_words: int) -> DataFrame:
         return F.transform(firsts, lambda first: F.struct(first, F.slice(words, first + 1, length)))
 
     chunked = texts.select(key, F.inline(bind(_words(), chunks)).alias("first", "chunk"))
-    return chunked.select("*", F.posexplode(F.slice("chunk", 1, _CHUNK_WORDS)).alias("place", "word"))
+    own_words = F.slice("chunk", 1, _CHUNK_WORDS)
+    return chunked.select("*", F.posexplode(own_words).alias("place", "word"))
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:

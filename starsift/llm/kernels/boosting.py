@@ -15,7 +15,7 @@ _RIDGE = 1.0
 
 
 class BoostedTrees(NamedTuple):
-    """Complete binary trees, one per row. The children of node ``n`` are ``2n + 1`` and ``2n + 2``."""
+    """Complete binary trees, one per row. The children of node n are 2n + 1 and 2n + 2."""
 
     split_features: np.ndarray
     split_values: np.ndarray
@@ -26,7 +26,7 @@ class BoostedTrees(NamedTuple):
         """Each tree takes one Newton step on the log loss of those before it."""
         count, width = features.shape
         edges = np.stack([_bin_edges(column) for column in features.T])
-        bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, features.T, strict=True)])
+        bins = np.column_stack(list(map(np.searchsorted, edges, features.T)))
         cells = bins + _BINS * np.arange(width)
         model = cls(
             np.zeros((TREES, 2**DEPTH - 1), int),

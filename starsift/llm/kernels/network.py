@@ -54,7 +54,8 @@ class Network(NamedTuple):
         folds[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % _FOLDS
         for fold in range(_FOLDS):
             unseen = folds == fold
-            logits[unseen] = cls(*_train(features[~unseen], labels[~unseen])).logits(features[unseen])
+            others = cls(*_train(features[~unseen], labels[~unseen]))
+            logits[unseen] = others.logits(features[unseen])
         return cls(*_train(features, labels), best_temperature(logits, labels))
 
     def logits(self, features: np.ndarray) -> np.ndarray:

@@ -30,7 +30,7 @@ _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SHAPES = [
     (kind, re.compile(rf"(?<![A-Za-z0-9])(?:{pattern})(?![A-Za-z0-9])", re.ASCII))
     for kind, pattern in (
-        ("email", r"[\w.+-]{1,40}+ ?[\[( ]at[\]) ] ?[\w-]{1,40}(?: ?[\[( ]dot[\]) ] ?\w{2,20}){1,3}"),
+        ("email", r"[\w.+-]{1,40}+ ?[\[( ]at[\]) ] ?[\w-]{1,40}( ?[\[( ]dot[\]) ] ?\w{2,20}){1,3}"),
         ("ip", r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}"),
         ("card", r"\d{12,19}"),
         ("card", r"\d{4}([ -])\d{4,6}\1\d{4,5}(?:\1\d{4})?"),
@@ -68,7 +68,7 @@ _CUES_BEFORE, _CUES_AFTER = 28, 14
 
 
 class Candidate(NamedTuple):
-    """A span in code points. ``shape`` tells which pattern proposed it; a validated one has none."""
+    """A span in code points, and the ``shape`` that proposed it. A validated span has none."""
 
     kind: str
     start: int
@@ -153,14 +153,14 @@ def describe(text: str, span: Candidate) -> list[float]:
 
 
 class Detector(NamedTuple):
-    """Trees, the temperature that calibrates them, and the probability that each kind must reach."""
+    """Trees, the temperature that calibrates them, and the probability each kind must reach."""
 
     trees: BoostedTrees
     temperature: float
     thresholds: dict[str, float]
 
     def detect(self, texts: list[str]) -> list[list[dict]]:
-        """The spans to redact in each text, by start. A proposal within another span is left out."""
+        """The spans to redact in each text, by start, without proposals inside other spans."""
         found = [[(span, 1.0) for span in validated_spans(text)] for text in texts]
         proposals = [(no, span) for no, text in enumerate(texts) for span in proposed_spans(text)]
         for first in range(0, len(proposals), 4096):
@@ -174,9 +174,10 @@ class Detector(NamedTuple):
 
 def _outermost(scored: list[tuple[Candidate, float]]) -> Iterator[dict]:
     reach = 0
-    for (kind, start, end, shape), score in sorted(scored, key=lambda s: (s[0].start, -s[0].end, -s[1])):
-        if shape is None or end > reach:
-            yield {"kind": kind, "start": start, "end": end, "score": score, "validated": shape is None}
+    scored.sort(key=lambda pair: (pair[0].start, -pair[0].end, -pair[1]))
+    for (kind, start, end, shape), score in scored:
+        if (validated := shape is None) or end > reach:
+            yield {"kind": kind, "start": start, "end": end, "score": score, "validated": validated}
         reach = max(reach, end)
 
 

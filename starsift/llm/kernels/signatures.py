@@ -41,7 +41,8 @@ class Scanner:
 
     def __init__(self, rules: Sequence[Rule]):
         self._rules = list(rules)
-        self._patterns = [re.compile(f" (?:{r.pattern.replace(' ... ', _GAP)})(?= )") for r in rules]
+        patterns = (rule.pattern.replace(" ... ", _GAP) for rule in rules)
+        self._patterns = [re.compile(f" (?:{pattern})(?= )") for pattern in patterns]
         gated = defaultdict(list)
         for number, rule in enumerate(rules):
             gated[rule.keyword.encode()].append(number)
@@ -62,7 +63,8 @@ class Scanner:
             stop = min(words.offsets[owner + 1], near[-1] + REACH_WORDS + 1)
             excerpt = b" ".join([b"", *words.values[first:stop].to_pylist(), b""])
             rules = [rule for keyword in set(keywords[near]) for rule in self._gated[keyword]]
-            matches = self._matches(excerpt.decode(errors="replace"), first - words.offsets[owner], rules)
+            first_word = first - words.offsets[owner]
+            matches = self._matches(excerpt.decode(errors="replace"), first_word, rules)
             detections[owner] += self._unsuppressed(matches)
         return np.diff(words.offsets), detections
 

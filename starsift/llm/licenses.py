@@ -37,8 +37,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
-                word_counts, detections = shared.value.scan(batch["text"][rows].to_pylist())
-                yield pa.record_batch([batch["doc_id"][rows], word_counts, detections], schema=schema)
+                found = shared.value.scan(batch["text"][rows].to_pylist())
+                yield pa.record_batch([batch["doc_id"][rows], *found], schema=schema)
 
     scanned = docs.select(corpus.doc_id(), corpus.text_bytes()).mapInArrow(scan, _SCANNED)
     return scanned.withColumns(

@@ -65,7 +65,7 @@ class MultiIndex(NamedTuple):
 def nearest_neighbours(
     queries: DataFrame, vectors: DataFrame, count: int, target_recall: float = TARGET_RECALL
 ) -> DataFrame:
-    """Index ``vectors``, tune the walk on a sample of ``queries``, and ``search`` for all of them."""
+    """Index ``vectors``, tune the walk on a sample of ``queries``, and ``search`` for them all."""
     index = build_index(vectors)
     return search(index, queries, count, probes_for_recall(index, queries, count, target_recall))
 
@@ -94,9 +94,8 @@ def build_index(vectors: DataFrame, sample_components: int = SAMPLE_COMPONENTS)
     # At most MAX_CENTROIDS squared rows.
     layout = pa.table({"cell": cells, "size": counts, "first": offsets[cells.to_numpy()]})
     slot = F.col("first") + F.pmod(F.xxhash64("vec_id"), "size")
-    sharded = entries.join(F.broadcast(vectors.sparkSession.createDataFrame(layout)), "cell").select(
-        *entries.columns, F.floor(slot / shard_slots).alias("shard")
-    )
+    placed = entries.join(F.broadcast(vectors.sparkSession.createDataFrame(layout)), "cell")
+    sharded = placed.select(*entries.columns, F.floor(slot / shard_slots).alias("shard"))
     return MultiIndex(sharded, codebooks, offsets, shard_slots)
 
 
@@ -167,7 +166,7 @@ def probes_for_recall(
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the rows of an ``exact_search`` that a ``search`` has too; 1 if there are none."""
+    """The share of an ``exact_search`` that a ``search`` found; 1 if there is nothing to find."""
     pairs = ["query_id", "vec_id"]
     hit = exact.join(found.select(*pairs, F.lit(1).alias("hit")), pairs, "left")
     return hit.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0))), F.lit(1.0))).first()[0]
@@ -186,30 +185,28 @@ def _usable(vectors: DataFrame, dimension: int) -> DataFrame:
 
 
 def _rerank(index: MultiIndex, visits: DataFrame, queries: int, count: int) -> DataFrame:
-    """Compare each visit with the entries of its ``cells``, or of its whole shard if it names none."""
+    """Compare each visit with the entries of its ``cells``, or without any, of its whole shard."""
     dimension, by_cell = index.codebooks.dimension, "cells" in visits.columns
 
-    def compare(asking: pa.Table, held: pa.Table) -> pa.Table:
-        def side(rows: pa.Table, owners: np.ndarray | None = None, cells=None) -> Side:
-            owners = np.arange(len(rows)) if owners is None else owners
-            cells = np.zeros_like(owners) if cells is None else np.asarray(cells)
-            units = unit_vectors(matrix_of(rows["embedding"], dimension))
-            return Side(rows["vec_id"].to_numpy(), units, owners, cells)
+    def in_one_cell(rows: pa.Table) -> Side:
+        units = unit_vectors(matrix_of(rows["embedding"], dimension))
+        return Side(rows["vec_id"].to_numpy(), units, np.arange(len(rows)), np.zeros(len(rows)))
 
+    def compare(asking: pa.Table, held: pa.Table) -> pa.Table:
+        askers, members = in_one_cell(asking), in_one_cell(held)
         if by_cell:
-            owners = np.asarray(pc.list_parent_indices(asking["cells"]))
-            sides = side(asking, owners, pc.list_flatten(asking["cells"])), side(held, None, held["cell"])
-        else:
-            sides = side(asking), side(held)
-        query, entry, score = rerank(*sides, count)
+            rows, cells = pc.list_parent_indices(asking["cells"]), pc.list_flatten(asking["cells"])
+            askers = askers._replace(rows=rows.to_numpy(), cells=cells.to_numpy())
+            members = members._replace(cells=held["cell"].to_numpy())
+        query, entry, score = rerank(askers, members, count)
         found = held.select(["vec_id", "cell"]).take(entry).append_column("score", [score])
         return found.add_column(0, "query_id", asking["vec_id"].take(query))
 
     blocks = max(1, math.ceil(queries / BLOCK_QUERIES))
     visits = visits.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
     entries = index.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    tiles = [rows.repartition(task_count(rows.sparkSession), "shard", "block") for rows in (visits, entries)]
-    asking, held = (rows.groupBy("shard", "block") for rows in tiles)
+    tile, tasks = ["shard", "block"], task_count(visits.sparkSession)
+    asking, held = (rows.repartition(tasks, *tile).groupBy(tile) for rows in (visits, entries))
     found = asking.cogroup(held).applyInArrow(compare, _FOUND)
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], count)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score", "cell")

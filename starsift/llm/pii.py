@@ -18,7 +18,14 @@ from pyspark.sql.types import DataType
 from starsift.llm import corpus
 from starsift.llm.kernels.boosting import BoostedTrees
 from starsift.llm.kernels.network import best_temperature, sigmoid
-from starsift.llm.kernels.pii_spans import KINDS, TRIGGER, Detector, describe, proposed_spans, redact
+from starsift.llm.kernels.pii_spans import (
+    KINDS,
+    TRIGGER,
+    Detector,
+    describe,
+    proposed_spans,
+    redact,
+)
 from starsift.llm.kernels.ragged import matrix_of, slices
 from starsift.llm.sharing import share
 from starsift.plans.scratch import materialize
@@ -112,7 +119,7 @@ def _valid_text() -> Column:
 def _per_text(
     docs: DataFrame, detector: Detector, result: Callable, result_type: str, if_clean: object
 ) -> Column:
-    """``result(text, spans)`` for the texts that hold personal data, and ``if_clean`` for others."""
+    """``result(text, spans)`` for a text that holds personal data, and ``if_clean`` for others."""
     shared = share(docs.sparkSession, detector)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 

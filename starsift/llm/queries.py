@@ -56,7 +56,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write all documents as token files, read them back, and list each one's place and checksum."""
+    """Write all documents as token files, and read back each one's place and checksum."""
     docs, folder = corpus.documents(spark, sf_dir), new_workspace(spark, "tokens")
     token_files.write_token_files(docs, load_encoder(WORD_TOKENIZER), FILE_END_ID, folder)
     stored = token_files.read_token_files(spark, folder)
@@ -69,7 +69,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: where it names a common licence outright, and all labels that the rules give."""
+    """Per document: where it names a common licence outright, and all labels the rules give."""
     scanned = licenses.scan_licenses(corpus.documents(spark, sf_dir))
     names = F.filter("detections", lambda detection: detection["plain_name"])
     return scanned.select(
@@ -129,7 +129,8 @@ places AS (
 hits AS (
     SELECT doc_id, item, unnest(range(place, place + size)) AS word
     FROM places JOIN windows USING (size, run))
-SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit,
+       count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
        n_hit > 0 AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
@@ -142,7 +143,8 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 NEAR_DUPLICATE_CLASSES_SQL = rf"""
 WITH RECURSIVE
-docs AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+docs AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
            unnest([words[n + 1 : n + 5] FOR n IN range(greatest(1, len(words) - 4))]) AS shingle
@@ -173,9 +175,10 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         names = F.transform(by_kind, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(names, ",")
 
+    counts = {kind: F.size(of_kind(validated, kind)).cast("long") for kind in VALIDATED_KINDS}
     return found.select(
         "doc_id",
-        *(F.size(of_kind(validated, kind)).cast("long").alias(f"n_{kind}") for kind in VALIDATED_KINDS),
+        *(count.alias(f"n_{kind}") for kind, count in counts.items()),
         F.sha2(listed(validated), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )

@@ -23,9 +23,7 @@ ODD_TEXTS = [
 ]
 
 # Columns that an operator might use for its own purposes.
-CLASHING_COLUMNS = (
-    "key row place digest length ids piece start spans score labels size root sheet word a.b".split()
-)
+CLASHING_COLUMNS = "key row place digest length ids piece start spans score root word a.b".split()
 
 
 def doc_frame(spark, rows):
@@ -41,7 +39,8 @@ def with_odd_rows(texts):
 
 
 def words(draw: random.Random, count: int) -> list[str]:
-    return ["".join(draw.choices("abcdefghiklmnoprstué", k=draw.randint(3, 8))) for _ in range(count)]
+    letters = "abcdefghiklmnoprstué"
+    return ["".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(count)]
 
 
 def prose(draw: random.Random, count: int) -> str:

@@ -46,7 +46,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
     draw = random.Random(0)
     fourteen, long_text = words(draw, 14), prose(draw, 50_000)
     texts = [" ".join(fourteen[:count]) for count in (14, 12, 10, 4, 3)]
-    texts += ["ONE", "two\nWORDS", "é", "É", "", "a " * 9, "a " * 900, long_text, f"{long_text} more"]
+    texts += ["ONE", "two\nWORDS", "é", "É", "", "a " * 9, "a " * 900]
+    texts += [long_text, f"{long_text} more"]
     rows = with_odd_rows(texts + families(draw))
     expected = all_pairs_classes(rows)
     assert expected[:3] == [(0, 10, 0), (1, 8, 0), (2, 6, 2)]

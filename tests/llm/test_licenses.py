@@ -54,7 +54,8 @@ def test_every_rule_spells_out_its_keyword():
         outside_groups = rule.pattern
         while "(" in outside_groups:
             outside_groups = re.sub(r"\([^()]*\)", " ", outside_groups)
-        assert all(rule.keyword in re.split("[ ?}]", part) for part in outside_groups.split("|")), rule
+        for alternative in outside_groups.split("|"):
+            assert rule.keyword in re.split("[ ?}]", alternative), rule
 
 
 def test_only_a_containing_match_of_higher_priority_suppresses():
@@ -68,7 +69,8 @@ def test_odd_rows_and_both_ends_of_a_long_text(spark):
     long_text = "MIT license " + "filler " * 400_000 + "cc-by cc_BY"
     rows = with_odd_rows(["under the Apache", "License", long_text])
     scanned = scan_licenses(doc_frame(spark, rows).coalesce(1))
-    word_counts = [(no, len(re.findall(r"[^\x00-/:-@\[-`{-\x7f]+", text or ""))) for no, text in rows]
+    word = re.compile(r"[^\x00-/:-@\[-`{-\x7f]+")
+    word_counts = [(no, len(word.findall(text or ""))) for no, text in rows]
     assert_rows(scanned.select("doc_id", "n_words"), word_counts)
     found = scanned.where("score > 0").select("doc_id", "detections.start_word", "labels")
     assert_rows(found, [(2, [0, 400_002, 400_004], ["cc-by", "mit"])])

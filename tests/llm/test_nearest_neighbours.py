@@ -55,7 +55,8 @@ def recall(found, truth):
 
 def test_cells_are_visited_once_each_by_summed_distance():
     draw = np.random.default_rng(0)
-    books, vector = Codebooks(draw.normal(size=(7, 3)), draw.normal(size=(5, 2))), draw.normal(size=5)
+    books = Codebooks(draw.normal(size=(7, 3)), draw.normal(size=(5, 2)))
+    vector = draw.normal(size=5)
     centres = np.array([[*first, *second] for first in books.first for second in books.second])
     by_distance = np.argsort(np.linalg.norm(centres - vector, axis=1)).tolist()
     assert list(books.traverse(vector)) == by_distance
@@ -72,24 +73,25 @@ def test_a_crowded_cell_is_split_and_few_cells_give_the_recall(spark, monkeypatc
     for name, value in {"SHARD_COMPONENTS": 8000, "BLOCK_QUERIES": 50, "MIN_PROBES": 1}.items():
         monkeypatch.setattr(ann, name, value)
     draw = np.random.default_rng(1)
-    matrix = draw.normal(size=(40, 16))[draw.integers(40, size=6000)] + draw.normal(0, 0.5, (6000, 16))
+    matrix = draw.normal(draw.normal(size=(40, 16))[draw.integers(40, size=6000)], 0.5)
     matrix[::3] = matrix[0]
     rows = list(enumerate(matrix.tolist()))
     vectors, truth = vector_frame(spark, rows), cosines(rows, range(0, 6000, 50))
-    index, asking = ann.build_index(vectors, sample_components=30_000), vectors.where("vec_id % 50 = 0")
+    index = ann.build_index(vectors, sample_components=30_000)
     shard_sizes = column(index.entries.groupBy("shard").count(), "count")
     assert sum(shard_sizes) == 6000 and max(shard_sizes) < 600
 
-    probes, exact = ann.probes_for_recall(index, asking, 5, 0.96, 60), ann.exact_search(index, asking, 5)
-    found = ann.search(index, asking, 5, probes)
+    asking = vectors.where("vec_id % 50 = 0")
+    probes = ann.probes_for_recall(index, asking, 5, 0.96, sample=60)
+    found, exact = ann.search(index, asking, 5, probes), ann.exact_search(index, asking, 5)
     assert probes < 0.25 * np.count_nonzero(np.diff(index.cell_offsets))
     assert_rows(exact.drop("cell"), exact_rows(truth))
     assert 0.9 <= recall(found, truth) == pytest.approx(ann.measure_recall(found, exact))
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_all_appear(spark):
-    good = [(-50, [1.0, 0.0, 0.0]), (1, [2.0, 1.0, 0.0]), (2, [4.0, 2.0, 0.0]), (3, [-1.0, 0.0, 1.0])]
-    broken = [None, [], [0.0] * 3, [1.0, None, 0.0], [math.nan, 1.0, 1.0], [math.inf, 1.0, 1.0], [1.0]]
+    good = [(-50, [1, 0, 0]), (1, [2, 1, 0]), (2, [4, 2, 0]), (3, [-1, 0, 1])]
+    broken = [None, [], [0, 0, 0], [1, None, 0], [math.nan, 1, 1], [math.inf, 1, 1], [1]]
     extreme = [(3, [-1e300, 0.0, 1e300]), (1, [9.0, 9.0, 9.0]), good[0], (None, [1.0, 1.0, 1.0])]
     vectors = vector_frame(spark, [*good[:3], *enumerate(broken, start=10), *extreme])
     expected = exact_rows(cosines(good, dict(good)))

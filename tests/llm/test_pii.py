@@ -91,7 +91,8 @@ def test_format_and_context_decide(detector, text):
 
 def test_precision_and_recall_on_unseen_examples(spark, detector):
     texts, marked = zip(*made_up_examples(spark, 2000, seed=1).collect())
-    found, personal = np.array(list(map(bool, detector.detect(texts)))), np.array(list(map(bool, marked)))
+    found = np.array([bool(spans) for spans in detector.detect(texts)])
+    personal = np.array([bool(spans) for spans in marked])
     assert found[personal].mean() > 0.97 and personal[found].mean() > 0.97
 
 
@@ -120,7 +121,8 @@ def test_examples_of_one_class_are_refused(spark):
 
 
 def test_the_report_on_the_sample_corpus(spark, sample_corpus):
-    report = {row.doc_id: row for row in queries.personal_data_report(spark, sample_corpus).collect()}
+    rows = queries.personal_data_report(spark, sample_corpus).collect()
+    report = {row.doc_id: row for row in rows}
     for doc_id, text in read_rows(sample_corpus, "documents", "doc_id", "text"):
         spans, row = plain_spans(text), report.pop(doc_id)
         names = [":".join(map(str, span)) for span in spans]
