@@ -1,10 +1,15 @@
 """Correlation expressions that give null, never an error or noise, where none is defined."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import clip, finite_or_null
 
+# Brings values whose squares overflow into range. A power of two changes no digit.
+_SHRINK = 2.0**-560
+
 
 def varies(value: Column | str) -> Column:
     """Aggregate: whether two values differ. Unlike a test on the variance, this is exact."""
@@ -21,7 +26,21 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     """Aggregate: Pearson's r; null with under two pairs or a constant side.
 
     On each row, ``x`` and ``y`` must both be present or both be null. Spark's ``corr`` is not used
-    because on a constant column it raises under ANSI mode or returns rounding noise.
+    because on a constant column it raises under ANSI mode or returns rounding noise. An axis whose
+    variance overflows is scaled down.
     """
-    ratio = correlation_of(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y))
-    return F.when(varies(x) & varies(y), ratio)
+
+    def ratio(a: Column, b: Column) -> Column:
+        return correlation_of(F.covar_pop(a, b), F.var_pop(a), F.var_pop(b))
+
+    attempts = [ratio(x, y), ratio(x, _shrunk(y)), ratio(_shrunk(x), y)]
+    return F.when(varies(x) & varies(y), F.coalesce(*attempts))
+
+
+def without_overflow(aggregate: Callable[[Column], Column], value: Column | str) -> Column:
+    """A mean or a standard deviation that holds even for values near the largest double."""
+    return F.coalesce(finite_or_null(aggregate(value)), aggregate(_shrunk(value)) / _SHRINK)
+
+
+def _shrunk(value: Column | str) -> Column:
+    return F.try_multiply(value, F.lit(_SHRINK))

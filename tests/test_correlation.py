@@ -40,6 +40,16 @@ def test_shifting_or_scaling_prices_leaves_the_coefficient(spark, shift, scale):
     assert_rows(correlation.coefficient(moved), [(brute_force.pearson(pairs), 200)], 1e-8)
 
 
+@pytest.mark.parametrize("price", [1e160, -1.7e308])
+def test_one_enormous_price_counts_and_is_then_trimmed(spark, price):
+    pairs = [(x, x % 5 + x / 10) for x in range(40)]
+    points = point_frame(spark, [*pairs, (35, price)])
+    in_the_limit = brute_force.pearson([*((x, 0) for x, _ in pairs), (35, np.sign(price))])
+    assert_rows(correlation.coefficient(points), [(in_the_limit, 41)])
+    passes = [(0, 41, in_the_limit), (1, 40, brute_force.pearson(pairs))]
+    assert_rows(stability.trim_outliers(points), passes)
+
+
 def test_rank_correlation_averages_ties_across_partitions(spark):
     pairs = np.random.default_rng(0).zipf(1.5, (300, 2))
     ranks = [[((v < x).sum() + (v <= x).sum() + 1) / 2 for x in v] for v in pairs.T]
@@ -132,12 +142,18 @@ def test_bootstrap_agrees_with_plain_resampling(spark, shop):
     assert_like_resampling(found, list(brute_force.points(shop).values()))
 
 
-def test_bootstrap_holds_when_points_share_units_and_repeats_itself(spark):
+def test_bootstrap_repeats_itself_under_any_partitioning(spark):
     pairs = np.random.default_rng(3).multivariate_normal([300, 8], [[900, 30], [30, 4]], 6000)
     points = point_frame(spark, pairs)
-    found = resampling.bootstrap(points, units=1024).first()
+    found = resampling.bootstrap(points).first()
     assert_like_resampling(found, pairs)
-    assert_rows(resampling.bootstrap(points.repartition(3), units=1024), [found])
+    assert_rows(resampling.bootstrap(points.repartition(3)), [found])
+
+
+def test_bootstrap_of_many_points_has_the_error_that_theory_gives(spark):
+    pairs = np.random.default_rng(4).multivariate_normal([300, 8], [[900, 30], [30, 4]], 70_000)
+    found = resampling.bootstrap(point_frame(spark, pairs)).first()
+    assert found.std_error == pytest.approx((1 - 0.5**2) / len(pairs) ** 0.5, rel=0.1)
 
 
 def test_bootstrap_of_a_constant_side_is_null(spark):
