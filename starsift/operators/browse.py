@@ -11,6 +11,7 @@ from starsift.plans.joins import with_summary
 from starsift.plans.ordering import with_offset
 from starsift.plans.scratch import checkpoint, materialize
 from starsift.plans.sizing import TASK_BYTES, estimated_bytes
+from starsift.plans.top import top_per_group
 
 # The names by which a request chooses its filter.
 BY_ID, BY_TEXT, BY_FEATURE_COUNT = FILTER_NAMES = ("reviewId", "reviewText", "featureLength")
@@ -18,6 +19,10 @@ BY_ID, BY_TEXT, BY_FEATURE_COUNT = FILTER_NAMES = ("reviewId", "reviewText", "fe
 # Spark sets aside room for the whole of a limit, however few rows there are.
 _MAX_LIMIT = 100_000
 
+# Up to this depth Spark cuts a top list within each task, before the shuffle.
+_SHALLOW_ROWS = 1000
+_TASKS_PER_MERGE = 1000
+
 
 def has_id(review_id: int) -> Column:
     """Whether this is the review with that id."""
@@ -83,16 +88,26 @@ def total_count(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("total_count"))
 
 
+def first_rows(rows: DataFrame, size: int, skipped: int = 0) -> DataFrame:
+    """The ``size`` rows after the first ``skipped`` by unique id, where both are small.
+
+    Each task of a large table passes on only its leading rows, which are merged in two levels.
+    """
+    if estimated_bytes(rows) > TASK_BYTES:
+        merged = rows.withColumn("_merge", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+        rows = top_per_group(merged, ["_merge"], ["review_id"], skipped + size).select(rows.columns)
+    # Stored, or Spark may move later steps between sort and limit and so lose the order.
+    return checkpoint(rows.orderBy("review_id").offset(skipped).limit(size))
+
+
 def page_of(rows: DataFrame, skipped: int, size: int) -> DataFrame:
     """The ``size`` rows after the first ``skipped`` by unique id, with the ``total_count``.
 
-    A plain limit has every task send its leading rows to one place, so it serves small tables only.
-    In a large one just the ids are numbered, in parallel, and the page is then fetched by id range.
+    For a page deep in a large table, just the ids are numbered, in parallel, and the page is then
+    fetched by id range.
     """
-    if estimated_bytes(rows) <= TASK_BYTES and skipped + size <= _MAX_LIMIT:
-        # Stored, or Spark may move later steps between sort and limit and so lose the order.
-        page = checkpoint(rows.orderBy("review_id").offset(skipped).limit(size))
-        return with_summary(page, total_count(rows))
+    if skipped + size <= (_MAX_LIMIT if estimated_bytes(rows) <= TASK_BYTES else _SHALLOW_ROWS):
+        return with_summary(first_rows(rows, size, skipped), total_count(rows))
 
     numbered = with_offset(materialize(rows.select("review_id")), ["review_id"])
     on_page = numbered.where(F.col("offset").between(skipped, skipped + size - 1))

@@ -7,7 +7,7 @@ import pytest
 from starsift.models.tfidf import feature_table
 from starsift.queries.index import all_queries
 from starsift.queries.inputs import corpus
-from tests.helpers import physical_plan, settings
+from tests.helpers import physical_plan, recorded_plans, settings
 
 
 @pytest.fixture
@@ -53,8 +53,15 @@ def test_text_and_cleaning_filters_reach_the_scan(plan_of):
         "tfidf_full_vocabulary",
     ],
 )
-def test_no_cross_join_and_no_single_task(plan_of, name):
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(name))
+def test_no_cross_join_and_no_single_task_in_any_step(plan_of, name):
+    with recorded_plans() as stored_steps:
+        last_step = plan_of(name)
+    assert "SinglePartition" not in last_step
+    for plan in [*stored_steps, last_step]:
+        assert not re.search("CartesianProduct|NestedLoopJoin", plan)
+        # Only one row of totals per task may meet in one place.
+        for gathered in re.findall(r"SinglePartition.*\n(.*)", plan):
+            assert re.search(r"Aggregate\(keys?=\[\], functions=\[partial_", gathered)
 
 
 @pytest.mark.parametrize(
