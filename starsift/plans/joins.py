@@ -42,7 +42,8 @@ def lookup_join(
 
     A side that passes the size check is broadcast. Beyond that, only the rows of ``one`` for the
     few thousand commonest keys are broadcast, so hot rows never move. The rest is joined by a
-    shuffle of two plain inputs, whose remaining skew adaptive execution is able to split.
+    shuffle of two plain inputs, whose remaining skew adaptive execution is able to split. If even
+    the rows for a few hot keys are too large to broadcast, the hot keys are salted instead.
 
     ``how`` is ``inner`` or ``left``; a left join wants keys without nulls. ``frequency`` names a
     column of ``one`` that counts each key's rows in ``many``, which saves counting them again.
@@ -58,20 +59,37 @@ def lookup_join(
         counted = one.select(*keys, F.col(frequency).alias("count"))
     else:
         counted = many.groupBy(keys).count()
-    candidates = counted.where(F.col("count") >= _HOT_ROWS)
+    candidates, shortlists = counted.where(F.col("count") >= _HOT_ROWS), []
     for limit in _HOT_KEY_LIMITS:
         candidates = materialize(top_rows(candidates, [F.desc("count")], limit))
         if candidates.isEmpty():
             break
+        shortlists.append(candidates)
         hot_keys = F.broadcast(candidates.select(keys))
         hot_rows = materialize(one.join(hot_keys, keys, "semi"))
         if estimated_bytes(hot_rows) <= _HOT_BYTES:
             hot = many if how == "inner" else many.join(hot_keys, keys, "semi")
             cold = many.join(hot_keys, keys, "anti")
             return hot.join(F.broadcast(hot_rows), keys, how).unionByName(cold.join(one, keys, how))
+    if shortlists:
+        return _salted_join(many, one, keys, how, shortlists[0])
     return many.join(one, keys, how)
 
 
+def _salted_join(
+    many: DataFrame, one: DataFrame, keys: list[str], how: str, hot_counts: DataFrame
+) -> DataFrame:
+    """Share all tasks among the few keys in ``hot_counts``, in proportion to their ``count``."""
+    share = F.col("count") / hot_counts.agg(F.sum("count")).first()[0]
+    tasks = F.ceil(share * task_count(many.sparkSession))
+    widths = F.broadcast(hot_counts.select(*keys, tasks.alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    draw = F.xxhash64(F.struct(*many.columns).cast("string"))
+    salted = many.join(widths, keys, "left").withColumn("_salt", F.pmod(draw, salts))
+    copies = for_every_salt(one.join(widths, keys, "left"), keys[0], salts, "_salt")
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
 def for_every_salt(rows: DataFrame, key: str, salts: Column, name: str) -> DataFrame:
     """A copy of each row for every ``name`` from 0 to below ``salts``, to meet a salted group.
 
