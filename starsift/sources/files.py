@@ -3,12 +3,13 @@
 import posixpath
 import uuid
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift import storage
 from starsift.plans.joins import lookup_join
+from starsift.plans.ordering import with_offset
 from starsift.plans.scratch import materialize
 
 # Has a writer leave ``_SUCCESS`` in a finished folder, even on a cluster that has turned this off.
@@ -86,28 +87,28 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | str) ->
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files as ``line_no`` (from 1 in each file), ``file_name`` and ``raw_line``.
+def read_numbered_lines(spark: SparkSession, path: str, at_bare_return: bool = False) -> DataFrame:
+    """The lines of all text files below ``path``, as ``line_no``, ``file_name`` and ``raw_line``.
 
-    A line ends at LF or CRLF. Files are read split by split, in parallel; each split then learns
-    how many lines lie before it from a table with one row per split.
+    Lines are numbered from 1 across the files, in order of their names. A line ends at LF or CRLF,
+    and with ``at_bare_return`` also at CR. Files are read split by split, in parallel; each split
+    then learns how many lines lie before it from a table with one row per split.
     """
-    split = ["file_name", "split_start"]
-    line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    split, line, separator = ["file_name", "split_start"], F.col("value"), None
+    if not at_bare_return:
+        separator = "\n"
+        line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
+        spark.read.text(path, lineSep=separator, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("serial"),
-            without_return.alias("raw_line"),
+            line.alias("raw_line"),
         )
     )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = (
-        lines.groupBy(split)
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*split, "lines", (lines_so_far - F.col("last_serial")).alias("shift"))
+    sizes = lines.groupBy(split).agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
+    shifts = with_offset(sizes, split, weight="lines").select(
+        *split, "lines", (F.col("offset") + 1 - F.col("first")).alias("shift")
     )
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
     numbered = lookup_join(lines, shifts, split, frequency="lines")

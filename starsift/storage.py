@@ -2,10 +2,13 @@
 
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 1024 * 1024
+
 
 class StoredFile(NamedTuple):
     """A file's full URI and its length in bytes."""
@@ -36,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and all folders above it spelt out."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_vacant(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is absent or an empty folder."""
     system, location = _locate(spark, path)
@@ -84,6 +93,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     context.rename(location, system.makeQualified(hadoop.Path(target)), options)
 
 
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the file system that holds ``path`` chains files by itself."""
+    system, location = _locate(spark, path)
+    return system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def copy_in_order(spark: SparkSession, sources: Iterable[str], target: str) -> None:
+    """Stream the bytes of ``sources`` into a new file, one after another."""
+    system, location = _locate(spark, target)
+    with closing(system.create(location, False)) as sink:
+        for source in sources:
+            with closing(system.open(_locate(spark, source)[1])) as stream:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, sink, _COPY_BUFFER_BYTES)
+
+
 def concatenate(spark: SparkSession, first: str, others: list[str]) -> None:
     """Have the file system chain ``others`` onto ``first``. HDFS does so without moving data."""
     system, location = _locate(spark, first)

@@ -80,13 +80,14 @@ def test_a_folder_with_foreign_content_is_never_replaced(spark, tmp_path):
     assert precious.read_text() == "keep me"
 
 
-def test_lines_are_numbered_per_file_across_splits(spark, tmp_path):
+def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     contents = {name: [f"{name} {no}" * (no % 5) for no in range(300)] for name in ("one", "two")}
     for name, lines in contents.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     with settings(spark, SMALL_SPLITS):
         rows = files.read_numbered_lines(spark, str(tmp_path)).collect()
-    expected = [(no, name, line) for name in contents for no, line in enumerate(contents[name], 1)]
+    in_order = [(name, line) for name in sorted(contents) for line in contents[name]]
+    expected = [(no, *row) for no, row in enumerate(in_order, start=1)]
     assert_rows([(no, Path(uri).name, line) for no, uri, line in rows], expected)
 
 
@@ -96,6 +97,12 @@ def test_only_lf_and_crlf_end_a_line(spark, tmp_path):
     assert column(lines, "raw_line") == ["one", "t\rwo", "", "last"]
 
 
+def test_a_bare_return_ends_a_line_on_request(spark, tmp_path):
+    (tmp_path / "dump.csv").write_bytes(b"one\r\nt\rwo\n\nlast")
+    lines = files.read_numbered_lines(spark, str(tmp_path), at_bare_return=True).orderBy("line_no")
+    assert column(lines, "raw_line") == ["one", "t", "wo", "", "last"]
+
+
 def pretend_to_chain(monkeypatch, mode):
     """Treat the local disk like HDFS, which chains files itself and keeps no checksum files."""
 
@@ -105,11 +112,11 @@ def pretend_to_chain(monkeypatch, mode):
         with target.open(mode) as sink:
             sink.writelines(source.read_bytes() for source in sources)
 
-    monkeypatch.setattr(single_file, "_MOUNTED", "none:")
+    monkeypatch.setattr(storage, "can_concatenate", lambda spark, path: True)
     monkeypatch.setattr(storage, "concatenate", concatenate)
 
 
-@pytest.fixture(params=["mounted", "chaining"])
+@pytest.fixture(params=["copying", "chaining"])
 def any_file_system(request, monkeypatch):
     if request.param == "chaining":
         pretend_to_chain(monkeypatch, "ab")
@@ -162,11 +169,16 @@ def test_a_database_snapshot_replaces_the_last_and_may_be_empty(spark, tmp_path)
         assert_rows(snapshot, rows)
 
 
-def test_a_database_snapshot_fails_if_the_source_has_grown(spark, tmp_path, monkeypatch):
-    source = database_with(review_frame(spark, [(1, "P", 5.0, "x")]), "growing")
+def test_a_snapshot_of_a_growing_source_fails_and_leaves_the_last(spark, tmp_path, monkeypatch):
+    def snapshot(review_id):
+        source = database_with(review_frame(spark, [(review_id, "P", 5.0, "x")]), "growing")
+        snapshot_table(spark, source, ["review_id"], str(tmp_path / "copy"))
+
+    snapshot(1)
     monkeypatch.setattr(DatabaseTable, "row_count", lambda self, spark: 2)
     with pytest.raises(SnapshotMismatch):
-        snapshot_table(spark, source, ["review_id"], str(tmp_path / "copy"))
+        snapshot(7)
+    assert_rows(spark.read.parquet(str(tmp_path / "copy")), [(1,)])
 
 
 def test_dump_lines_are_typed_verbatim_or_quarantined(spark, tmp_path):
@@ -223,6 +235,9 @@ def test_prices_are_unwrapped_and_a_bad_one_costs_only_itself(spark):
         '"1e3"': None,
         "[1]": None,
         "true": None,
+        '{"a":1,"a":2}': None,
+        "9" * 1100: None,
+        f'2.5,"stock":{"9" * 1100}': 2.5,
     }
     lines = line_frame(spark, [f'{{"asin":"A","price":{price}}}' for price in prices])
     typed = screen_catalogue_lines(lines).accepted.orderBy("line_no").collect()
