@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from starsift.kernels.rows import first_copies
 from starsift.plans.joins import measured
+from starsift.sources.keyed import latest_per_key
 from starsift.sources.tables import REVIEW_COLUMNS
-from starsift.sources.versioned import latest_per_key
 
 
 def original_versions(reviews: DataFrame) -> DataFrame:
@@ -38,12 +38,18 @@ def once_each(changes: DataFrame) -> DataFrame:
     A stream remembers every ``change_id``. It has no watermark, because no bound on lateness is
     known and a watermark would discard the changes that exceed it.
     """
-    if changes.isStreaming:
-        # On a stream Spark shuffles every copy, so a storm of redeliveries would flood one task.
-        changes = changes.mapInArrow(first_copies("change_id"), changes.schema)
     return changes.dropDuplicates(["change_id"])
 
 
+def thin_copies(changes: DataFrame) -> DataFrame:
+    """Drop the repeated deliveries that arrive close together, before any shuffle.
+
+    On a stream Spark shuffles every copy, so a storm of redeliveries would flood one task. The
+    price is that every row passes through Python.
+    """
+    return changes.mapInArrow(first_copies("change_id"), changes.schema)
+
+
 def inserts(changes: DataFrame) -> DataFrame:
     """The deliveries of newly written reviews, repeats included."""
     return changes.where(F.col("op") == "insert")

@@ -3,24 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift import storage
 from starsift.errors import ResultNotReady
-from starsift.plans.joins import measured
-from starsift.plans.sizing import estimated_bytes, fits_broadcast
-from starsift.plans.top import top_per_group
 from starsift.sources.files import MARK_SUCCESS
 
-# The size of the batches, as a share of the snapshot, from which a new snapshot pays off.
-_CLUTTER_SHARE = 0.1
-
-
-def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
-    """For each key, the one row with the highest ``sequence``; null is the lowest."""
-    return top_per_group(rows, keys, [F.desc(sequence)], 1).drop("place")
-
 
 class Versions:
     """Numbered Parquet folders below one path. A version counts once its write has finished."""
@@ -38,20 +26,19 @@ class Versions:
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Store ``rows`` as this version, in place of an earlier attempt at it."""
-        folder = self._written.claim(self._folder(number))
-        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(folder)
+        self._save(rows, self._written.claim(self._folder(number)))
         self._schema = rows.schema
 
     def discard_before(self, number: int) -> None:
         """Free the earlier versions that this object wrote. Those of other runs are left alone."""
         self._written.release(self._folder(old) for old in self.numbers() if old < number)
 
-    def read(self, numbers: Sequence[int]) -> DataFrame:
+    def read(self, numbers: Sequence[int], **options) -> DataFrame:
         """The rows of these versions together."""
         if not numbers:
             raise ResultNotReady(f"nothing has been stored at {self._path} yet")
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        rows = reader.parquet(*map(self._folder, numbers))
+        rows = reader.parquet(*map(self._folder, numbers), **options)
         self._schema = rows.schema
         return rows
 
@@ -63,101 +50,8 @@ class Versions:
         """The rows of all finished versions together."""
         return self.read(self.numbers())
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(folder)
+
     def _folder(self, number: int) -> str:
         return storage.join(self._path, f"v{number:08d}")
-
-
-class KeyedTable:
-    """A table with one row per key, where the row with the highest ``sequence`` wins.
-
-    A merge writes only its own batch, so it costs as much as the batch and not as the table. Reads
-    lay the batches over the last full snapshot. Every ``compact_every`` steps a new snapshot is
-    written, provided the batches have grown large enough to be worth it.
-
-    Because the sequence decides, late and replayed batches do no harm. To delete a key, merge a row
-    that says so: it has to stay, or a late update would bring the key back.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        sequence: str,
-        compact_every: int = 16,
-    ):
-        self._keys = list(keys)
-        self._sequence = sequence
-        self._compact_every = compact_every
-        self._snapshots = Versions(spark, storage.join(path, "snapshots"))
-        self._batches = Versions(spark, storage.join(path, "batches"))
-
-    def version(self) -> int:
-        """The number of the last finished step; -1 while the table does not exist."""
-        return max([-1, *self._snapshots.numbers(), *self._batches.numbers()])
-
-    def exists(self) -> bool:
-        """Whether any step has finished."""
-        return self.version() >= 0
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows``, which have unique keys, the whole content."""
-        self._snapshots.write(self.version() + 1 if version is None else version, rows)
-
-    def merge(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add or supersede rows. Give ``version`` to redo a step that another table never took."""
-        version = self.version() + 1 if version is None else version
-        if version == 0:
-            self.replace(self._latest(rows), version)
-            return
-        self._batches.write(version, self._latest(rows))
-        # An earlier attempt at this step may have left a snapshot, which would hide the new batch.
-        if version in self._snapshots.numbers() or self._is_cluttered(version):
-            self._compact(version)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The content now, or after an earlier step."""
-        return self._overlay(*self._layers(version))
-
-    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows for the keys in ``wanted``, picked out before any are compared or shuffled."""
-        snapshot, batches = self._layers(version)
-        rows = snapshot.unionByName(self._batches.read(batches)) if batches else snapshot
-        rows = rows.join(measured(wanted.select(self._keys).distinct()), self._keys, "semi")
-        return self._latest(rows) if batches else rows
-
-    def _is_cluttered(self, version: int) -> bool:
-        if version % self._compact_every:
-            return False
-        snapshot, batches = self._layers(version)
-        batch_bytes = estimated_bytes(self._batches.read(batches))
-        return batch_bytes >= _CLUTTER_SHARE * estimated_bytes(snapshot)
-
-    def _compact(self, version: int) -> None:
-        """Write a snapshot. The one before it stays, for readers who are in the middle of it."""
-        snapshot, batches = self._layers(version - 1)
-        previous = max(number for number in self._snapshots.numbers() if number < version)
-        self.replace(self._overlay(snapshot, [*batches, version]), version)
-        self._snapshots.discard_before(previous)
-        self._batches.discard_before(previous + 1)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, self._sequence)
-
-    def _layers(self, version: int | None) -> tuple[DataFrame, list[int]]:
-        """The last snapshot up to ``version``, and the numbers of the batches merged since."""
-        last = self.version() if version is None else version
-        base = [number for number in self._snapshots.numbers() if number <= last][-1:]
-        snapshot = self._snapshots.read(base)
-        return snapshot, [number for number in self._batches.numbers() if base[0] < number <= last]
-
-    def _overlay(self, snapshot: DataFrame, batches: Sequence[int]) -> DataFrame:
-        if not batches:
-            return snapshot
-        recent = self._batches.read(batches)
-        touched = measured(recent.select(self._keys))
-        if not fits_broadcast(touched):
-            return self._latest(snapshot.unionByName(recent))
-        contested = snapshot.join(F.broadcast(touched), self._keys, "semi").unionByName(recent)
-        untouched = snapshot.join(F.broadcast(touched), self._keys, "anti")
-        return untouched.unionByName(self._latest(contested)).select(snapshot.columns)
