@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starsift import storage
 from starsift.plans.scratch import new_workspace
@@ -53,10 +53,8 @@ class Steps:
 
     def store_and_measure(self, rows: DataFrame, *totals: Column) -> tuple:
         """The stored rows, followed by each of these aggregates over them, with 0 for null."""
-        seen = Observation()
-        named = [total.alias(f"total_{no}") for no, total in enumerate(totals)]
-        stored = self.store(rows.observe(seen, *named))
-        return stored, *(seen.get[f"total_{no}"] or 0 for no in range(len(totals)))
+        stored = self.store(rows)
+        return stored, *(total or 0 for total in stored.agg(*totals).first())
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute a result that outlives the context and lasts as long as the application."""
