@@ -59,8 +59,12 @@ def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def from_binary_rows(rows: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets that ``binary_rows`` was given."""
-    values = np.frombuffer(b"".join(rows.to_pylist()), dtype)
-    return values, offsets_of(pc.binary_length(rows).to_numpy()) // values.itemsize
+    rows = rows.cast(pa.large_binary())
+    rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows
+    _, bounds, data = rows.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[rows.offset :][: len(rows) + 1]
+    values = np.frombuffer(data[bounds[0] : bounds[-1]], dtype)
+    return values, (bounds - bounds[0]) // values.itemsize
 
 
 def list_rows(values, offsets: np.ndarray) -> pa.Array:
