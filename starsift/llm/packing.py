@@ -63,9 +63,9 @@ def pack_pieces(
     """Place pieces, which have ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``.
 
     Further columns are carried along, except that ``sequence_id`` and ``offset`` are replaced.
-    Equal lengths are ordered by a hash of the row, so the packing does not depend on the order or
-    partitioning of the input. No pieces give no rows. Exchanging ends when no gap is left, when
-    it saves nothing, or after ``exchanges`` turns; it never adds a sequence.
+    Equal lengths are ordered by a hash of the row, so distinct rows are packed alike in whatever
+    order they come. No pieces give no rows. Exchanging ends when no gap is left, when it saves
+    nothing, or after ``exchanges`` turns; it never adds a sequence.
     """
     pieces = pieces.drop("sequence_id", "offset")
     keyed = pieces.select(
@@ -76,7 +76,8 @@ def pack_pieces(
     )
     with Steps(pieces.sparkSession) as steps:
         keyed = steps.keep(keyed)
-        offered, count, unit = keyed.drop("row"), keyed.count(), F.col("draw")
+        offered = _scatter_copies(keyed.drop("row"), partition_pieces)
+        count, unit = keyed.count(), F.col("draw")
         settled, certificates, first_partition = [], [], 0
         for exchange in range(exchanges + 1):
             partitions = max(1, math.ceil(count / partition_pieces))
@@ -110,6 +111,13 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _scatter_copies(pieces: DataFrame, most: int) -> DataFrame:
+    """Equal rows share a draw, and so a partition. Give them their own if they would swamp it."""
+    swamping = pieces.groupBy("draw").count().where(F.col("count") > most)
+    draw = F.when(F.isnull("count"), F.col("draw")).otherwise(F.xxhash64("piece_key"))
+    return pieces.join(swamping, "draw", "left").select("piece_key", draw.alias("draw"), "length")
+
+
 def _pack_partitions(offered: DataFrame, partition: Column, capacity: int) -> DataFrame:
     """Pack each partition. Pieces that have places keep them unless a sequence can be saved."""
 

@@ -99,6 +99,13 @@ def test_exchanges_save_what_their_certificates_say_under_any_partitioning(spark
     assert_rows(again.pieces, placed)
 
 
+def test_a_mass_of_equal_rows_is_spread_over_the_partitions(spark):
+    pieces = small_frame(spark, [(1, 0, 30)] * 900, "doc_id long, piece int, length long")
+    packed = packing.pack_pieces(pieces, 100, partition_pieces=100)
+    assert max(row.pieces for row in packed.certificates.collect()) < 200
+    assert packed.pieces.count() == 900
+
+
 def test_certified_partitions_exchange_nothing(spark):
     packed = packing.pack_pieces(piece_frame(spark, [60] * 300), 100, partition_pieces=100)
     gaps = packed.certificates.selectExpr("exchange", "sequences - lower_bound").collect()
