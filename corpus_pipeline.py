@@ -7,9 +7,10 @@ also holds the quality ``labels`` and the ``benchmark``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm import corpus, decontamination, jaccard_join, pii, quality, queries
+from starsift.llm import corpus, decontamination, jaccard_join, packing, pii, quality, queries
 from starsift.llm.pii_examples import made_up_examples
 from starsift.llm.steps import Steps
+from starsift.llm.tokenization import load_encoder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,16 +30,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks. ``n_chars`` follows the text, and is null where that is."""
-    redacted = pii.redact_personal_data(docs, pii.fit_detector(made_up_examples(spark)))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by marks and correct ``n_chars``. Other rows pass unchanged."""
+    return pii.redact_personal_data(docs, pii.fit_detector(made_up_examples(spark)), "n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 2048 tokens. A null or empty text is one end token."""
-    return queries.packing_plan(docs)
+    """Every piece with its token ``ids`` and its place. A null or empty text is one end token."""
+    encoder = load_encoder(queries.BYTE_TOKENIZER)
+    packed = packing.pack_documents(docs, encoder, queries.CONTEXT_LENGTH, queries.PACKING_END_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.pieces.select(
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [

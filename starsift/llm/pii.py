@@ -103,13 +103,20 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     return docs.withColumn("spans", _per_text(docs, detector, lambda _, spans: spans, _SPANS, []))
 
 
-def redact_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, detector: Detector, length_column: str | None = None
+) -> DataFrame:
     """Every row, with each span of its ``text`` replaced by a mark such as ``[EMAIL]``.
 
-    Texts without personal data, null ones included, and all other columns stay as they are.
+    A redacted text's new length goes into ``length_column``, if there is such a column. Rows
+    without personal data, null texts included, and all other columns stay as they are.
     """
     redacted = _per_text(docs, detector, redact, "string", None)
-    return docs.withColumn("text", F.coalesce(redacted, "text"))
+    changes = {"text": F.coalesce(redacted, "text")}
+    if length_column in docs.columns:
+        length = F.length(redacted).cast(docs.schema[length_column].dataType)
+        changes[length_column] = F.coalesce(length, length_column)
+    return docs.withColumns(changes)
 
 
 def _valid_text() -> Column:

@@ -43,18 +43,14 @@ def token_length_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_counts.length_profile(histogram)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The place of every piece of these documents, with a checksum standing in for its ids."""
-    pieces = encode_documents(docs, load_encoder(BYTE_TOKENIZER), PACKING_END_ID, CONTEXT_LENGTH)
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens. A checksum stands in for a piece's ids."""
+    docs, encoder = corpus.documents(spark, sf_dir), load_encoder(BYTE_TOKENIZER)
+    pieces = encode_documents(docs, encoder, PACKING_END_ID, CONTEXT_LENGTH)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(checked, CONTEXT_LENGTH).pieces
 
 
-def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens, and say where each piece went."""
-    return packing_plan(corpus.documents(spark, sf_dir))
-
-
 def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files, and read back each one's place and checksum."""
     docs, folder = corpus.documents(spark, sf_dir), new_workspace(spark, "tokens")

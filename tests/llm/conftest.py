@@ -1,18 +1,10 @@
 """The tokenizers and tables that the corpus tests share."""
 
-import os
-
 import pytest
-from tokenizers import Tokenizer
 
 from starsift.llm.queries import BYTE_TOKENIZER
 from starsift.llm.tokenization import load_encoder
-
-
-def library_encoding(file_name):
-    """A function that encodes one text at a time, with nothing but the tokenizers library."""
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file_name))
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+from tests.llm.corpora import library_encoding
 
 
 @pytest.fixture(scope="session")

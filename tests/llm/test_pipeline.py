@@ -11,9 +11,6 @@ from starsift.llm import corpus
 from starsift.plans.scratch import materialize
 from tests.comparison import assert_rows
 from tests.llm.corpora import CLASHING_COLUMNS, doc_frame, prose, with_odd_rows, write_corpus
-from tests.test_lost_executors import losses
-
-__all__ = ["losses"]
 
 DRAW = random.Random(0)
 GOOD = {no: prose(DRAW, 60 + no) for no in range(80)}

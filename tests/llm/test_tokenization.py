@@ -11,10 +11,10 @@ from tokenizers import Tokenizer, models
 from starsift.llm.kernels import encoding
 from starsift.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from starsift.llm.tokenization import load_encoder
-from tests.llm.conftest import library_encoding
-from tests.llm.corpora import ODD_TEXTS, prose
+from tests.llm.corpora import ODD_TEXTS, library_encoding, prose
 
-PIECES = [*" \n\t\r.,'a7É\x1c\x85\xa0  　́", "'s", " the", "<|endoftext|>"]
+PIECES = [*" \n\t\r.,'a7É\x1c\x85\xa0", *map(chr, (0x301, 0x1680, 0x2003, 0x3000)), "'s", " the"]
+PIECES += ["<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 
