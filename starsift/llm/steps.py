@@ -2,6 +2,9 @@
 
 Each step is written to the cluster's shared folder, so a lost executor costs the current step at
 most. A step's shuffle files are freed once it is stored, and its table when the job ends.
+
+Storing also matters for skew: adaptive execution splits a join's hot keys only if neither side
+comes straight from an aggregate on the join key. So those are stored before they are joined.
 """
 
 import uuid
