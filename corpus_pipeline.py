@@ -4,6 +4,9 @@ Each stage takes the documents that the stage before it kept. ``sf_dir`` is the
 also holds the quality ``labels`` and the ``benchmark``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from starsift.llm import corpus, decontamination, jaccard_join, packing, pii, qu
 from starsift.llm.pii_examples import made_up_examples
 from starsift.llm.steps import Steps
 from starsift.llm.tokenization import load_encoder
+from starsift.session import build_session
+from starsift.sources.files import reserve, store_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = steps.store(stage(spark, docs, sf_dir))
         return steps.keep(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a corpus folder into a Parquet table with one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    reserve(spark, args.output)
+    store_table(packing.assemble_sequences(run(spark, args.corpus)), args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from starsift.llm.kernels.signatures import Rule, Scanner
 from starsift.llm.license_rules import RULES
@@ -58,6 +60,16 @@ def test_every_rule_spells_out_its_keyword():
             assert rule.keyword in re.split("[ ?}]", alternative), rule
 
 
+@settings(max_examples=400, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@given(st.sampled_from(RULES), st.data())
+def test_the_keyword_filter_hides_no_match(rule, data):
+    plain = rule.pattern.replace(" ... ", " one two three four five six ").replace(".", "\N{PRIME}")
+    plain = re.sub(r"\\[wS]", "x", plain).replace(r"\d", "1")
+    notice, filler = data.draw(st.from_regex(plain, fullmatch=True)), "filler " * 100
+    found = detections(f"{filler}{notice} {filler}", [rule._replace(label="found")])
+    assert found[0]["start_word"] == 100
+
+
 def test_only_a_containing_match_of_higher_priority_suppresses():
     patterns = {"inner": "b", "outer": "a b c", "contained": "b c", "overlapping": "b c d"}
     rules = [Rule(label, "b", pattern, 0.5) for label, pattern in patterns.items()]

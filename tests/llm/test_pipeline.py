@@ -58,5 +58,7 @@ def test_odd_rows_pass_every_stage_and_only_the_repeated_one_goes(spark, tmp_pat
     assert pack(spark, docs, unlabelled).where("piece = 0").count() == len(set(rows))
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+def test_the_command_turns_an_empty_corpus_into_an_empty_table(spark, tmp_path):
+    corpus_pipeline.main([write_corpus(tmp_path), str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    assert "ids" in sequences.columns and sequences.isEmpty()
