@@ -7,7 +7,7 @@ from starsift.functions.arrays import value_counts
 from starsift.functions.ratings import SENTIMENTS, sentiment
 from starsift.functions.text import tokens
 from starsift.plans.ordering import with_offset
-from starsift.plans.scratch import checkpoint
+from starsift.plans.scratch import checkpoint, materialize
 from starsift.plans.top import top_rows
 
 VOCABULARY_SIZE = 1000
@@ -49,26 +49,28 @@ def review_term_counts(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", counted)
 
 
-def _term_events(reviews: DataFrame, label: Column) -> DataFrame:
+def _term_events(reviews: DataFrame, label: Column, *marks: Column) -> DataFrame:
     """Per review, a row for each ``occurrence`` of a term and one more for each term it has."""
     words = F.col("tokens")
-    events = F.concat(words, F.array_distinct(words), F.array(F.lit(CORPUS_TERM)))
+    events = F.concat(words, F.array_distinct(words), "marks")
+    marks = F.array(F.lit(CORPUS_TERM), *marks).alias("marks")
     return (
-        reviews.select(label.alias("label"), tokens("text").alias("tokens"))
-        .select("label", "tokens", F.size(words).alias("token_count"))
+        reviews.select(label.alias("label"), marks, tokens("text").alias("tokens"))
+        .select("label", "marks", "tokens", F.size(words).alias("token_count"))
         .select("label", "token_count", F.posexplode(events).alias("place", "term"))
         .select("label", "term", (F.col("place") < F.col("token_count")).alias("occurrence"))
     )
 
 
-def term_statistics(reviews: DataFrame, weight: Column | None = None) -> DataFrame:
+def term_statistics(reviews: DataFrame, weight: Column | None = None, *marks: Column) -> DataFrame:
     """``term_count`` and ``doc_freq`` of every term and of ``CORPUS_TERM``, in one pass.
 
-    A review counts ``weight`` times; -1 takes it out of earlier totals.
+    A review counts ``weight`` times; -1 takes it out of earlier totals. ``marks`` are further
+    strings, which no token may equal, that a review contains just as it does ``CORPUS_TERM``.
     """
     amount, occurrence = F.col("label"), F.col("occurrence")
     return (
-        _term_events(reviews, F.lit(1) if weight is None else weight)
+        _term_events(reviews, F.lit(1) if weight is None else weight, *marks)
         .groupBy("term")
         .agg(
             F.sum(F.when(occurrence, amount).otherwise(0)).alias("term_count"),
@@ -77,6 +79,14 @@ def term_statistics(reviews: DataFrame, weight: Column | None = None) -> DataFra
     )
 
 
+def term_and_rating_statistics(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``term_statistics`` and the ``review_count`` at each ``rating``, from a single pass."""
+    counted = materialize(term_statistics(reviews, None, F.concat(F.lit(" "), "rating")))
+    is_rating = F.col("term").startswith(" ")
+    by_rating = counted.where(is_rating).groupBy(F.col("term").cast("double").alias("rating"))
+    return counted.where(~is_rating), by_rating.agg(F.sum("doc_freq").alias("review_count"))
+
+
 def term_statistics_by_sentiment(reviews: DataFrame) -> DataFrame:
     """``term_statistics`` with a further column per sentiment, named after it.
 
