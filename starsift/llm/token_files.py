@@ -83,7 +83,7 @@ def write_token_files(
     manifest = {
         "format": FORMAT,
         "end_id": end_id,
-        "shard_tokens": [written.get(shard, 0) for shard in range(shards)],
+        "shard_tokens": [written.get(shard, 0) for shard in range(max(written, default=0) + 1)],
         "frequencies": frequencies.tolist(),
     }
     storage.write_text(spark, storage.join(path, "manifest.json"), json.dumps(manifest))
