@@ -62,14 +62,16 @@ def write_token_files(
     id_type = np.dtype("<u2") if id_count <= 2**16 else ID_TYPE
     with Steps(spark) as steps:
         encoded = encode_documents(docs, encoder, end_id, id_type=id_type)
-        encoded = steps.store(encoded.select("doc_id", F.xxhash64("ids").alias("tie"), "ids"))
+        # The serial number lets even a mass of equal rows be divided among shards.
+        ties = {"content": F.xxhash64("ids"), "serial": F.monotonically_increasing_id()}
+        encoded = steps.store(encoded.select("doc_id", "ids").withColumns(ties))
         counts = _count_ids(encoded, id_type, id_count)
         frequencies, total = scale_counts(counts), int(counts.sum())
         busy_tasks = min(task_count(spark), total // block_tokens + 1)
         shards = max(busy_tasks, math.ceil(total / _SHARD_TOKENS))
         ordered = (
-            encoded.repartitionByRange(shards, "doc_id", "tie")
-            .sortWithinPartitions("doc_id", "tie")
+            encoded.repartitionByRange(shards, "doc_id", *ties)
+            .sortWithinPartitions("doc_id", *ties)
             .select(F.spark_partition_id().alias("shard"), "doc_id", "ids")
         )
         blocks = _encode_blocks(ordered, id_type, frequencies, block_tokens).withColumns(
