@@ -1,7 +1,8 @@
 """Token ids for many texts at once, asking the tokenizer about each distinct word only once."""
 
 import os
-from itertools import chain, product
+from functools import partial
+from itertools import batched, chain, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -15,29 +16,47 @@ ID_TYPE = np.dtype("<u4")
 # Bytes of words and ids that an encoder remembers between calls.
 MEMO_BYTES = 56 * 1024 * 1024
 
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 128
 
-# Every run of four of these is encoded both whole and cut, to see where cutting changes nothing.
-_PROBE_PARTS = ("a", "É", "7", ".", "'s", " ", "\n")
+# Every run of four of these is split both whole and cut, to see where cutting changes nothing.
+_PROBE_PARTS = ("a", "É", "7", ".", ",", "'s", " ", "\n")
 
+_IS_ALPHANUMERIC = np.array([bytes([code]).isalnum() for code in range(256)])
 
-def _cut_points(data: np.ndarray, separators: bytes) -> np.ndarray:
-    """The places of the separators that cannot have white space before them."""
-    found = np.zeros(len(data), bool)
-    for separator in separators:
-        found |= data == separator
-    places = np.flatnonzero(found)
+
+def _cut_points(text: bytes, separators: bytes) -> np.ndarray:
+    """The places of white space that follows none, and of punctuation that follows a word."""
+    data = np.frombuffer(text, np.uint8)
+    marked = text.translate(bytes(code in separators for code in range(256)))
+    places = np.flatnonzero(np.frombuffer(marked, bool))
     one, two, three = (data.take(places - back, mode="clip") for back in (1, 2, 3))
     # In UTF-8, all white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
-    return places[(one > 0x20) & (two != 0xC2) & ((three < 0xE1) | (three > 0xE3))]
+    after_visible = (one > 0x20) & (two != 0xC2) & ((three < 0xE1) | (three > 0xE3))
+    return places[np.where(data[places] <= 0x20, after_visible, _IS_ALPHANUMERIC[one])]
+
+
+def _splits_there_anyway(tokenizer: Tokenizer, separators: bytes) -> bool:
+    """Whether the tokenizer itself ends a word at all of these cut points."""
+
+    def split(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    for token in tokenizer.get_added_tokens_decoder().values():
+        if token.rstrip or len(_cut_points(token.content.encode(), separators)):
+            return False
+    probe = "".join(chain.from_iterable(product(_PROBE_PARTS, repeat=4))).encode()
+    bounds = pairwise([0, *_cut_points(probe, separators), len(probe)])
+    in_parts = chain.from_iterable(split(probe[start:stop].decode()) for start, stop in bounds)
+    return tokenizer.pre_tokenizer is not None and list(in_parts) == split(probe.decode())
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    Subword tokenizers do not merge a word with the white space after it. Texts are cut there, and
-    the ids of words met before are reused. A tokenizer that fails a probe of this property is
-    given whole texts. Padding and truncation are always off.
+    A subword tokenizer first splits a text into words, and never merges across them. So texts are
+    cut at such places, and the ids of words met before are reused. A tokenizer that does not split
+    there is given whole texts. Padding and truncation are always off.
     """
 
     def __init__(self, definition: str):
@@ -45,25 +64,21 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.id_count = max(self._tokenizer.get_vocab().values()) + 1
-        probe = "".join(chain.from_iterable(product(_PROBE_PARTS, repeat=4)))
-        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
-        for separators in (b" \n", b" ", b""):
-            self._separators = separators
-            self._forget()
-            if self.encode([probe.encode()])[0].tolist() == whole:
-                break
-        self._forget()
+        is_safe = partial(_splits_there_anyway, self._tokenizer)
+        self._separators = next(filter(is_safe, (b" \n.,", b" ")), b"")
+        self._words = pa.chunked_array([], pa.binary())
+        self._ids, self._offsets = np.zeros(0, ID_TYPE), np.zeros(1, np.int32)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all these UTF-8 texts, and the offsets of each text among them."""
-        data = np.frombuffer(b"".join(texts), np.uint8)
+        data = b"".join(texts)
         text_bounds = offsets_of([len(text) for text in texts])
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[text_bounds] = True
         is_bound[_cut_points(data, self._separators)] = True
         word_bounds = np.flatnonzero(is_bound)
 
-        words = binary_rows(data, word_bounds).dictionary_encode()
+        words = binary_rows(np.frombuffer(data, np.uint8), word_bounds).dictionary_encode()
         entries = self._look_up(words.dictionary)
         codes = words.indices.to_numpy()
         starts = self._offsets[entries]
@@ -71,10 +86,6 @@ class Encoder:
         ids = self._ids[ranges(starts[codes], lengths)]
         return ids, offsets_of(lengths)[np.searchsorted(word_bounds, text_bounds)]
 
-    def _forget(self) -> None:
-        self._words = pa.chunked_array([], pa.binary())
-        self._ids, self._offsets = np.zeros(0, ID_TYPE), np.zeros(1, np.int32)
-
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The entry of each of these distinct words in the memo, which learns those it lacks."""
         while self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
@@ -96,9 +107,8 @@ class Encoder:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids, lengths = [self._ids], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            texts = [word.decode(errors="replace") for word in some]
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            texts = [str(word, "utf-8", "replace") for word in some]
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             rows = [encoding.ids for encoding in encodings]
             lengths += map(len, rows)
