@@ -121,10 +121,10 @@ def _link_sets(sets: DataFrame, percent: int, steps: Steps) -> DataFrame:
     """The roots of the graph in which similar sets are linked."""
     links = _verify(_hub_candidates(sets, percent), sets, percent)
     roots = components.add_links(components.no_roots(sets.sparkSession), links, steps)
-    partners = FIRST_PARTNERS
+    members = components.with_root(sets.drop("shared"), "set_id", roots, "root")
+    group_pairs, partners = steps.store(_group_pairs(members, percent, steps)), FIRST_PARTNERS
     while True:
-        members = components.with_root(sets.drop("shared"), "set_id", roots, "root")
-        pairs = _member_pairs(_group_pairs(members, percent, steps), members, percent)
+        pairs = _member_pairs(group_pairs.where("root_a != root_b"), members, percent)
         tried = top_per_group(pairs, ["set_a"], ["differing", "set_b"], partners)
         tried, most = steps.store_and_measure(tried, F.max("place"))
         if most:
@@ -132,6 +132,8 @@ def _link_sets(sets: DataFrame, percent: int, steps: Steps) -> DataFrame:
         if most < partners:
             return roots
         partners **= 2
+        for end in ("root_a", "root_b"):
+            group_pairs = components.with_root(group_pairs, end, roots, end)
 
 
 def _postings(groups: DataFrame, *columns: str) -> DataFrame:
@@ -240,6 +242,7 @@ def _group_pairs(members: DataFrame, percent: int, steps: Steps) -> DataFrame:
         .where(in_two_classes & first_meeting & reachable & _sketches_allow(percent))
         .select([F.struct(f"{side}.group", f"{side}.root").alias(f"of_{side}") for side in "ab"])
         .distinct()
+        .withColumns({f"root_{side}": F.col(f"of_{side}.root") for side in "ab"})
     )
 
 
@@ -250,13 +253,13 @@ def _member_pairs(group_pairs: DataFrame, members: DataFrame, percent: int) -> D
         sketch = [F.col("sketch").alias(name) for name in ("in_all", "in_any")]
         described = members.select(
             F.struct("group", "root").alias(f"of_{side}"),
-            F.struct("set_id", "root", "size", "blanks", *sketch).alias(side),
+            F.struct("set_id", "size", "blanks", *sketch).alias(side),
         )
         pairs = pairs.join(described, f"of_{side}")
     return pairs.where(_sketches_allow(percent)).select(
         _differing().alias("differing"),
         *(F.col(f"{side}.set_id").alias(f"set_{side}") for side in "ab"),
-        *(F.col(f"{side}.root").alias(side) for side in "ab"),
+        *(F.col(f"root_{side}").alias(side) for side in "ab"),
     )
 
 
