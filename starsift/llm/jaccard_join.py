@@ -87,15 +87,12 @@ def _classes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         roots = _link_sets(sets.where(F.col("group").isNotNull()), percent, steps)
         texts = sets.select("set_id", "digest", "doc_id", "size")
         texts = components.with_root(texts, "set_id", roots, "root")
-        smallest = texts.groupBy("root").agg(F.min("doc_id").alias("smallest"))
+        smallest = steps.store(texts.groupBy("root").agg(F.min("doc_id").alias("smallest")))
         classes = texts.drop("doc_id").join(smallest, "root")
         component = F.when(F.col("size") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
         rows = docs.select(corpus.doc_id(), corpus.text_digest()).join(classes, "digest")
-        return steps.keep(
-            rows.select(
-                "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"), "digest"
-            )
-        )
+        columns = {"n_shingles": F.col("size"), "component_id": component}
+        return steps.keep(rows.withColumns(columns).select("doc_id", *columns, "digest"))
 
 
 def _profile_sets(docs: DataFrame, shingle_words: int, percent: int, steps: Steps) -> DataFrame:
@@ -119,10 +116,11 @@ def _profile_sets(docs: DataFrame, shingle_words: int, percent: int, steps: Step
 
 def _link_sets(sets: DataFrame, percent: int, steps: Steps) -> DataFrame:
     """The roots of the graph in which similar sets are linked."""
-    links = _verify(_hub_candidates(sets, percent), sets, percent)
+    links = _verify(_hub_candidates(sets, percent, steps), sets, percent)
     roots = components.add_links(components.no_roots(sets.sparkSession), links, steps)
     members = components.with_root(sets.drop("shared"), "set_id", roots, "root")
-    group_pairs, partners = steps.store(_group_pairs(members, percent, steps)), FIRST_PARTNERS
+    group_pairs = steps.store(_group_pairs(_contested_postings(members, percent, steps), percent))
+    partners = FIRST_PARTNERS
     while True:
         pairs = _member_pairs(group_pairs.where("root_a != root_b"), members, percent)
         tried = top_per_group(pairs, ["set_a"], ["differing", "set_b"], partners)
@@ -137,11 +135,11 @@ def _link_sets(sets: DataFrame, percent: int, steps: Steps) -> DataFrame:
 
 
 def _postings(groups: DataFrame, *columns: str) -> DataFrame:
-    """A row per group and prefix token, with the ``rest`` of the set from there and the token before."""
+    """A row per group and prefix token, with the token before it and the shingles from it on."""
     before = F.concat(F.array(F.lit(None).cast("long")), "prefix")
-    steps = F.arrays_zip(F.col("prefix").alias("token"), before.alias("previous"))
+    tokens = F.arrays_zip(F.col("prefix").alias("token"), before.alias("previous"))
     rest = F.col("size") - F.col("blanks") - F.col("pos")
-    exploded = groups.select("*", F.posexplode(steps)).where(F.col("col.token").isNotNull())
+    exploded = groups.select("*", F.posexplode(tokens)).where(F.col("col.token").isNotNull())
     return exploded.select(*columns, "col.token", "col.previous", rest.alias("rest"))
 
 
@@ -169,7 +167,7 @@ def _sketches_allow(percent: int) -> Column:
     return (100 + percent) * _differing() <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
 
 
-def _hub_candidates(sets: DataFrame, percent: int) -> DataFrame:
+def _hub_candidates(sets: DataFrame, percent: int, steps: Steps) -> DataFrame:
     """Pair each set with its group's first member, and with the hub that its group meets most.
 
     A token's hub is the set with the fewest rarer shingles. Among near copies that is the original.
@@ -177,7 +175,7 @@ def _hub_candidates(sets: DataFrame, percent: int) -> DataFrame:
     groups = sets.groupBy("group", "size", "blanks", "prefix").agg(F.min("set_id").alias("leader"))
     postings = _postings(groups, "leader", "size")
     hub = F.struct((F.col("size") - F.col("rest")).alias("rarer"), "leader", "size", "rest")
-    hubs = postings.groupBy("token").agg(F.min(hub).alias("hub"))
+    hubs = steps.store(postings.groupBy("token").agg(F.min(hub).alias("hub")))
     reachable = _enough(F.least("rest", "hub.rest"), F.col("size"), F.col("hub.size"), percent)
     best = (
         postings.join(hubs, "token")
@@ -198,8 +196,12 @@ def _hub_candidates(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _group_pairs(members: DataFrame, percent: int, steps: Steps) -> DataFrame:
-    """All pairs of groups, split by class, that could hold a link between two classes."""
+def _contested_postings(members: DataFrame, percent: int, steps: Steps) -> DataFrame:
+    """The postings of groups, split by class, that could lead to a link between two classes.
+
+    Each comes with its token's largest class, ``main``, and the ``rows`` and ``columns`` of tiles
+    in which that token's outsiders meet everyone.
+    """
 
     def combined(aggregate) -> Column:
         return F.array([aggregate(F.col("sketch")[word]) for word in range(SKETCH_WORDS)])
@@ -211,23 +213,34 @@ def _group_pairs(members: DataFrame, percent: int, steps: Steps) -> DataFrame:
             combined(F.bit_or).alias("in_any"),
         )
     )
-    postings = _postings(groups, "leader", "root")
-    # The groups of a token's largest class need not meet one another, only the outsiders.
-    tokens = (
+    postings, rest, size = _postings(groups, "leader", "root", "size"), F.col("rest"), F.col("size")
+    # The smaller of two similar sets has enough left to match even a set of its own size.
+    as_the_smaller = F.when(_enough(rest, size, size, percent), size)
+    tokens = steps.store(
         postings.groupBy("token", "root")
-        .count()
+        .agg(F.count("*").alias("count"), F.min(as_the_smaller).alias("smallest"))
         .groupBy("token")
-        .agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("total"))
-        .where("total > main.count")
+        .agg(
+            F.max(F.struct("count", "root")).alias("main"),
+            F.sum("count").alias("total"),
+            F.min("smallest").alias("smallest"),
+        )
+        .where("total > main.count AND smallest IS NOT NULL")
         .select(
             "token",
+            "smallest",
             F.col("main.root").alias("main"),
             F.ceil((F.col("total") - F.col("main.count")) / TILE_ROWS).alias("rows"),
             F.ceil(F.col("total") / TILE_ROWS).alias("columns"),
         )
     )
-    contested = postings.join(tokens, "token").join(groups.drop("root", "prefix"), "leader")
-    contested, draw = steps.store(contested), F.xxhash64("leader")
+    viable = postings.join(tokens, "token").where(_enough(rest, size, F.col("smallest"), percent))
+    return steps.store(viable.join(groups.drop("root", "size", "prefix"), "leader"))
+
+
+def _group_pairs(contested: DataFrame, percent: int) -> DataFrame:
+    """The pairs of groups in two classes that pass the length, position and sketch filters."""
+    draw = F.xxhash64("leader")
     outsiders = contested.where("root != main").withColumn("row", F.pmod(draw, "rows"))
     everyone = contested.withColumn("column", F.pmod(draw, "columns"))
     a = for_every_salt(outsiders, "leader", F.col("columns"), "column").alias("a")
@@ -266,7 +279,7 @@ def _member_pairs(group_pairs: DataFrame, members: DataFrame, percent: int) -> D
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The roots ``a`` and ``b`` of those pairs ``set_a`` and ``set_b`` that are truly similar."""
     for side in "ab":
-        shingles = sets.select("set_id", "size", "shared")
-        pairs = pairs.join(shingles.toDF(f"set_{side}", f"size_{side}", f"shared_{side}"), f"set_{side}")
+        key, *described = (f"{name}_{side}" for name in ("set", "size", "shared"))
+        pairs = pairs.join(sets.select("set_id", "size", "shared").toDF(key, *described), key)
     overlap = F.size(F.array_intersect("shared_a", "shared_b")).cast("long")
     return pairs.where(_enough(overlap, F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
