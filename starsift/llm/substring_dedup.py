@@ -120,19 +120,22 @@ def _match(runs: DataFrame, texts: DataFrame, settings: Settings, steps: Steps)
                 yield pa.record_batch({"span": spans, "run": pa.nulls(len(spans), runs.type)})
                 yield pa.record_batch({"span": pa.nulls(len(runs), spans.type), "run": runs})
 
-    regions = steps.store(_regions(steps.store(_shared_runs(runs))))
+    regions = steps.store(_regions(_shared_runs(runs, steps)))
+    # Both joins take the texts in the same shape, so Spark shuffles them once.
+    whole = texts.toDF("whole_id", "whole_text")
     for side in ("source_", ""):
         first, stop = F.col(f"{side}from_byte"), F.col(f"{side}to_byte")
-        whole = texts.toDF(f"{side}doc_id", f"{side}text")
-        excerpt = F.substr(f"{side}text", first + 1, stop - first)
-        regions = regions.join(whole, f"{side}doc_id").withColumn(f"{side}text", excerpt)
+        excerpt = F.substr("whole_text", first + 1, stop - first).alias(f"{side}text")
+        with_text = regions.join(whole, F.col(f"{side}doc_id") == F.col("whole_id"))
+        regions = with_text.select(*regions.columns, excerpt)
     return steps.store(regions.mapInArrow(verify, f"span struct<{_SPAN}>, run struct<{_RUN}>"))
 
 
-def _shared_runs(runs: DataFrame) -> DataFrame:
+def _shared_runs(runs: DataFrame, steps: Steps) -> DataFrame:
     """The runs whose key occurs in several documents. Most keys occur once, and end here."""
     spread = runs.groupBy("key").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
-    return runs.join(spread.where("shared").hint("shuffle_hash"), "key", "semi")
+    keys = steps.store(spread.where("shared").select("key"))
+    return steps.store(runs.join(keys.hint("shuffle_hash"), "key", "semi"))
 
 
 def _regions(runs: DataFrame) -> DataFrame:
