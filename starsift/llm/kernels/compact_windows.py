@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from starsift.llm.kernels.ragged import ranges, row_numbers, run_offsets
+from starsift.llm.kernels.ragged import ranges, run_offsets
 from starsift.llm.kernels.words import WHITE_SPACE, scramble, shingle_sequences, split_words
 
 _PLACE_BITS = np.uint64(31)
@@ -22,8 +22,8 @@ _ROWS_PER_SORT = 8192
 class Settings(NamedTuple):
     """What counts as a repeated passage, and how hard near repeats are looked for.
 
-    A passage has ``signatures`` signatures of ``hashes_per_signature`` min-hashes each. Two passages
-    of similarity s share one with probability 1 - (1 - s ** hashes_per_signature) ** signatures.
+    A passage has b ``signatures`` of r min-hashes (``hashes_per_signature``) each. Two passages of
+    similarity s share at least one with probability 1 - (1 - s ** r) ** b.
     """
 
     passage_words: int = 50
@@ -86,7 +86,8 @@ class Passages:
         firsts = np.sort(np.concatenate([starts for starts, _ in trees]))
         firsts = firsts[run_offsets(firsts)[:-1]]
         texts = np.searchsorted(self.offsets, firsts, "right") - 1
-        stops = np.minimum(np.append(firsts[1:], len(self.shingles)), self.offsets[texts] + self.counts[texts])
+        text_stops = self.offsets[texts] + self.counts[texts]
+        stops = np.minimum(np.append(firsts, len(self.shingles))[1:], text_stops)
         keys = np.zeros(len(firsts), np.uint64)
         for starts, nodes in trees:
             centres = nodes[np.searchsorted(starts, firsts, "right") - 1]
@@ -98,15 +99,16 @@ class Passages:
         return _sliding(np.add, self.shingles, self.settings.width).view(np.int64)
 
     def byte_range(self, texts: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple:
-        """The bytes from passage ``first`` to the end of passage ``last``, counted within ``texts``."""
+        """The bytes from passage ``first`` to the end of ``last``, all counted within ``texts``."""
         words = self.words
         last_word = words.offsets[texts] + last + self.settings.passage_words - 1
         end = words.first_bytes[last_word] + words.lengths[last_word]
         return words.first_bytes[words.offsets[texts] + first], end
 
 
-def _batch(ids: dict[str, np.ndarray], **places: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(ids | {name: value.astype(np.int32) for name, value in places.items()})
+def _batch(wide: dict[str, np.ndarray], **places: np.ndarray) -> pa.RecordBatch:
+    """Some columns as they are, followed by places within a text as 32-bit integers."""
+    return pa.record_batch(wide | {name: value.astype(np.int32) for name, value in places.items()})
 
 
 def signature_rows(docs: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
@@ -147,55 +149,83 @@ def _jaccard(left: Passages, here: np.ndarray, right: Passages, there: np.ndarra
     return similarity
 
 
-def verify_regions(regions: pa.RecordBatch, settings: Settings) -> tuple[pa.RecordBatch, ...]:
-    """Compare each candidate passage with the source's passage that lies ``shift`` words earlier.
+class Verification:
+    """Each candidate passage of some regions, compared with its source's ``shift`` words earlier.
 
-    Returns the spans that similar passages cover, trimmed to begin and end where the two texts
-    agree, and the other passages in the form of ``signature_rows``, keyed by their fingerprints.
+    ``text`` and ``source_text`` are excerpts that begin at ``from_word`` and ``source_from_word``.
     """
-    own, source = (Passages(regions[side].to_pylist(), settings) for side in ("text", "source_text"))
-    first, last, from_word, from_byte, shift, source_from_word, doc_id, source_id = (
-        regions[name].to_numpy()
-        for name in "first last from_word from_byte shift source_from_word doc_id source_doc_id".split()
-    )
-    to_source = from_word - shift - source_from_word
-    counts = last - first + 1
-    region, place = np.repeat(np.arange(len(counts)), counts), ranges(first - from_word, counts)
-    here = own.offsets[region] + place
-    there = source.offsets[region] + place + to_source[region]
-    aligned = (there >= source.offsets[region]) & (there < (source.offsets[:-1] + source.counts)[region])
-    similarity = np.zeros(len(place))
-    similarity[aligned] = _jaccard(own, here[aligned], source, there[aligned])
-    similar = similarity >= settings.similarity
-
-    rest, at = region[~similar], place[~similar]
-    low, high = own.byte_range(rest, at, at) + from_byte[rest]
-    unmatched = _batch(
-        {"key": own.fingerprints()[here[~similar]], "doc_id": doc_id[rest]},
-        **dict.fromkeys(("centre", "first", "last", "from_word"), from_word[rest] + at),
-        from_byte=low,
-        to_byte=high,
-    )
 
-    region, place, here, there = (values[similar] for values in (region, place, here, there))
-    runs, within = run_offsets(region, place - np.arange(len(place))), np.arange(settings.width)
-    opening, closing = runs[:-1], runs[1:] - 1
-
-    def agreement(rows: np.ndarray) -> np.ndarray:
-        return own.shingles[here[rows, None] + within] == source.shingles[there[rows, None] + within]
-
-    found = region[opening]
-    start = place[opening] + agreement(opening).argmax(axis=1)
-    last_start = place[closing] - agreement(closing)[:, ::-1].argmax(axis=1)
-    low, high = own.byte_range(found, start, last_start) + from_byte[found]
-    best = np.zeros(len(found))
-    np.maximum.at(best, row_numbers(runs), similarity[similar])
-    spans = _batch(
-        {"doc_id": doc_id[found], "source_doc_id": source_id[found], "similarity": best},
-        start_word=from_word[found] + start,
-        end_word=from_word[found] + last_start + settings.passage_words,
-        start_byte=low,
-        end_byte=high,
-        source_start_word=from_word[found] + start - shift[found],
-    )
-    return spans, unmatched
+    def __init__(self, regions: pa.RecordBatch, settings: Settings):
+        self._regions = regions
+        self._own = Passages(regions["text"].to_pylist(), settings)
+        self._source = Passages(regions["source_text"].to_pylist(), settings)
+        first, from_word = self._of("first"), self._of("from_word")
+        counts = self._of("last") - first + 1
+        region = self._region = np.repeat(np.arange(len(counts)), counts)
+        self._place = ranges(first - from_word, counts)
+        to_source = from_word - self._of("shift") - self._of("source_from_word")
+        source_place = self._place + to_source[region]
+        self._here = self._own.offsets[region] + self._place
+        self._there = self._source.offsets[region] + source_place
+
+        aligned = (source_place >= 0) & (source_place < self._source.counts[region])
+        self._similarity = np.zeros(len(region))
+        self._similarity[aligned] = _jaccard(
+            self._own, self._here[aligned], self._source, self._there[aligned]
+        )
+        self._similar = self._similarity >= settings.similarity
+        # What is shorter than a passage once it has been trimmed does not count.
+        runs, _, first, last = self._stretches()
+        self._similar[np.flatnonzero(self._similar)] = np.repeat(first <= last, np.diff(runs))
+
+    def spans(self) -> pa.RecordBatch:
+        """The stretches that similar passages cover, trimmed to where the two texts agree."""
+        runs, region, first, last = self._stretches()
+        start_byte, end_byte = self._bytes(region, first, last)
+        from_word = self._of("from_word")[region]
+        return _batch(
+            {
+                "doc_id": self._of("doc_id")[region],
+                "source_doc_id": self._of("source_doc_id")[region],
+                "similarity": np.maximum.reduceat(self._similarity[self._similar], runs[:-1]),
+            },
+            start_word=from_word + first,
+            end_word=from_word + last + self._own.settings.passage_words,
+            start_byte=start_byte,
+            end_byte=end_byte,
+            source_start_word=from_word + first - self._of("shift")[region],
+        )
+
+    def unmatched(self) -> pa.RecordBatch:
+        """The other passages in the form of ``signature_rows``, keyed by their fingerprints."""
+        rest = ~self._similar
+        region, place = self._region[rest], self._place[rest]
+        word = self._of("from_word")[region] + place
+        from_byte, to_byte = self._bytes(region, place, place)
+        keys = self._own.fingerprints()[self._here[rest]]
+        return _batch(
+            {"key": keys, "doc_id": self._of("doc_id")[region]},
+            **dict.fromkeys(("centre", "first", "last", "from_word"), word),
+            from_byte=from_byte,
+            to_byte=to_byte,
+        )
+
+    def _stretches(self) -> tuple[np.ndarray, ...]:
+        """Each unbroken run of similar passages: its offset among them, region and trimmed ends."""
+        similar = np.flatnonzero(self._similar)
+        runs = run_offsets(self._region[similar], similar - np.arange(len(similar)))
+        opening, closing = similar[runs[:-1]], similar[runs[1:] - 1]
+        first = self._place[opening] + self._agreement(opening).argmax(axis=1)
+        last = self._place[closing] - self._agreement(closing)[:, ::-1].argmax(axis=1)
+        return runs, self._region[opening], first, last
+
+    def _of(self, column: str) -> np.ndarray:
+        return self._regions[column].to_numpy()
+
+    def _bytes(self, region: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return self._of("from_byte")[region] + self._own.byte_range(region, first, last)
+
+    def _agreement(self, passages: np.ndarray) -> np.ndarray:
+        within = np.arange(self._own.settings.width)
+        own = self._own.shingles[self._here[passages, None] + within]
+        return own == self._source.shingles[self._there[passages, None] + within]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import bind
 from starsift.llm import corpus
-from starsift.llm.kernels.compact_windows import Settings, signature_rows, verify_regions
+from starsift.llm.kernels.compact_windows import Settings, Verification, signature_rows
 from starsift.llm.kernels.ragged import SLICE_BYTES, slices
 from starsift.llm.steps import Steps
 from starsift.plans.top import top_per_group
@@ -27,7 +27,10 @@ DEFAULT_SETTINGS = Settings()
 # A long match is verified in regions of about this many words.
 _REGION_WORDS = 1024
 
-_RUN = "key long, doc_id long, centre int, first int, last int, from_word int, from_byte int, to_byte int"
+_RUN = (
+    "key long, doc_id long, centre int, first int, last int, from_word int, from_byte int, "
+    "to_byte int"
+)
 _SPAN = (
     "doc_id long, source_doc_id long, similarity double, start_word int, end_word int, "
     "start_byte int, end_byte int, source_start_word int"
@@ -41,10 +44,10 @@ def repeated_passages(docs: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     ``end_byte`` of the UTF-8 text. In the source it begins at ``source_start_word``. ``similarity``
     is that of its best passage. Stretches with different sources may overlap.
 
-    Words are the runs between ASCII white space, with A to Z lower-cased. Texts are read whole; null,
-    empty and short ones hold no passage. What a document repeats from itself is not reported. Of
-    rows that share an id, the greatest text is searched, and rows without an id take no part. Other
-    columns are ignored.
+    Words are the runs between ASCII white space, with A to Z lower-cased. Texts are read whole;
+    null, empty and short ones hold no passage. What a document repeats from itself is not reported.
+    Of rows that share an id, the greatest text is searched, and rows without an id take no part.
+    Other columns are ignored.
     """
     if settings.width < 1 or not 0 < settings.similarity <= 1:
         raise ValueError("a passage needs a shingle, and a similarity above 0 and up to 1")
@@ -56,12 +59,13 @@ def repeated_passages(docs: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
 
     with Steps(docs.sparkSession) as steps:
         texts = steps.store(_searched_texts(docs))
-        verdicts = _match(texts.mapInArrow(sign, _RUN), texts, settings, steps)
-        unmatched = verdicts.where(F.col("run").isNotNull()).select("run.*")
-        verdicts = verdicts.unionByName(_match(unmatched, texts, settings, steps))
-        spans = _number_chains(verdicts.where(F.col("span").isNotNull()).select("span.*"), "source_doc_id")
+        outcomes = _match(texts.mapInArrow(sign, _RUN), texts, settings, steps)
+        unmatched = outcomes.where(F.col("run").isNotNull()).select("run.*")
+        outcomes = outcomes.unionByName(_match(unmatched, texts, settings, steps))
+        spans = outcomes.where(F.col("span").isNotNull()).select("span.*")
         return steps.keep(
-            spans.groupBy("doc_id", "source_doc_id", "chain")
+            _number_chains(spans, "source_doc_id")
+            .groupBy("doc_id", "source_doc_id", "chain")
             .agg(
                 F.min("start_word").alias("start_word"),
                 F.max("end_word").alias("end_word"),
@@ -77,7 +81,7 @@ def repeated_passages(docs: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """Every row, with the stretches that ``repeated_passages`` found cut out of its ``text``.
 
-    A passage's first occurrence stays, as do all other columns and the texts that were not searched.
+    A passage's first occurrence stays, as do all other columns and any text that was not searched.
     """
     cuts = (
         _number_chains(passages)
@@ -111,16 +115,17 @@ def _searched_texts(docs: DataFrame) -> DataFrame:
 
 
 def _match(runs: DataFrame, texts: DataFrame, settings: Settings, steps: Steps) -> DataFrame:
-    """Verify each run against the first of its key. A row is a matching ``span`` or a failed ``run``."""
+    """Verify each run against the first of its key. A row is a ``span`` or an unmatched ``run``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], SLICE_BYTES // 2):
-                spans, runs = (part.to_struct_array() for part in verify_regions(batch[rows], settings))
+                done = Verification(batch[rows], settings)
+                spans, runs = done.spans().to_struct_array(), done.unmatched().to_struct_array()
                 yield pa.record_batch({"span": spans, "run": pa.nulls(len(spans), runs.type)})
                 yield pa.record_batch({"span": pa.nulls(len(runs), spans.type), "run": runs})
 
-    regions = steps.store(_regions(_shared_runs(runs, steps)))
+    regions = steps.store(_regions(_shared_runs(runs, steps), steps))
     # Both joins take the texts in the same shape, so Spark shuffles them once.
     whole = texts.toDF("whole_id", "whole_text")
     for side in ("source_", ""):
@@ -138,10 +143,10 @@ def _shared_runs(runs: DataFrame, steps: Steps) -> DataFrame:
     return steps.store(runs.join(keys.hint("shuffle_hash"), "key", "semi"))
 
 
-def _regions(runs: DataFrame) -> DataFrame:
+def _regions(runs: DataFrame, steps: Steps) -> DataFrame:
     """Stretches of runs that line up, ``shift`` words apart, with one earlier document."""
     place = F.struct("doc_id", "centre", "from_word", "from_byte", "to_byte")
-    sources = runs.groupBy("key").agg(F.min(place).alias("source"))
+    sources = steps.store(runs.groupBy("key").agg(F.min(place).alias("source")))
     return (
         runs.join(sources, "key")
         .where("doc_id > source.doc_id")
@@ -154,7 +159,8 @@ def _regions(runs: DataFrame) -> DataFrame:
         .agg(
             *(F.min(name).alias(name) for name in ("first", "from_word", "from_byte")),
             *(F.max(name).alias(name) for name in ("last", "to_byte")),
-            *(F.min(f"source.{name}").alias(f"source_{name}") for name in ("from_word", "from_byte")),
+            F.min("source.from_word").alias("source_from_word"),
+            F.min("source.from_byte").alias("source_from_byte"),
             F.max("source.to_byte").alias("source_to_byte"),
         )
     )
