@@ -18,6 +18,9 @@ from starsift.llm.kernels.words import WHITE_SPACE, scramble, shingle_sequences,
 _PLACE_BITS = np.uint64(31)
 _ROWS_PER_SORT = 8192
 
+# A text that repeats itself keeps one signature for long. Cutting such runs keeps excerpts short.
+_LONGEST_RUN = 256
+
 
 class Settings(NamedTuple):
     """What counts as a repeated passage, and how hard near repeats are looked for.
@@ -88,10 +91,15 @@ class Passages:
         texts = np.searchsorted(self.offsets, firsts, "right") - 1
         text_stops = self.offsets[texts] + self.counts[texts]
         stops = np.minimum(np.append(firsts, len(self.shingles))[1:], text_stops)
+        pieces = -((firsts - stops) // _LONGEST_RUN)
+        firsts = firsts.repeat(pieces) + _LONGEST_RUN * ranges(np.zeros_like(pieces), pieces)
+        stops = np.minimum(stops.repeat(pieces), firsts + _LONGEST_RUN)
+
         keys = np.zeros(len(firsts), np.uint64)
         for starts, nodes in trees:
             centres = nodes[np.searchsorted(starts, firsts, "right") - 1]
             keys = scramble(keys + self.shingles[centres], signature)
+        centres = np.where(firsts - centres > self.settings.width, firsts, centres)
         return keys.view(np.int64), centres, firsts, stops - 1
 
     def fingerprints(self) -> np.ndarray:

@@ -7,6 +7,9 @@
    and every passage in them is verified by its true Jaccard similarity.
 4. Passages that fail are paired once more by an exact fingerprint, so that verbatim copies still
    find each other when a dissimilar passage came first with their signature.
+
+Where a text says one word or line over and over, its runs line up in many ways. Only one is tried,
+so parts of a copy of such a text can be missed.
 """
 
 from collections.abc import Iterator
