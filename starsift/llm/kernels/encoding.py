@@ -1,7 +1,7 @@
 """Token ids for many texts at once, asking the tokenizer about each distinct word only once."""
 
 import os
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched, chain, pairwise, product
 
 import numpy as np
@@ -60,15 +60,28 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self.id_count = max(self._tokenizer.get_vocab().values()) + 1
-        is_safe = partial(_splits_there_anyway, self._tokenizer)
-        self._separators = next(filter(is_safe, (b" \n.,", b" ")), b"")
+        self._definition = definition
         self._words = pa.chunked_array([], pa.binary())
         self._ids, self._offsets = np.zeros(0, ID_TYPE), np.zeros(1, np.int32)
 
+    @property
+    def id_count(self) -> int:
+        """One more than the largest id."""
+        return max(self._tokenizer.get_vocab().values()) + 1
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """Built on first use, which spares the process that only sends the encoder on."""
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
+
+    @cached_property
+    def _separators(self) -> bytes:
+        is_safe = partial(_splits_there_anyway, self._tokenizer)
+        return next(filter(is_safe, (b" \n.,", b" ")), b"")
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all these UTF-8 texts, and the offsets of each text among them."""
         data = b"".join(texts)

@@ -49,34 +49,10 @@ def fit_quality_model(
     every text scores 1; with only bad ones, 0.
     """
     vectors = _word_vectors(docs)
-    texts = docs.select(corpus.doc_id(), corpus.text_bytes())
-    usable = materialize(
-        labels.where(F.col("quality").isin(0, 1))
-        .groupBy(corpus.doc_id())
-        .agg(F.avg("quality").alias("quality"))
-        .where(F.col("quality").isin(0, 1))
-        .join(texts, "doc_id", "semi")
-    )
-    sample = hash_sample(usable, "doc_id", max_training_rows, usable.count())
-    shared = share(docs.sparkSession, vectors)
-
-    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                pooled = shared.value.pool(batch["text"][rows].to_pylist())
-                features = list_rows(pooled.ravel(), np.arange(len(pooled) + 1) * FEATURE_COUNT)
-                yield batch[rows].select(["doc_id", "quality"]).append_column("features", features)
-
-    examples = (
-        texts.join(F.broadcast(sample), "doc_id")
-        .mapInArrow(pool, "doc_id long, quality double, features array<float>")
-        .groupBy("doc_id", "quality")
-        .agg(F.min("features").alias("features"))
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    features = matrix_of(examples["features"], FEATURE_COUNT)
-    return QualityModel(vectors, Network.fit(features, examples["quality"].to_numpy() == 1))
+    network = Network.fit(*_examples(docs, labels, vectors, max_training_rows))
+    # Arrow would otherwise hold on to the examples' memory for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    return QualityModel(vectors, network)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -127,3 +103,36 @@ def _word_vectors(docs: DataFrame) -> WordVectors:
     sums = np.zeros((WORD_ROWS, DIMENSIONS))
     sums[rows.to_numpy()] = np.column_stack(totals)
     return WordVectors(sums)
+
+
+def _examples(
+    docs: DataFrame, labels: DataFrame, vectors: WordVectors, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pooled vectors and the labels of up to ``most`` documents, in order of their ids."""
+    texts = docs.select(corpus.doc_id(), corpus.text_bytes())
+    usable = materialize(
+        labels.where(F.col("quality").isin(0, 1))
+        .groupBy(corpus.doc_id())
+        .agg(F.avg("quality").alias("quality"))
+        .where(F.col("quality").isin(0, 1))
+        .join(texts, "doc_id", "semi")
+    )
+    sample = hash_sample(usable, "doc_id", most, usable.count())
+    shared = share(docs.sparkSession, vectors)
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                pooled = shared.value.pool(batch["text"][rows].to_pylist())
+                features = list_rows(pooled.ravel(), np.arange(len(pooled) + 1) * FEATURE_COUNT)
+                yield batch[rows].select(["doc_id", "quality"]).append_column("features", features)
+
+    examples = (
+        texts.join(F.broadcast(sample), "doc_id")
+        .mapInArrow(pool, "doc_id long, quality double, features array<float>")
+        .groupBy("doc_id", "quality")
+        .agg(F.min("features").alias("features"))
+        .toArrow()
+        .sort_by("doc_id")
+    )
+    return matrix_of(examples["features"], FEATURE_COUNT), examples["quality"].to_numpy() == 1
