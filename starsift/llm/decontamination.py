@@ -24,8 +24,9 @@ WINDOW_WORDS = 10
 # The most that is broadcast at once. A larger benchmark is scanned for in several shards.
 SHARD_BYTES = 128 * 1024 * 1024
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+# Java matches these two named classes several times faster than a list of ranges.
+_LETTERS = r"\p{Alnum}\P{ASCII}"
+_WORD = f"[{_LETTERS}]+"
 
 # Texts are cut into overlapping chunks first, so that no row of a word drags a whole text along.
 _CHUNK_WORDS = 256
@@ -71,7 +72,7 @@ def remove_contaminated_spans(
     """
     # The first piece is whatever precedes the first word, so word n is piece n + 1.
     pieces = F.regexp_extract_all(
-        F.concat(F.lit(" "), "row.text"), F.lit(f"^[{_SEPARATORS}]+|{_WORD}[{_SEPARATORS}]*"), 0
+        F.concat(F.lit(" "), "row.text"), F.lit(f"^[^{_LETTERS}]+|{_WORD}[^{_LETTERS}]*"), 0
     )
 
     def outside_spans(found: Column) -> Column:
