@@ -46,9 +46,17 @@ def find_contamination(
     not listed, and items that share an id count as one. Every document row gets its own result,
     whether its id is null or repeated. Other columns are ignored.
     """
+    windows = _benchmark_windows(benchmark, window_words)
+    leaks = _leaks(docs, windows, window_words)
+    items = (
+        leaks.select("key", F.explode("windows").alias("window"))
+        .join(windows, "window")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
     n_words = F.regexp_count(corpus.text(), F.lit(_WORD)).cast("long")
     rows = docs.select(_document_key(), n_words.alias("n_words"))
-    return rows.join(_leaks(docs, benchmark, window_words), "key", "left").select(
+    return rows.join(leaks.join(items, "key"), "key", "left").select(
         "key.doc_id",
         "n_words",
         *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")),
@@ -59,8 +67,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
+    leaks = _leaks(docs, _benchmark_windows(benchmark, window_words), window_words)
     rows = docs.select(_document_key(), F.struct("*").alias("row"))
-    return rows.join(_leaks(docs, benchmark, window_words), "key", "anti").select("row.*")
+    return rows.join(leaks, "key", "anti").select("row.*")
 
 
 def remove_contaminated_spans(
@@ -82,9 +91,10 @@ def remove_contaminated_spans(
         return F.substr(F.array_join(F.flatten(kept), ""), F.lit(2))
 
     text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(bind(pieces, outside_spans))
+    leaks = _leaks(docs, _benchmark_windows(benchmark, window_words), window_words)
     return (
         docs.select(_document_key(), F.struct("*").alias("row"))
-        .join(_leaks(docs, benchmark, window_words), "key", "left")
+        .join(leaks, "key", "left")
         .select(F.col("row").withField("text", text).alias("row"))
         .select("row.*")
     )
@@ -114,49 +124,38 @@ def _places(texts: DataFrame, key: Column, window_words: int) -> DataFrame:
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct ``window`` of the benchmark, with the ``item_ids`` that hold it."""
+    """Each ``item_id`` with each of its distinct windows, as words joined by spaces."""
+    if window_words < 1:
+        raise ValueError("a window needs at least one word")
     places = _places(benchmark, F.col("item_id").cast("string").alias("item_id"), window_words)
-    window = F.slice("chunk", F.col("place") + 1, window_words)
-    return (
-        places.where((F.size(window) == window_words) | (F.col("first") + F.col("place") == 0))
-        .select(window.alias("window"), "item_id")
-        .distinct()
-        .groupBy("window")
-        .agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
-    )
+    words = F.slice("chunk", F.col("place") + 1, window_words)
+    whole = places.where((F.size(words) == window_words) | (F.col("first") + F.col("place") == 0))
+    return materialize(whole.select("item_id", F.array_join(words, " ").alias("window")).distinct())
 
 
 def _hits(docs: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
     """Every occurrence of one of these windows, which must be few enough to broadcast."""
-    openings = windows.select(F.col("window")[0].alias("word"), F.size("window").alias("length"))
-    entry = F.struct(F.array_join("window", " "), "item_ids")
-    hash_set = windows.groupBy(F.xxhash64("window").alias("hash")).agg(
-        F.map_from_entries(F.collect_list(entry)).alias("items_by_text")
+    wanted = F.split("window", " ")
+    openings = windows.select(wanted[0].alias("word"), F.size(wanted).alias("length")).distinct()
+    hash_set = windows.groupBy(F.xxhash64(wanted).alias("hash")).agg(
+        F.collect_set("window").alias("hashed")
     )
-    window, start = F.slice("chunk", F.col("place") + 1, "length"), F.col("first") + F.col("place")
+    words, start = F.slice("chunk", F.col("place") + 1, "length"), F.col("first") + F.col("place")
     return (
         _places(docs, _document_key(), window_words)
-        .join(F.broadcast(openings.distinct()), "word")
-        .withColumn("hash", F.xxhash64(window))
+        .join(F.broadcast(openings), "word")
+        .withColumn("hash", F.xxhash64(words))
         .join(F.broadcast(hash_set), "hash")
-        .select(
-            "key",
-            start.alias("start"),
-            (start + F.col("length")).alias("end"),
-            F.try_element_at("items_by_text", F.array_join(window, " ")).alias("item_ids"),
-        )
-        .where(F.col("item_ids").isNotNull())
+        .withColumn("window", F.array_join(words, " "))
+        .where(F.array_contains("hashed", F.col("window")))
+        .select("key", start.alias("start"), (start + F.col("length")).alias("end"), "window")
     )
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The ``spans`` and ``item_ids`` of each contaminated document, by its ``key``."""
-    if window_words < 1:
-        raise ValueError("a window needs at least one word")
-    windows = materialize(_benchmark_windows(benchmark, window_words))
-    entry_bytes = F.octet_length(F.concat_ws(" ", "window", "item_ids")) + 16 * F.size("item_ids")
-    total_bytes = windows.agg(F.sum(entry_bytes + _ENTRY_OVERHEAD_BYTES)).first()[0] or 1
-    shards = math.ceil(total_bytes / SHARD_BYTES)
+def _leaks(docs: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
+    """The ``spans`` and the distinct ``windows`` of each contaminated document, by its ``key``."""
+    entry_bytes = F.octet_length("window") + _ENTRY_OVERHEAD_BYTES
+    shards = math.ceil((windows.agg(F.sum(entry_bytes)).first()[0] or 1) / SHARD_BYTES)
     if shards == 1:
         hits = _hits(docs, windows, window_words)
     else:
@@ -176,6 +175,6 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFram
         .groupBy("key")
         .agg(
             F.arrays_zip(starts, ends).cast("array<struct<start: int, end: int>>").alias("spans"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+            F.collect_set("window").alias("windows"),
         )
     )
