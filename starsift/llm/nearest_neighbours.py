@@ -32,12 +32,14 @@ from starsift.plans.scratch import materialize
 from starsift.plans.sizing import task_count
 from starsift.plans.top import hash_sample, top_per_group
 
-# The codebooks are fitted on a sample of at most this many components; every vector is indexed.
+# The codebooks are fitted on a sample within both of these bounds. Every vector is indexed.
+SAMPLE_PER_CENTROID = 128
 SAMPLE_COMPONENTS = 2**22
+
 MAX_CENTROIDS = 1024
 VECTORS_PER_CELL = 16
 
-# A task compares one block of queries with one shard of about this many components.
+# A task compares one block of queries with one shard of up to about this many components.
 SHARD_COMPONENTS = 2**19
 BLOCK_QUERIES = 4096
 
@@ -75,9 +77,10 @@ def build_index(vectors: DataFrame, sample_components: int = SAMPLE_COMPONENTS)
     lengths = _well_formed(vectors).groupBy(F.size("embedding").alias("length")).count()
     dimension, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = _usable(vectors, dimension)
-    sample = hash_sample(usable, "vec_id", max(1, sample_components // dimension), total).toArrow()
-    points = matrix_of(sample["embedding"], dimension) if len(sample) else np.ones((1, dimension))
     centroids = min(MAX_CENTROIDS, math.isqrt(total // VECTORS_PER_CELL) + 1)
+    sample_size = min(centroids * SAMPLE_PER_CENTROID, sample_components // dimension + 1)
+    sample = hash_sample(usable, "vec_id", sample_size, total).toArrow()
+    points = matrix_of(sample["embedding"], dimension) if len(sample) else np.ones((1, dimension))
     codebooks = Codebooks.fit(unit_vectors(points), centroids)
     shared_books = share(vectors.sparkSession, codebooks)
 
@@ -89,7 +92,9 @@ def build_index(vectors: DataFrame, sample_components: int = SAMPLE_COMPONENTS)
     cells, counts = entries.groupBy("cell").count().toArrow().columns
     sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
     sizes[cells.to_numpy()] = counts.to_numpy()
-    offsets, shard_slots = offsets_of(sizes), max(1, SHARD_COMPONENTS // dimension)
+    offsets, cores = offsets_of(sizes), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, math.ceil(offsets[-1] * dimension / SHARD_COMPONENTS))
+    shard_slots = max(1, math.ceil(offsets[-1] / shards))
 
     # At most MAX_CENTROIDS squared rows.
     layout = pa.table({"cell": cells, "size": counts, "first": offsets[cells.to_numpy()]})
