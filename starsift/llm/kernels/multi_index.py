@@ -2,12 +2,13 @@
 
 import heapq
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 
-from starsift.llm.kernels.ragged import ranges, run_offsets
+from starsift.llm.kernels.ragged import list_rows, ranges, run_offsets
 
 _LLOYD_STEPS = 12
 _SCORES_AT_ONCE = 2**21
@@ -81,6 +82,41 @@ class Codebooks(NamedTuple):
                 heapq.heappush(heap, (down[row + 1] + across[0], row + 1, 0))
 
 
+class Router:
+    """Leads queries through cells that lie end to end from ``offsets``, cut into equal shards."""
+
+    def __init__(self, codebooks: Codebooks, offsets: np.ndarray, shard_slots: int):
+        self._codebooks, self._offsets, self._shard_slots = codebooks, offsets, shard_slots
+        self._filled = np.diff(offsets).astype(bool).tobytes()
+
+    def visits(self, vec_id: int, vector: np.ndarray, probes: int) -> pa.RecordBatch:
+        """Each ``shard`` that holds part of the ``probes`` nearest cells, with those ``cells``."""
+        cells = np.sort(np.fromiter(islice(self._walk(vector), probes), np.int32))
+        first = self._offsets[cells] // self._shard_slots
+        spans = (self._offsets[cells + 1] - 1) // self._shard_slots - first + 1
+        shards = ranges(first, spans)
+        bounds = run_offsets(shards)
+        return pa.record_batch(
+            {
+                "vec_id": np.full(len(bounds) - 1, vec_id, np.int64),
+                "shard": shards[bounds[:-1]],
+                "cells": list_rows(cells.repeat(spans), bounds),
+            }
+        )
+
+    def probes_to_reach(self, vector: np.ndarray, cells: list[int]) -> list[int]:
+        """How long the walk has to be to arrive at each of these cells."""
+        wanted = set(cells)
+        steps = enumerate(self._walk(vector), start=1)
+        arrivals = ((cell, probes) for probes, cell in steps if cell in wanted)
+        reached = dict(islice(arrivals, len(wanted)))
+        return [reached[cell] for cell in cells]
+
+    def _walk(self, vector: np.ndarray) -> Iterator[int]:
+        """The cells that hold anything, nearest first."""
+        return filter(self._filled.__getitem__, self._codebooks.traverse(vector))
+
+
 def _first_of_each(count: int, group: np.ndarray, *order: np.ndarray) -> np.ndarray:
     """The positions of the first ``count`` rows of each group."""
     ordered = np.lexsort((*reversed(order), group))

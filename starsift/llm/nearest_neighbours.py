@@ -3,7 +3,7 @@
 The two halves of a vector are quantised separately, so two small codebooks give a fine grid of
 cells. Cells are laid end to end and cut into shards of equal size, which splits a crowded cell.
 A query walks the cells by ascending distance, goes to the shards that hold those it visits, and is
-compared there with the original vectors.
+compared there with the original vectors. A shard is copied only as often as its own visitors need.
 
 How far to walk depends on the data, so it is measured: exact neighbours are found for a sample,
 and the walk is made long enough to reach the wanted share of them.
@@ -15,19 +15,19 @@ commonest length. Of rows that share an id, the smallest vector counts.
 
 import math
 from collections.abc import Iterator
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.kernels.multi_index import Codebooks, Side, rerank, unit_vectors
-from starsift.llm.kernels.ragged import list_rows, matrix_of, offsets_of, ranges, run_offsets
+from starsift.llm.kernels.multi_index import Codebooks, Router, Side, rerank, unit_vectors
+from starsift.llm.kernels.ragged import matrix_of, offsets_of
 from starsift.llm.sharing import share
-from starsift.plans.joins import for_every_salt
+from starsift.plans.joins import for_every_salt, lookup_join
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import task_count
 from starsift.plans.top import hash_sample, top_per_group
@@ -49,6 +49,8 @@ TARGET_RECALL = 0.96
 # Looking at fewer cells than this saves nothing worth the recall.
 MIN_PROBES = 64
 
+_QUERIES_PER_BATCH = 64
+_VISITS = "vec_id long, shard long, cells array<int>"
 _FOUND = "query_id long, vec_id long, cell long, score double"
 
 
@@ -63,6 +65,11 @@ class MultiIndex(NamedTuple):
     cell_offsets: np.ndarray
     shard_slots: int
 
+    def shared_router(self) -> Broadcast:
+        """The layout for executors. It has at most ``MAX_CENTROIDS`` squared cells."""
+        router = Router(self.codebooks, self.cell_offsets, self.shard_slots)
+        return share(self.entries.sparkSession, router)
+
 
 def nearest_neighbours(
     queries: DataFrame, vectors: DataFrame, count: int, target_recall: float = TARGET_RECALL
@@ -111,63 +118,71 @@ def search(index: MultiIndex, queries: DataFrame, count: int, probes: int) -> Da
     never finds its own id, ties go to the smaller id, and the walk goes on until it has seen enough
     vectors, so only an index of too few gives fewer rows.
     """
-    shared = share(queries.sparkSession, index[1:])
+    router, dimension = index.shared_router(), index.codebooks.dimension
+    probes = max(probes, count + 1)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codebooks, offsets, shard_slots = shared.value
-        filled = np.diff(offsets).astype(bool).tolist()
-
-        def route(query: pa.RecordBatch, vector: np.ndarray) -> pa.RecordBatch:
-            walk = filter(filled.__getitem__, codebooks.traverse(vector))
-            cells = np.sort(np.fromiter(islice(walk, max(probes, count + 1)), np.int64))
-            first = offsets[cells] // shard_slots
-            spans = (offsets[cells + 1] - 1) // shard_slots - first + 1
-            shards = ranges(first, spans)
-            bounds = run_offsets(shards)
-            routed = query.take(np.zeros(len(bounds) - 1, int))
-            routed = routed.append_column("shard", pa.array(shards[bounds[:-1]]))
-            return routed.append_column("cells", list_rows(cells.repeat(spans), bounds))
-
         for batch in batches:
-            for start in range(0, len(batch), 64):
-                some = batch[start : start + 64]
-                units = unit_vectors(matrix_of(some["embedding"], codebooks.dimension))
-                yield pa.concat_batches([route(some[no : no + 1], v) for no, v in enumerate(units)])
+            for start in range(0, len(batch), _QUERIES_PER_BATCH):
+                some = batch.slice(start, _QUERIES_PER_BATCH)
+                units = unit_vectors(matrix_of(some["embedding"], dimension))
+                asking = zip(some["vec_id"].to_pylist(), units, strict=True)
+                yield pa.concat_batches([router.value.visits(*query, probes) for query in asking])
 
-    queries = materialize(_usable(queries, index.codebooks.dimension))
-    visits = queries.repartition(task_count(queries.sparkSession), "vec_id").mapInArrow(
-        visit, "vec_id long, embedding array<double>, shard long, cells array<long>"
-    )
-    return _rerank(index, visits, queries.count(), count).drop("cell")
+    queries = materialize(_usable(queries, dimension))
+    dealt = queries.repartition(task_count(queries.sparkSession), "vec_id")
+    visits = materialize(dealt.mapInArrow(visit, _VISITS))
+    return _rerank(index, queries, visits, count).drop("cell")
 
 
 def exact_search(index: MultiIndex, queries: DataFrame, count: int) -> DataFrame:
     """Like ``search``, by brute force in blocks, and with the ``cell`` of each neighbour."""
     queries = materialize(_usable(queries, index.codebooks.dimension))
-    shards = F.lit(max(1, math.ceil(index.cell_offsets[-1] / index.shard_slots)))
-    visits = for_every_salt(queries, "vec_id", shards, "shard")
-    return _rerank(index, visits, queries.count(), count)
+    return _search_all_shards(index, queries, count)
 
 
 def probes_for_recall(
     index: MultiIndex, queries: DataFrame, count: int, recall: float, sample: int = TUNING_QUERIES
 ) -> int:
     """The cells to visit so that ``sample`` of the queries find this share of their neighbours."""
-    queries = _usable(queries, index.codebooks.dimension)
+    router, dimension = index.shared_router(), index.codebooks.dimension
+
+    @F.arrow_udf("array<long>")
+    def probes_to_reach(embeddings: pa.Array, cells: pa.Array) -> pa.Array:
+        units = unit_vectors(matrix_of(embeddings, dimension))
+        lengths = map(router.value.probes_to_reach, units, cells.to_pylist())
+        return pa.array(list(lengths), pa.list_(pa.int64()))
+
+    queries = _usable(queries, dimension)
     tuning = materialize(hash_sample(queries, "vec_id", sample, queries.count()))
-    wanted = exact_search(index, tuning, count).groupBy(F.col("query_id").alias("vec_id"))
-    wanted = wanted.agg(F.collect_list("cell")).join(tuning, "vec_id").collect()
-    filled, needed = np.diff(index.cell_offsets).astype(bool).tolist(), [0]
-    for _, cells, embedding in wanted:
-        walk = index.codebooks.traverse(unit_vectors(np.array([embedding]))[0])
-        missing = set(cells)
-        for probes, cell in enumerate(filter(filled.__getitem__, walk), start=1):
-            if cell in missing:
-                needed += [probes] * cells.count(cell)
-                missing.remove(cell)
-                if not missing:
-                    break
-    return max(MIN_PROBES, int(np.quantile(needed, recall, method="higher")))
+    needed = (
+        _search_all_shards(index, tuning, count)
+        .groupBy(F.col("query_id").alias("vec_id"))
+        .agg(F.collect_list("cell").alias("cells"))
+        .join(tuning, "vec_id")
+        .repartition(min(sample, task_count(queries.sparkSession)), "embedding")
+        .select(F.explode(probes_to_reach("embedding", "cells")).alias("probes"))
+    )
+    lengths = [0, *(row.probes for row in needed.collect())]
+    return max(MIN_PROBES, int(np.quantile(lengths, recall, method="higher")))
+
+
+def deal_into_blocks(visits: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each visit to a ``shard`` a ``block``, and copy the shard's entries to its blocks.
+
+    A shard has a block per ``BLOCK_QUERIES`` visitors, so one that nobody visits never moves.
+    """
+    crowds = materialize(visits.groupBy("shard").agg(F.count("*").alias("visitors")))
+    blocks = F.ceil(F.col("visitors") / BLOCK_QUERIES)
+
+    def with_block(rows: DataFrame, block: Column) -> DataFrame:
+        counted = lookup_join(rows, crowds, ["shard"], frequency="visitors")
+        return counted.select(*rows.columns, block.alias("block"))
+
+    return (
+        with_block(visits, F.pmod(F.xxhash64("vec_id"), blocks)),
+        with_block(entries, F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))),
+    )
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -178,7 +193,9 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _well_formed(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    # Single precision is widened only where it is scored, which halves every shuffle.
+    kind = "array<float>" if ("embedding", "array<float>") in vectors.dtypes else "array<double>"
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
     not_zero = F.exists("embedding", lambda component: component != 0)
     return typed.where(F.col("vec_id").isNotNull() & finite & not_zero)
@@ -189,7 +206,13 @@ def _usable(vectors: DataFrame, dimension: int) -> DataFrame:
     return top_per_group(fitting, ["vec_id"], ["embedding"], 1).drop("place")
 
 
-def _rerank(index: MultiIndex, visits: DataFrame, queries: int, count: int) -> DataFrame:
+def _search_all_shards(index: MultiIndex, queries: DataFrame, count: int) -> DataFrame:
+    shards = F.lit(max(1, math.ceil(index.cell_offsets[-1] / index.shard_slots)))
+    visits = for_every_salt(queries.select("vec_id"), "vec_id", shards, "shard")
+    return _rerank(index, queries, visits, count)
+
+
+def _rerank(index: MultiIndex, queries: DataFrame, visits: DataFrame, count: int) -> DataFrame:
     """Compare each visit with the entries of its ``cells``, or without any, of its whole shard."""
     dimension, by_cell = index.codebooks.dimension, "cells" in visits.columns
 
@@ -207,9 +230,8 @@ def _rerank(index: MultiIndex, visits: DataFrame, queries: int, count: int) -> D
         found = held.select(["vec_id", "cell"]).take(entry).append_column("score", [score])
         return found.add_column(0, "query_id", asking["vec_id"].take(query))
 
-    blocks = max(1, math.ceil(queries / BLOCK_QUERIES))
-    visits = visits.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-    entries = index.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    visits, entries = deal_into_blocks(visits, index.entries)
+    visits = visits.join(queries, "vec_id")
     tile, tasks = ["shard", "block"], task_count(visits.sparkSession)
     asking, held = (rows.repartition(tasks, *tile).groupBy(tile) for rows in (visits, entries))
     found = asking.cogroup(held).applyInArrow(compare, _FOUND)

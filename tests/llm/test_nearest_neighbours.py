@@ -1,7 +1,7 @@
 """The inverted multi-index against brute force in NumPy."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -89,6 +89,28 @@ def test_a_crowded_cell_is_split_and_few_cells_give_the_recall(spark, monkeypatc
     assert 0.9 <= recall(found, truth) == pytest.approx(ann.measure_recall(found, exact))
 
 
+def test_a_shard_is_copied_only_for_its_own_visitors(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(ann, "BLOCK_QUERIES", 100)
+    schema = "vec_id long, shard long"
+    visits = small_frame(spark, [(no, 0 if no < 950 else 1) for no in range(1000)], schema)
+    entries = small_frame(spark, [(no, no) for no in range(3)], schema)
+    asking, held = (
+        Counter((row.shard, row.block) for row in side.collect())
+        for side in ann.deal_into_blocks(visits, entries)
+    )
+    assert held == dict.fromkeys([*((0, block) for block in range(10)), (1, 0)], 1)
+    assert asking.keys() == held.keys() and asking.total() == 1000 and max(asking.values()) < 140
+
+
+def test_single_precision_vectors_stay_narrow_but_are_scored_in_double(spark):
+    matrix = np.random.default_rng(2).normal(size=(40, 6)).astype(np.float32)
+    rows = list(enumerate(matrix.tolist()))
+    index = ann.build_index(small_frame(spark, rows, "vec_id long, embedding array<float>"))
+    assert dict(index.entries.dtypes)["embedding"] == "array<float>"
+    found = ann.search(index, vector_frame(spark, rows), 5, probes=64)
+    assert recall(found, cosines(rows, range(40))) == 1
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_all_appear(spark):
     good = [(-50, [1, 0, 0]), (1, [2, 1, 0]), (2, [4, 2, 0]), (3, [-1, 0, 1])]
     broken = [None, [], [0, 0, 0], [1, None, 0], [math.nan, 1, 1], [math.inf, 1, 1], [1]]
