@@ -57,10 +57,12 @@ class Encoder:
     A subword tokenizer first splits a text into words, and never merges across them. So texts are
     cut at such places, and the ids of words met before are reused. A tokenizer that does not split
     there is given whole texts. Padding and truncation are always off.
+
+    The string of a special token in a text becomes that token, unless ``special_as_text`` is set.
     """
 
-    def __init__(self, definition: str):
-        self._definition = definition
+    def __init__(self, definition: str, special_as_text: bool = False):
+        self._definition, self._special_as_text = definition, special_as_text
         self._words = pa.chunked_array([], pa.binary())
         self._ids, self._offsets = np.zeros(0, ID_TYPE), np.zeros(1, np.int32)
 
@@ -75,6 +77,7 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        tokenizer.encode_special_tokens = self._special_as_text
         return tokenizer
 
     @cached_property

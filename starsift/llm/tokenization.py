@@ -16,14 +16,17 @@ from starsift.llm.sharing import share
 _SLICE_BYTES = 4 * 1024 * 1024
 
 
-def load_encoder(file_name: str, folder: str | None = None) -> Encoder:
+def load_encoder(
+    file_name: str, folder: str | None = None, special_as_text: bool = False
+) -> Encoder:
     """The encoder for a JSON file of the ``tokenizers`` library.
 
     ``folder`` defaults to the environment variable ``TOKENIZER_DIR``. Only the machine that starts
-    the application needs the file.
+    the application needs the file. With ``special_as_text``, a document that spells out a special
+    token gets ordinary tokens for it, so it cannot pass for a document boundary.
     """
     path = Path(folder or os.environ["TOKENIZER_DIR"], file_name)
-    return Encoder(path.read_text(encoding="utf-8"))
+    return Encoder(path.read_text(encoding="utf-8"), special_as_text)
 
 
 def encode_documents(

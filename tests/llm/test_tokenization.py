@@ -48,6 +48,13 @@ def test_a_tokenizer_that_merges_across_spaces_is_given_whole_texts():
     assert encode(encoding.Encoder(Tokenizer(model).to_str()), ["a a a"]) == [[2, 2, 0]]
 
 
+def test_a_spelt_out_special_token_can_be_kept_as_text(encoder, ids_of):
+    text, (special,) = "a <|endoftext|> b", ids_of("<|endoftext|>")
+    as_text = [*ids_of("a <|"), *ids_of("endoftext"), *ids_of("|> b")]
+    assert special in encode(encoder, [text])[0]
+    assert encode(load_encoder(BYTE_TOKENIZER, special_as_text=True), [text]) == [as_text]
+
+
 def test_broken_utf8_is_read_as_replacement_characters(encoder, ids_of):
     ids, _ = encoder.encode([b"caf\xc3 au lait"])
     assert ids.tolist() == ids_of("caf\N{REPLACEMENT CHARACTER} au lait")
