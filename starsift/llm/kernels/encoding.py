@@ -1,8 +1,11 @@
 """Token ids for many texts at once, asking the tokenizer about each distinct word only once."""
 
 import os
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 from itertools import batched, chain, pairwise, product
+from string import ascii_lowercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,13 @@ _PROBE_PARTS = ("a", "É", "7", ".", ",", "'s", " ", "\n")
 _IS_ALPHANUMERIC = np.array([bytes([code]).isalnum() for code in range(256)])
 
 
+class _Marker(NamedTuple):
+    """A word of a single token, which shows where the ids of the word before it end."""
+
+    id: int
+    word: bytes
+
+
 def _cut_points(text: bytes, separators: bytes) -> np.ndarray:
     """The places of white space that follows none, and of punctuation that follows a word."""
     data = np.frombuffer(text, np.uint8)
@@ -55,8 +65,9 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     A subword tokenizer first splits a text into words, and never merges across them. So texts are
-    cut at such places, and the ids of words met before are reused. A tokenizer that does not split
-    there is given whole texts. Padding and truncation are always off.
+    cut at such places, and the ids of words met before are reused. New words are strung together
+    between markers, which halves their cost. A tokenizer that does not split there is given whole
+    texts. Padding and truncation are always off.
 
     The string of a special token in a text becomes that token, unless ``special_as_text`` is set.
     """
@@ -85,6 +96,14 @@ class Encoder:
         is_safe = partial(_splits_there_anyway, self._tokenizer)
         return next(filter(is_safe, (b" \n.,", b" ")), b"")
 
+    @cached_property
+    def _marker(self) -> _Marker:
+        """The two-letter word with the highest id, and so the rarest."""
+        words = [f" {a}{b}".encode() for a, b in product(ascii_lowercase, repeat=2)]
+        encoded = zip(self._ask_tokenizer(words), words, strict=True)
+        markers = (_Marker(ids[0], word) for ids, word in encoded if len(ids) == 1)
+        return max(markers, default=_Marker(-1, b""))
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all these UTF-8 texts, and the offsets of each text among them."""
         data = b"".join(texts)
@@ -115,21 +134,44 @@ class Encoder:
         entries = np.full(len(words), -1)
         entries[asked[known]] = known
         missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._words) + np.arange(len(missing))
-        self._learn(words.take(missing))
+        strung = self._can_be_strung(words.take(missing))
+        for some, encode in ((missing[strung], self._strung), (missing[~strung], self._one_by_one)):
+            entries[some] = len(self._words) + np.arange(len(some))
+            self._learn(words.take(some), encode)
         return entries
 
-    def _learn(self, words: pa.Array) -> None:
+    def _learn(self, words: pa.Array, encode: Callable) -> None:
+        encoded = list(map(encode, batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)))
+        lengths = np.concatenate([self._offsets[-1:], *(lengths for _, lengths in encoded)])
+        self._words = pa.chunked_array([*self._words.chunks, words])
+        self._ids = np.concatenate([self._ids, *(ids for ids, _ in encoded)])
+        self._offsets = np.concatenate([self._offsets[:-1], np.cumsum(lengths, dtype=np.int32)])
+
+    def _can_be_strung(self, words: pa.Array) -> np.ndarray:
+        """Whether each word, between two markers, would begin and end at a cut point."""
+        marker, lengths = self._marker.word, pc.binary_length(words).to_numpy()
+        text = marker.join([b"", *words.to_numpy(zero_copy_only=False), b""])
+        is_cut = np.zeros(len(text) + 1, bool)
+        is_cut[_cut_points(text, self._separators)] = True
+        ends = np.cumsum(lengths + len(marker))
+        return is_cut[ends - lengths] & is_cut[ends]
+
+    def _strung(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_one_by_one``, which takes over if a word happens to hold the marker's token."""
+        ids = np.array(self._ask_tokenizer([self._marker.word.join([*words, b""])])[0], np.int64)
+        marks = np.flatnonzero(ids == self._marker.id)
+        if len(marks) != len(words):
+            return self._one_by_one(words)
+        return np.delete(ids, marks).astype(ID_TYPE), np.diff(marks, prepend=-1) - 1
+
+    def _one_by_one(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all these words, and how many each has."""
+        rows = self._ask_tokenizer(words)
+        return np.fromiter(chain.from_iterable(rows), ID_TYPE), np.fromiter(map(len, rows), int)
+
+    def _ask_tokenizer(self, texts: Sequence[bytes]) -> list[list[int]]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        ids, lengths = [self._ids], []
-        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            texts = [str(word, "utf-8", "replace") for word in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            rows = [encoding.ids for encoding in encodings]
-            lengths += map(len, rows)
-            ids.append(np.fromiter(chain.from_iterable(rows), ID_TYPE))
-        self._words = pa.chunked_array([*self._words.chunks, words])
-        self._ids = np.concatenate(ids)
-        ends = self._offsets[-1] + np.cumsum(lengths, dtype=np.int32)
-        self._offsets = np.concatenate([self._offsets, ends])
+        decoded = [str(text, "utf-8", "replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]

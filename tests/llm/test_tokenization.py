@@ -1,7 +1,8 @@
 """Encoding word by word, against the tokenizers library on whole texts."""
 
 import random
-from itertools import pairwise
+from itertools import pairwise, product
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given, settings
@@ -43,6 +44,13 @@ def test_a_full_memo_forgets_words_without_changing_any_id(both_ways, monkeypatc
         assert encode(encoder, [text]) == [ids_of(text)]
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_words_that_hold_the_marker_keep_their_ids(name):
+    pairs = [a + b for a, b in product(ascii_lowercase, repeat=2)]
+    texts = [f"and {pair} {pair}-{pair} {pair.upper()}!" for pair in pairs]
+    assert encode(load_encoder(name), texts) == list(map(library_encoding(name), texts))
+
+
 def test_a_tokenizer_that_merges_across_spaces_is_given_whole_texts():
     model = models.BPE({"a": 0, " ": 1, "a ": 2}, [("a", " ")])
     assert encode(encoding.Encoder(Tokenizer(model).to_str()), ["a a a"]) == [[2, 2, 0]]
