@@ -7,15 +7,17 @@ one compact window (Feng and Deng, 2021). Only nodes whose subtree holds a whole
 which is about two in every ``width``.
 """
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from starsift.llm.kernels.ragged import ranges, run_offsets
+from starsift.llm.kernels.ragged import offsets_of, ranges, run_offsets
 from starsift.llm.kernels.words import WHITE_SPACE, scramble, shingle_sequences, split_words
 
 _PLACE_BITS = np.uint64(31)
+_PLACE_MASK = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
 _ROWS_PER_SORT = 8192
 
 # A text that repeats itself keeps one signature for long. Cutting such runs keeps excerpts short.
@@ -63,6 +65,11 @@ class Passages:
         self.shingles, self.offsets = shingle_sequences(self.words, settings.shingle_words)
         self.counts = (np.diff(self.words.offsets) - settings.passage_words + 1).clip(0)
 
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        """The place of every passage."""
+        return ranges(self.offsets[:-1], self.counts)
+
     def compact_windows(self, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """Each window's first passage and tree node under one hash function, in text order.
 
@@ -70,13 +77,15 @@ class Passages:
         between them. So the upper part of the tree is read off without building pointers. Equal
         hashes merge into their leftmost node.
         """
-        places = np.arange(len(self.shingles), dtype=np.uint64)
-        priorities = scramble(self.shingles, seed) << _PLACE_BITS | places
-        starts = ranges(self.offsets[:-1], self.counts)
-        ancestors = _sliding(np.minimum, priorities, self.settings.width)[starts]
-        texts = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
-        firsts = run_offsets(ancestors >> _PLACE_BITS, texts)[:-1]
-        return starts[firsts], (ancestors[firsts] % (np.uint64(1) << _PLACE_BITS)).view(np.int64)
+        priorities = scramble(self.shingles, seed)
+        priorities <<= _PLACE_BITS
+        priorities |= np.arange(len(priorities), dtype=np.uint64)
+        ancestors = _sliding(np.minimum, priorities, self.settings.width).take(self._starts)
+        opens = np.empty(len(ancestors), bool)
+        opens[1:] = (ancestors[1:] ^ ancestors[:-1]) > _PLACE_MASK
+        opens[offsets_of(self.counts)[:-1][self.counts > 0]] = True
+        firsts = np.flatnonzero(opens)
+        return self._starts[firsts], (ancestors[firsts] & _PLACE_MASK).view(np.int64)
 
     def signature_runs(self, signature: int) -> tuple[np.ndarray, ...]:
         """The signature, centre, first and last passage of each run of passages that share one.
@@ -102,6 +111,7 @@ class Passages:
         centres = np.where(firsts - centres > self.settings.width, firsts, centres)
         return keys.view(np.int64), centres, firsts, stops - 1
 
+    @cached_property
     def fingerprints(self) -> np.ndarray:
         """For the passage at every place, a hash that only its verbatim copies share."""
         return _sliding(np.add, self.shingles, self.settings.width).view(np.int64)
@@ -148,7 +158,7 @@ def _jaccard(left: Passages, here: np.ndarray, right: Passages, there: np.ndarra
         return 1 + (rows[:, 1:] != rows[:, :-1]).sum(axis=1)
 
     similarity, within = np.ones(len(here)), np.arange(left.settings.width)
-    unequal = np.flatnonzero(left.fingerprints()[here] != right.fingerprints()[there])
+    unequal = np.flatnonzero(left.fingerprints[here] != right.fingerprints[there])
     for start in range(0, len(unequal), _ROWS_PER_SORT):
         rows = unequal[start : start + _ROWS_PER_SORT]
         a, b = left.shingles[here[rows, None] + within], right.shingles[there[rows, None] + within]
@@ -210,7 +220,7 @@ class Verification:
         region, place = self._region[rest], self._place[rest]
         word = self._of("from_word")[region] + place
         from_byte, to_byte = self._bytes(region, place, place)
-        keys = self._own.fingerprints()[self._here[rest]]
+        keys = self._own.fingerprints[self._here[rest]]
         return _batch(
             {"key": keys, "doc_id": self._of("doc_id")[region]},
             **dict.fromkeys(("centre", "first", "last", "from_word"), word),
