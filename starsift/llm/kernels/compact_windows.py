@@ -28,14 +28,15 @@ class Settings(NamedTuple):
     """What counts as a repeated passage, and how hard near repeats are looked for.
 
     A passage has b ``signatures`` of r min-hashes (``hashes_per_signature``) each. Two passages of
-    similarity s share at least one with probability 1 - (1 - s ** r) ** b.
+    similarity s share at least one with probability 1 - (1 - s ** r) ** b. The defaults make that
+    0.994 at a similarity of 0.8; a lower ``similarity`` needs more signatures.
     """
 
     passage_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    signatures: int = 2
-    hashes_per_signature: int = 3
+    signatures: int = 5
+    hashes_per_signature: int = 2
 
     @property
     def width(self) -> int:
@@ -107,7 +108,7 @@ class Passages:
         keys = np.zeros(len(firsts), np.uint64)
         for starts, nodes in trees:
             centres = nodes[np.searchsorted(starts, firsts, "right") - 1]
-            keys = scramble(keys + self.shingles[centres], signature)
+            keys = scramble(keys + self.shingles[centres])
         centres = np.where(firsts - centres > self.settings.width, firsts, centres)
         return keys.view(np.int64), centres, firsts, stops - 1
 
@@ -129,11 +130,15 @@ def _batch(wide: dict[str, np.ndarray], **places: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(wide | {name: value.astype(np.int32) for name, value in places.items()})
 
 
-def signature_rows(docs: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
+def signature_rows(
+    docs: pa.RecordBatch, settings: Settings, signatures: slice = slice(None)
+) -> pa.RecordBatch:
     """A row per run of passages, with the bytes of every passage that could share its centre."""
     passages = Passages(docs["text"].to_pylist(), settings)
-    runs = zip(*map(passages.signature_runs, range(settings.signatures)), strict=True)
-    keys, *places = map(np.concatenate, runs)
+    runs = np.hstack([passages.signature_runs(no) for no in range(settings.signatures)[signatures]])
+    # Where a text repeats itself, several signatures give the very same long runs.
+    long = runs[3] - runs[2] >= settings.width
+    keys, *places = np.hstack([runs[:, ~long], np.unique(runs[:, long], axis=1)])
     texts = np.searchsorted(passages.offsets, places[0], "right") - 1
     centre, first, last = (place - passages.offsets[texts] for place in places)
     from_word = (centre - settings.width + 1).clip(0)

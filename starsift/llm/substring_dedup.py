@@ -13,6 +13,7 @@ so parts of a copy of such a text can be missed.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,9 @@ DEFAULT_SETTINGS = Settings()
 # A long match is verified in regions of about this many words.
 _REGION_WORDS = 1024
 
+# Signatures are shuffled so many at a time, which bounds the disk that they take.
+_SIGNATURES_PER_TURN = 3
+
 _RUN = (
     "key long, doc_id long, centre int, first int, last int, from_word int, from_byte int, "
     "to_byte int"
@@ -55,15 +59,15 @@ def repeated_passages(docs: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     if settings.width < 1 or not 0 < settings.similarity <= 1:
         raise ValueError("a passage needs a shingle, and a similarity above 0 and up to 1")
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], SLICE_BYTES // 2):
-                yield signature_rows(batch[rows], settings)
-
     with Steps(docs.sparkSession) as steps:
         texts = steps.store(_searched_texts(docs))
-        outcomes = _match(texts.mapInArrow(sign, _RUN), texts, settings, steps)
+        turns = [
+            _shared_runs(_runs(texts, settings, slice(no, no + _SIGNATURES_PER_TURN)), steps)
+            for no in range(0, settings.signatures, _SIGNATURES_PER_TURN)
+        ]
+        outcomes = _match(reduce(DataFrame.unionByName, turns), texts, settings, steps)
         unmatched = outcomes.where(F.col("run").isNotNull()).select("run.*")
+        unmatched = _shared_runs(unmatched, steps)
         outcomes = outcomes.unionByName(_match(unmatched, texts, settings, steps))
         spans = outcomes.where(F.col("span").isNotNull()).select("span.*")
         return steps.keep(
@@ -117,6 +121,15 @@ def _searched_texts(docs: DataFrame) -> DataFrame:
     return top_per_group(texts, ["doc_id"], [F.desc("text")], 1).drop("place")
 
 
+def _runs(texts: DataFrame, settings: Settings, signatures: slice) -> DataFrame:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"], SLICE_BYTES // 2):
+                yield signature_rows(batch[rows], settings, signatures)
+
+    return texts.mapInArrow(sign, _RUN)
+
+
 def _match(runs: DataFrame, texts: DataFrame, settings: Settings, steps: Steps) -> DataFrame:
     """Verify each run against the first of its key. A row is a ``span`` or an unmatched ``run``."""
 
@@ -128,7 +141,7 @@ def _match(runs: DataFrame, texts: DataFrame, settings: Settings, steps: Steps)
                 yield pa.record_batch({"span": spans, "run": pa.nulls(len(spans), runs.type)})
                 yield pa.record_batch({"span": pa.nulls(len(runs), spans.type), "run": runs})
 
-    regions = steps.store(_regions(_shared_runs(runs, steps), steps))
+    regions = steps.store(_regions(runs, steps))
     # Both joins take the texts in the same shape, so Spark shuffles them once.
     whole = texts.toDF("whole_id", "whole_text")
     for side in ("source_", ""):
