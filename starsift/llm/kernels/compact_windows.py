@@ -197,13 +197,13 @@ class Verification:
             self._own, self._here[aligned], self._source, self._there[aligned]
         )
         self._similar = self._similarity >= settings.similarity
-        # What is shorter than a passage once it has been trimmed does not count.
-        runs, _, first, last = self._stretches()
-        self._similar[np.flatnonzero(self._similar)] = np.repeat(first <= last, np.diff(runs))
 
     def spans(self) -> pa.RecordBatch:
-        """The stretches that similar passages cover, trimmed to where the two texts agree."""
-        runs, region, first, last = self._stretches()
+        """The stretches that similar passages cover, from their first shared shingle to the last.
+
+        One may be shorter than a passage, and go on at another shift.
+        """
+        runs, region, first, last, source_first = self._stretches()
         start_byte, end_byte = self._bytes(region, first, last)
         from_word = self._of("from_word")[region]
         return _batch(
@@ -216,12 +216,14 @@ class Verification:
             end_word=from_word + last + self._own.settings.passage_words,
             start_byte=start_byte,
             end_byte=end_byte,
-            source_start_word=from_word + first - self._of("shift")[region],
+            source_start_word=self._of("source_from_word")[region] + source_first,
         )
 
     def unmatched(self) -> pa.RecordBatch:
         """The other passages in the form of ``signature_rows``, keyed by their fingerprints."""
+        runs, _, first, last, _ = self._stretches()
         rest = ~self._similar
+        rest[self._similar] = np.repeat(first > last, np.diff(runs))
         region, place = self._region[rest], self._place[rest]
         word = self._of("from_word")[region] + place
         from_byte, to_byte = self._bytes(region, place, place)
@@ -234,13 +236,20 @@ class Verification:
         )
 
     def _stretches(self) -> tuple[np.ndarray, ...]:
-        """Each unbroken run of similar passages: its offset among them, region and trimmed ends."""
+        """Each unbroken run of similar passages: offset, region, trimmed ends and source start."""
         similar = np.flatnonzero(self._similar)
         runs = run_offsets(self._region[similar], similar - np.arange(len(similar)))
         opening, closing = similar[runs[:-1]], similar[runs[1:] - 1]
-        first = self._place[opening] + self._agreement(opening).argmax(axis=1)
-        last = self._place[closing] - self._agreement(closing)[:, ::-1].argmax(axis=1)
-        return runs, self._region[opening], first, last
+        region, equal = self._region[opening], self._equal_shingles(opening)
+        skipped = equal.any(axis=2).argmax(axis=1)
+        first = self._place[opening] + skipped
+        last = self._place[closing] - self._equal_shingles(closing).any(axis=2)[:, ::-1].argmax(1)
+        # Of several equal shingles in the source, the nearest is the counterpart.
+        width = self._own.settings.width
+        distance = abs(np.arange(width) - skipped[:, None])
+        counterpart = np.where(equal[np.arange(len(equal)), skipped], distance, width).argmin(1)
+        source_first = self._there[opening] - self._source.offsets[region] + counterpart
+        return runs, region, first, last, source_first
 
     def _of(self, column: str) -> np.ndarray:
         return self._regions[column].to_numpy()
@@ -248,7 +257,9 @@ class Verification:
     def _bytes(self, region: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         return self._of("from_byte")[region] + self._own.byte_range(region, first, last)
 
-    def _agreement(self, passages: np.ndarray) -> np.ndarray:
+    def _equal_shingles(self, passages: np.ndarray) -> np.ndarray:
+        """For each passage, which of its shingles equals which of its source's."""
         within = np.arange(self._own.settings.width)
         own = self._own.shingles[self._here[passages, None] + within]
-        return own == self._source.shingles[self._there[passages, None] + within]
+        source = self._source.shingles[self._there[passages, None] + within]
+        return own[:, :, None] == source[:, None, :]

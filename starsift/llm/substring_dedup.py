@@ -49,7 +49,9 @@ def repeated_passages(docs: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
 
     The stretch runs from ``start_word`` to before ``end_word``, and from ``start_byte`` to before
     ``end_byte`` of the UTF-8 text. In the source it begins at ``source_start_word``. ``similarity``
-    is that of its best passage. Stretches with different sources may overlap.
+    is that of its best passage. Stretches with different sources may overlap. A stretch begins and
+    ends with a shingle that the source has too, and is at least a passage long. In between, words
+    may be replaced, inserted or deleted.
 
     Words are the runs between ASCII white space, with A to Z lower-cased. Texts are read whole;
     null, empty and short ones hold no passage. What a document repeats from itself is not reported.
@@ -70,19 +72,7 @@ def repeated_passages(docs: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
         unmatched = _shared_runs(unmatched, steps)
         outcomes = outcomes.unionByName(_match(unmatched, texts, settings, steps))
         spans = outcomes.where(F.col("span").isNotNull()).select("span.*")
-        return steps.keep(
-            _number_chains(spans, "source_doc_id")
-            .groupBy("doc_id", "source_doc_id", "chain")
-            .agg(
-                F.min("start_word").alias("start_word"),
-                F.max("end_word").alias("end_word"),
-                F.min("start_byte").alias("start_byte"),
-                F.max("end_byte").alias("end_byte"),
-                F.min(F.array("start_word", "source_start_word"))[1].alias("source_start_word"),
-                F.max("similarity").alias("similarity"),
-            )
-            .drop("chain")
-        )
+        return steps.keep(_stretches(spans, settings))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -182,6 +172,24 @@ def _regions(runs: DataFrame, steps: Steps) -> DataFrame:
     )
 
 
+def _stretches(spans: DataFrame, settings: Settings) -> DataFrame:
+    """The spans of each pair of documents, merged across shifts, if they then make a passage."""
+    return (
+        _number_chains(spans, "source_doc_id")
+        .groupBy("doc_id", "source_doc_id", "chain")
+        .agg(
+            F.min("start_word").alias("start_word"),
+            F.max("end_word").alias("end_word"),
+            F.min("start_byte").alias("start_byte"),
+            F.max("end_byte").alias("end_byte"),
+            F.min(F.array("start_word", "source_start_word"))[1].alias("source_start_word"),
+            F.max("similarity").alias("similarity"),
+        )
+        .where(F.col("end_word") - F.col("start_word") >= settings.passage_words)
+        .drop("chain")
+    )
+
+
 def _number_chains(spans: DataFrame, *groups: str) -> DataFrame:
     """Add ``chain``, which the spans of a document and group share if they overlap or touch."""
     in_order = Window.partitionBy("doc_id", *groups).orderBy("start_word", "end_word")
