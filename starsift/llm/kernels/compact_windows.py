@@ -67,7 +67,7 @@ class Passages:
         self.counts = (np.diff(self.words.offsets) - settings.passage_words + 1).clip(0)
 
     @cached_property
-    def _starts(self) -> np.ndarray:
+    def starts(self) -> np.ndarray:
         """The place of every passage."""
         return ranges(self.offsets[:-1], self.counts)
 
@@ -81,12 +81,12 @@ class Passages:
         priorities = scramble(self.shingles, seed)
         priorities <<= _PLACE_BITS
         priorities |= np.arange(len(priorities), dtype=np.uint64)
-        ancestors = _sliding(np.minimum, priorities, self.settings.width).take(self._starts)
+        ancestors = _sliding(np.minimum, priorities, self.settings.width).take(self.starts)
         opens = np.empty(len(ancestors), bool)
         opens[1:] = (ancestors[1:] ^ ancestors[:-1]) > _PLACE_MASK
         opens[offsets_of(self.counts)[:-1][self.counts > 0]] = True
         firsts = np.flatnonzero(opens)
-        return self._starts[firsts], (ancestors[firsts] & _PLACE_MASK).view(np.int64)
+        return self.starts[firsts], (ancestors[firsts] & _PLACE_MASK).view(np.int64)
 
     def signature_runs(self, signature: int) -> tuple[np.ndarray, ...]:
         """The signature, centre, first and last passage of each run of passages that share one.
@@ -117,6 +117,34 @@ class Passages:
         """For the passage at every place, a hash that only its verbatim copies share."""
         return _sliding(np.add, self.shingles, self.settings.width).view(np.int64)
 
+    @cached_property
+    def counted_from(self) -> np.ndarray:
+        """For every shingle, the first passage that holds it and no equal one before it."""
+        order = np.argsort(self.shingles, kind="stable")
+        again = np.flatnonzero(np.diff(self.shingles[order]) == 0)
+        after = np.zeros(len(order), np.int64)
+        after[order[again + 1]] = order[again] + 1
+        return np.maximum(after, np.arange(len(order)) - self.settings.width + 1)
+
+    def distinct_among(self, places: np.ndarray) -> np.ndarray:
+        """For the passage at every place, how many of its distinct shingles are at ``places``."""
+        steps = np.bincount(self.counted_from[places], minlength=len(self.shingles) + 1)
+        steps[places + 1] -= 1
+        return steps.cumsum()[:-1]
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        """For the passage at every place, the number of its distinct shingles."""
+        return self.distinct_among(np.arange(len(self.shingles)))
+
+    @cached_property
+    def fewest_around(self) -> np.ndarray:
+        """For every shingle, the least size of a passage that holds it."""
+        width = self.settings.width
+        sizes = np.full(len(self.shingles) + width - 1, width, np.int32)
+        sizes[self.starts + width - 1] = self.sizes[self.starts]
+        return _sliding(np.minimum, sizes, width)
+
     def byte_range(self, texts: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple:
         """The bytes from passage ``first`` to the end of ``last``, all counted within ``texts``."""
         words = self.words
@@ -125,7 +153,7 @@ class Passages:
         return words.first_bytes[words.offsets[texts] + first], end
 
 
-def _batch(wide: dict[str, np.ndarray], **places: np.ndarray) -> pa.RecordBatch:
+def place_batch(wide: dict[str, np.ndarray], **places: np.ndarray) -> pa.RecordBatch:
     """Some columns as they are, followed by places within a text as 32-bit integers."""
     return pa.record_batch(wide | {name: value.astype(np.int32) for name, value in places.items()})
 
@@ -144,7 +172,7 @@ def signature_rows(
     from_word = (centre - settings.width + 1).clip(0)
     to_word = np.minimum(np.maximum(centre, last), passages.counts[texts] - 1)
     from_byte, to_byte = passages.byte_range(texts, from_word, to_word)
-    return _batch(
+    return place_batch(
         {"key": keys, "doc_id": docs["doc_id"].to_numpy()[texts]},
         centre=centre,
         first=first,
@@ -206,7 +234,7 @@ class Verification:
         runs, region, first, last, source_first = self._stretches()
         start_byte, end_byte = self._bytes(region, first, last)
         from_word = self._of("from_word")[region]
-        return _batch(
+        return place_batch(
             {
                 "doc_id": self._of("doc_id")[region],
                 "source_doc_id": self._of("source_doc_id")[region],
@@ -219,22 +247,6 @@ class Verification:
             source_start_word=self._of("source_from_word")[region] + source_first,
         )
 
-    def unmatched(self) -> pa.RecordBatch:
-        """The other passages in the form of ``signature_rows``, keyed by their fingerprints."""
-        runs, _, first, last, _ = self._stretches()
-        rest = ~self._similar
-        rest[self._similar] = np.repeat(first > last, np.diff(runs))
-        region, place = self._region[rest], self._place[rest]
-        word = self._of("from_word")[region] + place
-        from_byte, to_byte = self._bytes(region, place, place)
-        keys = self._own.fingerprints[self._here[rest]]
-        return _batch(
-            {"key": keys, "doc_id": self._of("doc_id")[region]},
-            **dict.fromkeys(("centre", "first", "last", "from_word"), word),
-            from_byte=from_byte,
-            to_byte=to_byte,
-        )
-
     def _stretches(self) -> tuple[np.ndarray, ...]:
         """Each unbroken run of similar passages: offset, region, trimmed ends and source start."""
         similar = np.flatnonzero(self._similar)

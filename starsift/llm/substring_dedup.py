@@ -5,14 +5,14 @@
    million documents thus makes a million pairs, and not a million squared.
 3. Runs that line up with the same source are joined into regions. Just those excerpts are fetched,
    and every passage in them is verified by its true Jaccard similarity.
-4. Passages that fail are paired once more by an exact fingerprint, so that verbatim copies still
-   find each other when a dissimilar passage came first with their signature.
+4. Passages that this leaves uncovered are searched for exactly, at every shift, among all passages
+   that share any signature with another document. A prefix filter spares only such comparisons as
+   cannot cover another word. Sources are tried in growing numbers until none is left.
 
-Where a text says one word or line over and over, its runs line up in many ways. Only one is tried,
-so parts of a copy of such a text can be missed.
+So what comes first with a signature does not decide whether a repeat is found.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starsift.functions.arrays import bind
 from starsift.llm import corpus
 from starsift.llm.kernels.compact_windows import Settings, Verification, signature_rows
+from starsift.llm.kernels.passage_probes import BLOCK_WORDS, posting_rows, probe_rows, span_rows
 from starsift.llm.kernels.ragged import SLICE_BYTES, slices
 from starsift.llm.steps import Steps
 from starsift.plans.top import top_per_group
@@ -34,10 +35,15 @@ _REGION_WORDS = 1024
 # Signatures are shuffled so many at a time, which bounds the disk that they take.
 _SIGNATURES_PER_TURN = 3
 
-_RUN = (
-    "key long, doc_id long, centre int, first int, last int, from_word int, from_byte int, "
-    "to_byte int"
-)
+# A probe meets about this many of its postings at first, and then ever more by this factor.
+_FIRST_SOURCES = 4
+_SOURCE_GROWTH = 16
+
+_EXCERPT_COLUMNS = ("doc_id", "from_word", "from_byte", "to_byte")
+_EXCERPT = "from_word int, from_byte int, to_byte int"
+_RUN = f"key long, doc_id long, centre int, first int, last int, {_EXCERPT}"
+_POSTING = f"key long, doc_id long, fewest int, {_EXCERPT}"
+_PROBE = f"key long, doc_id long, postings long, first_bare int, last_bare int, {_EXCERPT}"
 _SPAN = (
     "doc_id long, source_doc_id long, similarity double, start_word int, end_word int, "
     "start_byte int, end_byte int, source_start_word int"
@@ -51,7 +57,8 @@ def repeated_passages(docs: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     ``end_byte`` of the UTF-8 text. In the source it begins at ``source_start_word``. ``similarity``
     is that of its best passage. Stretches with different sources may overlap. A stretch begins and
     ends with a shingle that the source has too, and is at least a passage long. In between, words
-    may be replaced, inserted or deleted.
+    may be replaced, inserted or deleted. Words that many earlier documents have are reported with
+    some of those sources, not with each.
 
     Words are the runs between ASCII white space, with A to Z lower-cased. Texts are read whole;
     null, empty and short ones hold no passage. What a document repeats from itself is not reported.
@@ -62,16 +69,8 @@ def repeated_passages(docs: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
         raise ValueError("a passage needs a shingle, and a similarity above 0 and up to 1")
 
     with Steps(docs.sparkSession) as steps:
-        texts = steps.store(_searched_texts(docs))
-        turns = [
-            _shared_runs(_runs(texts, settings, slice(no, no + _SIGNATURES_PER_TURN)), steps)
-            for no in range(0, settings.signatures, _SIGNATURES_PER_TURN)
-        ]
-        outcomes = _match(reduce(DataFrame.unionByName, turns), texts, settings, steps)
-        unmatched = outcomes.where(F.col("run").isNotNull()).select("run.*")
-        unmatched = _shared_runs(unmatched, steps)
-        outcomes = outcomes.unionByName(_match(unmatched, texts, settings, steps))
-        spans = outcomes.where(F.col("span").isNotNull()).select("span.*")
+        spans, areas = _match_first_runs(docs, settings, steps)
+        spans = _search_the_rest(spans, areas, settings, steps)
         return steps.keep(_stretches(spans, settings))
 
 
@@ -111,35 +110,120 @@ def _searched_texts(docs: DataFrame) -> DataFrame:
     return top_per_group(texts, ["doc_id"], [F.desc("text")], 1).drop("place")
 
 
-def _runs(texts: DataFrame, settings: Settings, signatures: slice) -> DataFrame:
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _apply(kernel: Callable, texts: DataFrame, schema: str, *arguments) -> DataFrame:
+    """The rows that ``kernel`` makes of a bounded amount of ``text`` at a time."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], SLICE_BYTES // 2):
-                yield signature_rows(batch[rows], settings, signatures)
+                yield kernel(batch[rows], *arguments)
 
-    return texts.mapInArrow(sign, _RUN)
+    return texts.mapInArrow(apply, schema)
 
 
-def _match(runs: DataFrame, texts: DataFrame, settings: Settings, steps: Steps) -> DataFrame:
-    """Verify each run against the first of its key. A row is a ``span`` or an unmatched ``run``."""
+def _verified(regions: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
+    return Verification(regions, settings).spans()
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], SLICE_BYTES // 2):
-                done = Verification(batch[rows], settings)
-                spans, runs = done.spans().to_struct_array(), done.unmatched().to_struct_array()
-                yield pa.record_batch({"span": spans, "run": pa.nulls(len(spans), runs.type)})
-                yield pa.record_batch({"span": pa.nulls(len(runs), spans.type), "run": runs})
 
-    regions = steps.store(_regions(runs, steps))
+def _with_excerpts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``source_text`` and ``text`` that lie between the bytes of each side."""
     # Both joins take the texts in the same shape, so Spark shuffles them once.
     whole = texts.toDF("whole_id", "whole_text")
     for side in ("source_", ""):
         first, stop = F.col(f"{side}from_byte"), F.col(f"{side}to_byte")
         excerpt = F.substr("whole_text", first + 1, stop - first).alias(f"{side}text")
-        with_text = regions.join(whole, F.col(f"{side}doc_id") == F.col("whole_id"))
-        regions = with_text.select(*regions.columns, excerpt)
-    return steps.store(regions.mapInArrow(verify, f"span struct<{_SPAN}>, run struct<{_RUN}>"))
+        with_text = pairs.join(whole, F.col(f"{side}doc_id") == F.col("whole_id"))
+        pairs = with_text.select(*pairs.columns, excerpt)
+    return pairs
+
+
+def _match_first_runs(docs: DataFrame, settings: Settings, steps: Steps) -> tuple[DataFrame, ...]:
+    """The spans that repeat the first run of a key, and the texts with ``areas`` of shared runs."""
+    with Steps(docs.sparkSession) as passing:
+        texts, turns = passing.store(_searched_texts(docs)), []
+        for no in range(0, settings.signatures, _SIGNATURES_PER_TURN):
+            some = slice(no, no + _SIGNATURES_PER_TURN)
+            turns.append(_shared_runs(_apply(signature_rows, texts, _RUN, settings, some), passing))
+        runs = reduce(DataFrame.unionByName, turns)
+        regions = _with_excerpts(passing.store(_regions(runs, passing)), texts)
+        spans = steps.store(_apply(_verified, regions, _SPAN, settings))
+        areas = runs.groupBy("doc_id", F.floor(F.col("first") / BLOCK_WORDS)).agg(
+            F.min("first").alias("first"), F.max("last").alias("last")
+        )
+        areas = _per_document(areas, "areas", "first", "last")
+        return spans, steps.store(texts.join(areas, "doc_id"))
+
+
+def _search_the_rest(
+    spans: DataFrame, areas: DataFrame, settings: Settings, steps: Steps
+) -> DataFrame:
+    """``spans``, and more for all other words that one of these areas repeats from another."""
+    texts, postings = areas.drop("areas"), _shared_postings(areas, settings, steps)
+    seen = _per_document(postings.where("later"), "seen", "key", "postings", "fewest")
+    covered = _per_document(_covered(spans, settings), "covered", "start_word", "end_word")
+    docs = texts.join(seen, "doc_id").join(covered, "doc_id", "left")
+    probes = _apply(probe_rows, docs, _PROBE, settings)
+    probes, most = steps.store_and_measure(probes, F.max("postings"))
+
+    # A hash spreads the postings of a key over their ranks, so no task has to sort them all.
+    share = F.pmod(F.xxhash64(*_EXCERPT_COLUMNS), F.lit(2**40)) / 2**40
+    source_columns = [f"source_{name}" for name in _EXCERPT_COLUMNS]
+    sources = postings.select("key", share * F.col("postings"), *_EXCERPT_COLUMNS)
+    sources = sources.toDF("key", "rank", *source_columns)
+    closed = F.expr("doc_id = covered_id AND start_word <= first_bare AND last_bare < end_word")
+    tried, limit = 0, _FIRST_SOURCES
+    while tried < most:
+        pairs = steps.store(
+            probes.join(sources.where(f"rank >= {tried} AND rank < {limit}"), "key")
+            .where("doc_id > source_doc_id")
+            .select(*_EXCERPT_COLUMNS, *source_columns)
+            .distinct()
+        )
+        found = _apply(span_rows, _with_excerpts(pairs, texts), _SPAN, settings)
+        spans = spans.unionByName(steps.store(found))
+        tried, limit = limit, limit * _SOURCE_GROWTH
+        if tried < most:
+            covered = _covered(spans, settings).withColumnRenamed("doc_id", "covered_id")
+            probes = probes.where(F.col("postings") > tried).join(covered, closed, "anti")
+            probes, most = steps.store_and_measure(probes, F.max("postings"))
+    return spans
+
+
+def _shared_postings(areas: DataFrame, settings: Settings, steps: Steps) -> DataFrame:
+    """The shingles that several documents have in their areas, ``later`` in all but the first."""
+    postings = _apply(posting_rows, areas, _POSTING, settings)
+    keys = steps.store(
+        postings.groupBy("key")
+        .agg(
+            F.count("*").alias("postings"),
+            F.min("fewest").alias("fewest"),
+            F.min("doc_id").alias("first_id"),
+            F.max("doc_id").alias("last_id"),
+        )
+        .where("first_id < last_id")
+        .drop("last_id")
+    )
+    return steps.store(
+        postings.drop("fewest")
+        .join(keys.hint("shuffle_hash"), "key")
+        .withColumn("later", F.col("doc_id") > F.col("first_id"))
+        .drop("first_id")
+    )
+
+
+def _per_document(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+    lists = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias(name))
+    # In memory the lists are many times their stored size, so they must not be broadcast.
+    return lists.hint("merge")
+
+
+def _covered(spans: DataFrame, settings: Settings) -> DataFrame:
+    """The stretches of each document that are repeats, whatever their source."""
+    return (
+        _number_chains(_stretches(spans, settings))
+        .groupBy("doc_id", "chain")
+        .agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"))
+    )
 
 
 def _shared_runs(runs: DataFrame, steps: Steps) -> DataFrame:
