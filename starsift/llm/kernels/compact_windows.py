@@ -12,13 +12,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from starsift.llm.kernels.ragged import offsets_of, ranges, run_offsets
+from starsift.llm.kernels.ragged import offsets_of, ranges, row_numbers, run_offsets
 from starsift.llm.kernels.words import WHITE_SPACE, scramble, shingle_sequences, split_words
 
+# Text whose working arrays stay in the processor's cache over the many passes that read them.
+CACHED_BYTES = 512 * 1024
+
+# A run is shared if another document has its key within the same set of so many signatures.
+SIGNATURES_PER_SET = 3
+
 _PLACE_BITS = np.uint64(31)
 _PLACE_MASK = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
-_ROWS_PER_SORT = 8192
+_ROWS_PER_SORT = 1024
 
 # A text that repeats itself keeps one signature for long. Cutting such runs keeps excerpts short.
 _LONGEST_RUN = 256
@@ -44,7 +51,7 @@ class Settings(NamedTuple):
         return self.passage_words - self.shingle_words + 1
 
 
-def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+def sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """``combine`` over every ``width`` consecutive values, by doubling."""
     count, covered, result = max(0, len(values) - width + 1), 0, None
     for bit in range(width.bit_length()):
@@ -71,6 +78,16 @@ class Passages:
         """The place of every passage."""
         return ranges(self.offsets[:-1], self.counts)
 
+    @cached_property
+    def _places(self) -> np.ndarray:
+        return np.arange(len(self.shingles), dtype=np.uint64)
+
+    @cached_property
+    def _is_start(self) -> np.ndarray:
+        marks = np.zeros(len(self.shingles), bool)
+        marks[self.starts] = True
+        return marks
+
     def compact_windows(self, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """Each window's first passage and tree node under one hash function, in text order.
 
@@ -80,13 +97,13 @@ class Passages:
         """
         priorities = scramble(self.shingles, seed)
         priorities <<= _PLACE_BITS
-        priorities |= np.arange(len(priorities), dtype=np.uint64)
-        ancestors = _sliding(np.minimum, priorities, self.settings.width).take(self.starts)
-        opens = np.empty(len(ancestors), bool)
-        opens[1:] = (ancestors[1:] ^ ancestors[:-1]) > _PLACE_MASK
-        opens[offsets_of(self.counts)[:-1][self.counts > 0]] = True
+        priorities |= self._places
+        ancestors = sliding(np.minimum, priorities, self.settings.width)
+        opens = self._is_start[: len(ancestors)].copy()
+        opens[1:] &= (ancestors[1:] ^ ancestors[:-1]) > _PLACE_MASK
+        opens[self.offsets[:-1][self.counts > 0]] = True
         firsts = np.flatnonzero(opens)
-        return self.starts[firsts], (ancestors[firsts] & _PLACE_MASK).view(np.int64)
+        return firsts, (ancestors[firsts] & _PLACE_MASK).view(np.int64)
 
     def signature_runs(self, signature: int) -> tuple[np.ndarray, ...]:
         """The signature, centre, first and last passage of each run of passages that share one.
@@ -115,16 +132,26 @@ class Passages:
     @cached_property
     def fingerprints(self) -> np.ndarray:
         """For the passage at every place, a hash that only its verbatim copies share."""
-        return _sliding(np.add, self.shingles, self.settings.width).view(np.int64)
+        return sliding(np.add, self.shingles, self.settings.width).view(np.int64)
+
+    @cached_property
+    def salted(self) -> np.ndarray:
+        """Every shingle, changed so that it equals only those in a text of the same number."""
+        return self.shingles + scramble(row_numbers(self.offsets).view(np.uint64))
 
     @cached_property
     def counted_from(self) -> np.ndarray:
         """For every shingle, the first passage that holds it and no equal one before it."""
-        order = np.argsort(self.shingles, kind="stable")
-        again = np.flatnonzero(np.diff(self.shingles[order]) == 0)
-        after = np.zeros(len(order), np.int64)
+        # A quick sort by part of the hash leaves few shingles for the stable sort by all of it.
+        rough = np.sort(self.salted << _PLACE_BITS | self._places)
+        alike = np.zeros(len(rough) + 1, bool)
+        alike[1:-1] = (rough[1:] ^ rough[:-1]) <= _PLACE_MASK
+        order = (rough[alike[1:] | alike[:-1]] & _PLACE_MASK).view(np.int64)
+        order = order[np.argsort(self.salted[order], kind="stable")]
+        again = np.flatnonzero(np.diff(self.salted[order]) == 0)
+        after = np.zeros(len(rough), np.int64)
         after[order[again + 1]] = order[again] + 1
-        return np.maximum(after, np.arange(len(order)) - self.settings.width + 1)
+        return np.maximum(after, np.arange(len(after)) - self.settings.width + 1)
 
     def distinct_among(self, places: np.ndarray) -> np.ndarray:
         """For the passage at every place, how many of its distinct shingles are at ``places``."""
@@ -143,7 +170,7 @@ class Passages:
         width = self.settings.width
         sizes = np.full(len(self.shingles) + width - 1, width, np.int32)
         sizes[self.starts + width - 1] = self.sizes[self.starts]
-        return _sliding(np.minimum, sizes, width)
+        return sliding(np.minimum, sizes, width)
 
     def byte_range(self, texts: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple:
         """The bytes from passage ``first`` to the end of ``last``, all counted within ``texts``."""
@@ -158,15 +185,16 @@ def place_batch(wide: dict[str, np.ndarray], **places: np.ndarray) -> pa.RecordB
     return pa.record_batch(wide | {name: value.astype(np.int32) for name, value in places.items()})
 
 
-def signature_rows(
-    docs: pa.RecordBatch, settings: Settings, signatures: slice = slice(None)
-) -> pa.RecordBatch:
+def signature_rows(docs: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
     """A row per run of passages, with the bytes of every passage that could share its centre."""
     passages = Passages(docs["text"].to_pylist(), settings)
-    runs = np.hstack([passages.signature_runs(no) for no in range(settings.signatures)[signatures]])
+    runs = [passages.signature_runs(no) for no in range(settings.signatures)]
+    sets = np.arange(len(runs)).repeat([len(keys) for keys, *_ in runs]) // SIGNATURES_PER_SET
+    runs = [sets, *map(np.concatenate, zip(*runs))]
     # Where a text repeats itself, several signatures give the very same long runs.
-    long = runs[3] - runs[2] >= settings.width
-    keys, *places = np.hstack([runs[:, ~long], np.unique(runs[:, long], axis=1)])
+    long = runs[4] - runs[3] >= settings.width
+    once = np.unique([column[long] for column in runs], axis=1)
+    sets, keys, *places = (np.append(column[~long], rest) for column, rest in zip(runs, once))
     texts = np.searchsorted(passages.offsets, places[0], "right") - 1
     centre, first, last = (place - passages.offsets[texts] for place in places)
     from_word = (centre - settings.width + 1).clip(0)
@@ -174,6 +202,7 @@ def signature_rows(
     from_byte, to_byte = passages.byte_range(texts, from_word, to_word)
     return place_batch(
         {"key": keys, "doc_id": docs["doc_id"].to_numpy()[texts]},
+        signature_set=sets,
         centre=centre,
         first=first,
         last=last,
@@ -185,21 +214,23 @@ def signature_rows(
 
 def _jaccard(left: Passages, here: np.ndarray, right: Passages, there: np.ndarray) -> np.ndarray:
     """The similarity of the shingle sets of each pair of passages."""
-
-    def distinct(rows: np.ndarray) -> np.ndarray:
-        rows.sort(axis=1)
-        return 1 + (rows[:, 1:] != rows[:, :-1]).sum(axis=1)
-
-    similarity, within = np.ones(len(here)), np.arange(left.settings.width)
+    similarity, width = np.ones(len(here)), left.settings.width
     unequal = np.flatnonzero(left.fingerprints[here] != right.fingerprints[there])
     for start in range(0, len(unequal), _ROWS_PER_SORT):
         rows = unequal[start : start + _ROWS_PER_SORT]
-        a, b = left.shingles[here[rows, None] + within], right.shingles[there[rows, None] + within]
-        union = distinct(np.hstack([a, b]))
-        similarity[rows] = (distinct(a) + distinct(b) - union) / union
+        sides = ((left, here[rows]), (right, there[rows]))
+        both = np.hstack([sliding_window_view(side.shingles, width)[at] for side, at in sides])
+        both.sort(axis=1)
+        union = 1 + np.count_nonzero(both[:, 1:] != both[:, :-1], axis=1)
+        similarity[rows] = (sum(side.sizes[at] for side, at in sides) - union) / union
     return similarity
 
 
+def verified_spans(regions: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
+    """The spans of these regions whose passages are similar to their source's."""
+    return Verification(regions, settings).spans()
+
+
 class Verification:
     """Each candidate passage of some regions, compared with its source's ``shift`` words earlier.
 

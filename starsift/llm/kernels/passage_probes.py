@@ -5,49 +5,110 @@ them. The rarest handful are the passage's probes. They are looked up among the
 what block of which text holds a shingle, and the two blocks are then compared at every shift.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-
-from starsift.llm.kernels.compact_windows import Passages, Settings, place_batch
-from starsift.llm.kernels.ragged import offsets_of, row_numbers, run_offsets
-from starsift.llm.kernels.words import scramble
+from numpy.lib.stride_tricks import sliding_window_view
+
+from starsift.llm.kernels.compact_windows import (
+    CACHED_BYTES,
+    Passages,
+    Settings,
+    place_batch,
+    sliding,
+)
+from starsift.llm.kernels.packs import grouped, records_of, unpack
+from starsift.llm.kernels.ragged import (
+    from_binary_rows,
+    offsets_of,
+    row_numbers,
+    run_offsets,
+    slices,
+)
 
 BLOCK_WORDS = 32
 
+AREA = np.dtype([("first", "<i4"), ("last", "<i4")])
+
+_TOTAL = np.dtype(
+    [(name, "<i8") for name in ("key", "first_id", "last_id", "postings")]
+    + [("fewest", "<i4"), ("sheet", "<i4")]
+)
+
 _PASSAGES_PER_SORT = 8192
 
+# Shingles that are compared each with each in one go, over several pairs of excerpts.
+_COMPARISONS = 1 << 18
+
 # Keeps a bound that is a whole number from being rounded up to the next.
 _ROUNDING = 1e-9
 
 
-def posting_rows(docs: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
-    """A row per shingle in the ``areas`` of each text.
+def totals_of_sheet(docs: pa.RecordBatch, settings: Settings) -> np.ndarray:
+    """For each shingle in the ``areas`` of a sheet's texts, its postings and their range of ids.
 
     ``fewest`` is the least number of distinct shingles in a passage that holds this one.
     """
-    passages = Passages(docs["text"].to_pylist(), settings)
-    owners, areas = _elements(docs["areas"])
-    starts, stops = (passages.offsets[owners] + areas[edge] for edge in ("first", "last"))
-    places = np.flatnonzero(_within(starts, stops + settings.width, len(passages.shingles)))
-    texts = row_numbers(passages.offsets)[places]
-    return place_batch(
-        {
-            "key": passages.shingles[places].view(np.int64),
-            "doc_id": docs["doc_id"].to_numpy()[texts],
-        },
-        fewest=passages.fewest_around[places],
-        **_excerpts(passages, texts, places),
-    )
-
-
-def probe_rows(docs: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
+    parts = []
+    for some, passages, places in _posted(docs, settings):
+        ids = some["doc_id"].to_numpy().repeat(np.diff(passages.offsets))
+        columns = (passages.shingles.view(np.int64), ids, passages.fewest_around)
+        parts.append([column[places] for column in columns])
+    keys, ids, fewest = map(np.concatenate, zip(*parts))
+    totals = _summed(*grouped(keys), keys, ids, ids, np.ones_like(keys), fewest)
+    totals["sheet"] = docs["sheet"][0].as_py()
+    return totals
+
+
+def totals_of_corpus(questions: pa.Table) -> np.ndarray:
+    """The totals of the shingles that several documents have, for every sheet that has one."""
+    parts = unpack(questions, _TOTAL)
+    *columns, sheets = (parts[name].copy() for name in _TOTAL.names)
+    order, offsets = grouped(columns[0])
+    totals, owners = _summed(order, offsets, *columns), row_numbers(offsets)
+    shared = (totals["first_id"] < totals["last_id"])[owners]
+    totals = totals.take(owners[shared])
+    totals["sheet"] = sheets[order[shared]]
+    return totals
+
+
+def probed_totals(answers: pa.Table, probes: pa.Table) -> np.ndarray:
+    """The totals of just those shingles that are some probe's ``key``."""
+    totals = unpack(answers, _TOTAL)
+    probed = pc.is_in(pa.array(totals["key"]), probes["key"])
+    return totals.take(np.flatnonzero(probed.to_numpy(zero_copy_only=False)))
+
+
+def posting_rows(docs: pa.RecordBatch, answers: pa.Table, settings: Settings) -> pa.Table:
+    """A row per place in the ``areas`` of a sheet's texts whose shingle is in ``answers``."""
+    (index, totals), parts = _indexed(answers), []
+    for some, passages, places in _posted(docs, settings):
+        entry = index.get_indexer(passages.shingles[places].view(np.int64))
+        places, found = places[entry >= 0], totals.take(entry[entry >= 0])
+        texts = row_numbers(passages.offsets)[places]
+        wide = {name: found[name] for name in ("key", "postings")}
+        wide["doc_id"] = some["doc_id"].to_numpy()[texts]
+        parts.append(place_batch(wide, **_excerpts(passages, texts, places)))
+    return pa.Table.from_batches(parts)
+
+
+def probe_rows(docs: pa.RecordBatch, answers: pa.Table, settings: Settings) -> pa.Table:
     """The probes of every passage that could add to the ``covered`` stretches of its text.
 
-    ``seen`` lists the shingles that earlier texts have too. A probe has done its work once the
-    words from ``first_bare`` to ``last_bare`` are covered.
+    ``answers`` has the totals of the sheet's shingles. A probe has done its work once the words
+    from ``first_bare`` to ``last_bare`` are covered.
     """
-    search = _OpenPassages(docs, settings)
+    index, totals = _indexed(answers)
+    return pa.Table.from_batches(
+        _probes(some, _OpenPassages(some, passages, places, index, totals))
+        for some, passages, places in _posted(docs, settings)
+    )
+
+
+def _probes(docs: pa.RecordBatch, search: "_OpenPassages") -> pa.RecordBatch:
     passages = search.passages
     parts = np.array_split(np.arange(len(search.open)), len(search.open) // _PASSAGES_PER_SORT + 1)
     rows, places = np.hstack([search.probes(part) for part in parts])
@@ -74,9 +135,14 @@ def probe_rows(docs: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
 def span_rows(pairs: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
     """The spans of each ``text`` whose passages are similar to any passage of ``source_text``."""
     own, source = (Passages(pairs[name].to_pylist(), settings) for name in ("text", "source_text"))
-    spans = [(row, *span) for row in range(len(pairs)) for span in _spans(own, source, row)]
-    *places, similarity = np.array(spans, float).reshape(-1, 5).T
-    rows, first, last, source_first = np.array(places, np.int64)
+    firsts, lasts, counterparts, similarities = _similar_passages(own, source)
+    texts = np.searchsorted(own.offsets, firsts, "right") - 1
+    gaps = np.zeros(len(firsts), bool)
+    gaps[1:] = firsts[1:] > np.maximum.accumulate(lasts)[:-1] + settings.shingle_words
+    chains = run_offsets(texts, gaps.cumsum())[:-1]
+    rows, similarity = texts[chains], np.maximum.reduceat(similarities, chains)
+    first, last = [firsts[chains], np.maximum.reduceat(lasts, chains)] - own.offsets[rows]
+    source_first = counterparts[chains] - source.offsets[rows]
 
     def of(column: str) -> np.ndarray:
         return pairs[column].to_numpy()[rows]
@@ -95,18 +161,28 @@ def span_rows(pairs: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
 class _OpenPassages:
     """The passages that have bare words, and enough shingles from earlier texts to be repeats."""
 
-    def __init__(self, docs: pa.RecordBatch, settings: Settings):
-        passages = self.passages = Passages(docs["text"].to_pylist(), settings)
+    def __init__(
+        self,
+        docs: pa.RecordBatch,
+        passages: Passages,
+        posted: np.ndarray,
+        index: pd.Index,
+        totals: np.ndarray,
+    ):
+        self.passages, settings = passages, passages.settings
         texts, word_offsets = row_numbers(passages.offsets), passages.words.offsets
         self._word = np.arange(len(texts)) + (word_offsets - passages.offsets)[texts]
 
-        owners, seen = _elements(docs["seen"])
-        salts = scramble(np.arange(len(docs), dtype=np.uint64))
-        listed = pa.array(seen["key"].view(np.uint64) + salts[owners])
-        entry = pc.index_in(passages.shingles + salts[texts], listed).fill_null(-1).to_numpy()
-        self.postings = np.append(seen["postings"], 0)[entry]
-        self._fewest = np.append(seen["fewest"], settings.width)[entry]
-        known = np.flatnonzero(self.postings)
+        entry = index.get_indexer(passages.shingles.view(np.int64))
+        seen = (entry >= 0) & (totals["first_id"][entry] < docs["doc_id"].to_numpy()[texts])
+        # Outside the areas, a shingle counts only if the same text has it inside one too.
+        outside = seen.copy()
+        outside[posted] = False
+        twins = posted[np.isin(entry[posted], entry[outside], kind="table")]
+        seen[outside] = np.isin(passages.salted[outside], passages.salted[twins])
+        known = np.flatnonzero(seen)
+        self.postings = np.where(seen, totals["postings"][entry], 0)
+        self._fewest = np.where(seen, totals["fewest"][entry], settings.width)
         self._shared = passages.distinct_among(known)
 
         starts = passages.starts
@@ -114,7 +190,7 @@ class _OpenPassages:
         first = self._word[known[np.searchsorted(known, starts)]]
         last = self._word[known[np.searchsorted(known, starts + settings.width) - 1]]
         stop = last + settings.shingle_words
-        chains = run_offsets(_within(first, stop, word_offsets[-1]))
+        chains = run_offsets(_within(first, stop, word_offsets[-1]), row_numbers(word_offsets))
         longest = np.diff(chains)[np.searchsorted(chains, first, "right") - 1]
 
         owners, covered = _elements(docs["covered"])
@@ -153,42 +229,119 @@ class _OpenPassages:
         return rows[row], places[row, column]
 
 
-def _spans(own: Passages, source: Passages, text: int) -> list[tuple]:
-    """Each span's first and last shared shingle, its start in the source and its similarity."""
-    settings, width = own.settings, own.settings.width
-    here, there = (slice(*side.offsets[text : text + 2]) for side in (own, source))
-    equal = own.shingles[here, None] == source.shingles[there]
-    common = np.flatnonzero(equal.any(axis=1))
-    starts = np.arange(own.counts[text])[:, None]
-    counted = (own.counted_from[here][common] - here.start <= starts) & (starts <= common)
-    sizes = own.sizes[here][: len(starts)]
-    possible = counted.sum(axis=1) / sizes >= settings.similarity
-    if not possible.any():
-        return []
-
-    met = np.zeros((len(common), equal.shape[1] + 1), np.int32)
-    np.cumsum(equal[common], axis=1, out=met[:, 1:])
-    held = (met[:, width:] > met[:, :-width]).astype(float)
-    overlap = counted[possible].astype(float) @ held
-    jaccard = overlap / (sizes[possible, None] + source.sizes[there][: held.shape[1]] - overlap)
-    jaccard[jaccard < settings.similarity] = 0
-    similar = jaccard.any(axis=1)
-    if not similar.any():
-        return []
-
-    starts, jaccard = starts[possible][similar], jaccard[similar]
-    shared = (jaccard @ held.T > 0) & (starts <= common) & (common < starts + width)
-    heads = shared.argmax(axis=1)
-    firsts, lasts = common[heads], common[::-1][shared[:, ::-1].argmax(axis=1)]
-    order = np.argsort(firsts, kind="stable")
-    reach = np.maximum.accumulate(lasts[order]) + settings.shingle_words
-    spans = []
-    for chain in np.split(order, np.flatnonzero(firsts[order][1:] > reach[:-1]) + 1):
-        opening = chain[0]
-        first, partner = firsts[opening], (jaccard[opening] * held[heads[opening]]).argmax()
-        counterpart = partner + equal[first, partner:].argmax()
-        spans.append((first, lasts[chain].max(), counterpart, jaccard[chain].max()))
-    return spans
+def _posted(docs: pa.RecordBatch, settings: Settings) -> Iterator[tuple]:
+    """Some texts at a time, with their passages and the places of the shingles in their areas."""
+    for rows in slices(docs["text"], CACHED_BYTES):
+        some = docs[rows]
+        passages = Passages(some["text"].to_pylist(), settings)
+        areas, offsets = from_binary_rows(some["areas"], AREA)
+        starts, stops = [areas["first"], areas["last"]] + passages.offsets[row_numbers(offsets)]
+        within = _within(starts, stops + settings.width, len(passages.shingles))
+        yield some, passages, np.flatnonzero(within)
+
+
+def _summed(order: np.ndarray, offsets: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """One total per group of partial totals, whose fields are given as ``columns``."""
+    keys, first_ids, last_ids, postings, fewest = columns
+    heads = offsets[:-1]
+    return records_of(
+        _TOTAL,
+        key=keys[order[heads]],
+        first_id=np.minimum.reduceat(first_ids[order], heads),
+        last_id=np.maximum.reduceat(last_ids[order], heads),
+        postings=np.add.reduceat(postings[order], heads),
+        fewest=np.minimum.reduceat(fewest[order], heads),
+        sheet=0,
+    )
+
+
+def _indexed(answers: pa.Table) -> tuple[pd.Index, np.ndarray]:
+    """The totals sent to a sheet, by key. A sheet that asked in parts has some of them twice."""
+    totals = unpack(answers, _TOTAL)
+    index = pd.Index(totals["key"].copy())
+    if index.is_unique:
+        return index, totals
+    once = np.flatnonzero(~index.duplicated())
+    return index[once], totals.take(once)
+
+
+def _similar_passages(own: Passages, source: Passages) -> list[np.ndarray]:
+    """What ``_compare`` finds in all pairs of texts, in order of the first shared shingle."""
+    codes = pa.array(np.append(own.salted, source.salted)).dictionary_encode().indices.to_numpy()
+    own_codes, source_codes = np.split(codes, [len(own.salted)])
+    here, there = _Side(own, own_codes, source_codes), _Side(source, source_codes, own_codes)
+    pairs = np.flatnonzero(here.counts * there.counts)
+    # Pairs of like shape are compared together, so that little of the work is padding.
+    pairs = pairs[np.lexsort((there.counts[pairs], here.counts[pairs] // 16))]
+    step = max(1, _COMPARISONS // (BLOCK_WORDS + 3 * own.settings.width) ** 2)
+    parts = [(*np.empty((3, 0), np.int64), np.empty(0))]
+    for start in range(0, len(pairs), step):
+        parts.append(_compare(here, there, pairs[start : start + step]))
+    columns = [np.concatenate(column) for column in zip(*parts)]
+    order = np.argsort(columns[0], kind="stable")
+    return [column[order] for column in columns]
+
+
+class _Side:
+    """Per text, the range of the passages that have enough of their shingles in its partner.
+
+    ``codes`` number the shingles, alike only where a text and its partner have the same one.
+    """
+
+    def __init__(self, passages: Passages, codes: np.ndarray, partner_codes: np.ndarray):
+        self.passages, self.codes, starts = passages, codes, passages.starts
+        common = np.flatnonzero(np.isin(codes, partner_codes, kind="table"))
+        shares = passages.distinct_among(common)[starts] / passages.sizes[starts]
+        starts = starts[shares >= passages.settings.similarity]
+        offsets = np.searchsorted(starts, passages.offsets)
+        texts = np.flatnonzero(np.diff(offsets))
+        self._firsts, self.counts = np.zeros((2, len(passages.counts)), np.int64)
+        self._firsts[texts] = starts[offsets[texts]]
+        self.counts[texts] = starts[offsets[texts + 1] - 1] - self._firsts[texts] + 1
+
+    def padded(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles' places and the passages' sizes in these ranges, infinite for padding."""
+        passages, most = self.passages, self.counts[texts].max()
+        places = self._firsts[texts, None] + np.arange(most + passages.settings.width - 1)
+        places = np.minimum(places, len(self.codes) - 1)
+        real = np.arange(most) < self.counts[texts, None]
+        return places, np.where(real, passages.sizes[places[:, :most]], np.inf).astype(np.float32)
+
+
+def _compare(own: _Side, source: _Side, pairs: np.ndarray) -> tuple:
+    """Every passage in the ranges of these pairs against every passage in its source's range.
+
+    Gives, for each passage that is similar to any, its first and last shared shingle, the first
+    one's place in the source, and the greatest similarity. Single precision holds only counts.
+    """
+    width, threshold = own.passages.settings.width, own.passages.settings.similarity
+    (here, sizes), (there, source_sizes) = own.padded(pairs), source.padded(pairs)
+    equal = source.codes[there.T.copy(), None] == own.codes[here]
+    held = sliding(np.logical_or, equal, width).transpose(1, 2, 0)
+    weights = held.astype(np.float32)
+    shingles = np.arange(here.shape[1], dtype=np.int32)
+    starts = shingles[: sizes.shape[1], None]
+    inside = (starts <= shingles) & (shingles < starts + width)
+    counted_from = (own.passages.counted_from[here] - here[:, :1]).astype(np.int32)
+    overlap = (inside & (counted_from[:, None] <= starts)).astype(np.float32) @ weights
+
+    best = overlap.max(axis=2).astype(float)
+    least_union = np.maximum(sizes + source_sizes.min(axis=1, keepdims=True) - best, sizes)
+    pair, start = np.nonzero(best / least_union >= threshold)
+    common = overlap[pair, start]
+    jaccard = np.divide(common, source_sizes[pair] + sizes[pair, start, None] - common, dtype=float)
+    similar = np.zeros_like(overlap)
+    similar[pair, start] = jaccard >= threshold
+    shared = (inside & (similar @ weights.transpose(0, 2, 1) > 0))[pair, start]
+
+    first, last = shared.argmax(axis=1), shingles[-1] - shared[:, ::-1].argmax(axis=1)
+    similarity = jaccard.max(axis=1)
+    jaccard *= held[pair, first]
+    partner = there[pair, jaccard.argmax(axis=1)]
+    first, last = here[pair, first], here[pair, last]
+    matches = sliding_window_view(source.codes, width)[partner] == own.codes[first, None]
+    found = (first, last, partner + matches.argmax(axis=1), similarity)
+    return tuple(column[similarity >= threshold] for column in found)
 
 
 def _excerpts(passages: Passages, texts: np.ndarray, places: np.ndarray) -> dict[str, np.ndarray]:

@@ -10,10 +10,15 @@
    cannot cover another word. Sources are tried in growing numbers until none is left.
 
 So what comes first with a signature does not decide whether a repeat is found.
+
+Signatures and shingles are too many to shuffle as a row each. The texts are dealt into sheets and
+the keys into buckets, both of bounded size. A sheet sums up its keys and sends each bucket one row
+of them, and the bucket answers with what holds for the whole corpus. However common a key is, its
+bucket thus gets it about once per sheet.
 """
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,19 +26,19 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import bind
 from starsift.llm import corpus
-from starsift.llm.kernels.compact_windows import Settings, Verification, signature_rows
-from starsift.llm.kernels.passage_probes import BLOCK_WORDS, posting_rows, probe_rows, span_rows
-from starsift.llm.kernels.ragged import SLICE_BYTES, slices
+from starsift.llm.kernels import passage_probes, shared_runs
+from starsift.llm.kernels.compact_windows import CACHED_BYTES, Settings, verified_spans
+from starsift.llm.kernels.packs import ANSWERS, QUESTIONS, to_buckets, to_sheets
+from starsift.llm.kernels.passage_probes import probed_totals, span_rows
+from starsift.llm.kernels.ragged import run_offsets, slices
 from starsift.llm.steps import Steps
+from starsift.plans.sizing import task_count
 from starsift.plans.top import top_per_group
 
 DEFAULT_SETTINGS = Settings()
 
-# A long match is verified in regions of about this many words.
-_REGION_WORDS = 1024
-
-# Signatures are shuffled so many at a time, which bounds the disk that they take.
-_SIGNATURES_PER_TURN = 3
+# There is one sheet, and one bucket, for so much text.
+_SHEET_BYTES = 4 * 1024 * 1024
 
 # A probe meets about this many of its postings at first, and then ever more by this factor.
 _FIRST_SOURCES = 4
@@ -41,8 +46,12 @@ _SOURCE_GROWTH = 16
 
 _EXCERPT_COLUMNS = ("doc_id", "from_word", "from_byte", "to_byte")
 _EXCERPT = "from_word int, from_byte int, to_byte int"
-_RUN = f"key long, doc_id long, centre int, first int, last int, {_EXCERPT}"
-_POSTING = f"key long, doc_id long, fewest int, {_EXCERPT}"
+_SHARING = "doc_id long, text binary, sheet int, runs binary, areas binary"
+_REGION = (
+    f"doc_id long, source_doc_id long, shift int, first int, last int, {_EXCERPT}, "
+    "source_from_word int, source_from_byte int, source_to_byte int"
+)
+_POSTING = f"key long, postings long, doc_id long, {_EXCERPT}"
 _PROBE = f"key long, doc_id long, postings long, first_bare int, last_bare int, {_EXCERPT}"
 _SPAN = (
     "doc_id long, source_doc_id long, similarity double, start_word int, end_word int, "
@@ -69,8 +78,9 @@ def repeated_passages(docs: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
         raise ValueError("a passage needs a shingle, and a similarity above 0 and up to 1")
 
     with Steps(docs.sparkSession) as steps:
-        spans, areas = _match_first_runs(docs, settings, steps)
-        spans = _search_the_rest(spans, areas, settings, steps)
+        sharing, buckets = _sharing_texts(docs, settings, steps)
+        spans = _match_first_runs(sharing, buckets, settings, steps)
+        spans = _search_the_rest(spans, sharing, buckets, settings, steps)
         return steps.keep(_stretches(spans, settings))
 
 
@@ -110,19 +120,51 @@ def _searched_texts(docs: DataFrame) -> DataFrame:
     return top_per_group(texts, ["doc_id"], [F.desc("text")], 1).drop("place")
 
 
-def _apply(kernel: Callable, texts: DataFrame, schema: str, *arguments) -> DataFrame:
+def _apply(
+    kernel: Callable, texts: DataFrame, schema: str, *arguments, at_once: int = CACHED_BYTES
+) -> DataFrame:
     """The rows that ``kernel`` makes of a bounded amount of ``text`` at a time."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"], SLICE_BYTES // 2):
+            for rows in slices(batch["text"], at_once):
                 yield kernel(batch[rows], *arguments)
 
     return texts.mapInArrow(apply, schema)
 
 
-def _verified(regions: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
-    return Verification(regions, settings).spans()
+def _ask(kernel: Callable, docs: DataFrame, buckets: int, *arguments) -> DataFrame:
+    """The records that ``kernel`` makes of each sheet, or of each part of it that is read."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in pairwise(run_offsets(batch["sheet"].to_numpy())):
+                records = kernel(batch[start:stop], *arguments)
+                yield to_buckets(records, records["key"] % buckets)
+
+    return docs.mapInArrow(ask, QUESTIONS)
+
+
+def _answer(kernel: Callable, questions: DataFrame) -> DataFrame:
+    """The records that ``kernel`` makes of each bucket, addressed to their sheets."""
+
+    def answer(packs: pa.Table) -> pa.Table:
+        return to_sheets(kernel(packs), packs["bucket"][0].as_py())
+
+    return questions.groupBy("bucket").applyInArrow(answer, ANSWERS)
+
+
+def _with_answers(
+    kernel: Callable, docs: DataFrame, answers: DataFrame, schema: str, *arguments
+) -> DataFrame:
+    """The rows that ``kernel`` makes of each sheet that got answers."""
+
+    def apply(sheet: pa.Table, packs: pa.Table) -> pa.Table:
+        if not len(packs):
+            return pa.table({})
+        return kernel(pa.concat_batches(sheet.to_batches()), packs, *arguments)
+
+    return docs.groupBy("sheet").cogroup(answers.groupBy("sheet")).applyInArrow(apply, schema)
 
 
 def _with_excerpts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -137,33 +179,51 @@ def _with_excerpts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs
 
 
-def _match_first_runs(docs: DataFrame, settings: Settings, steps: Steps) -> tuple[DataFrame, ...]:
-    """The spans that repeat the first run of a key, and the texts with ``areas`` of shared runs."""
+def _sharing_texts(docs: DataFrame, settings: Settings, steps: Steps) -> tuple[DataFrame, int]:
+    """The texts that share a signature with another, sheet by sheet, and the number of buckets."""
     with Steps(docs.sparkSession) as passing:
-        texts, turns = passing.store(_searched_texts(docs)), []
-        for no in range(0, settings.signatures, _SIGNATURES_PER_TURN):
-            some = slice(no, no + _SIGNATURES_PER_TURN)
-            turns.append(_shared_runs(_apply(signature_rows, texts, _RUN, settings, some), passing))
-        runs = reduce(DataFrame.unionByName, turns)
-        regions = _with_excerpts(passing.store(_regions(runs, passing)), texts)
-        spans = steps.store(_apply(_verified, regions, _SPAN, settings))
-        areas = runs.groupBy("doc_id", F.floor(F.col("first") / BLOCK_WORDS)).agg(
-            F.min("first").alias("first"), F.max("last").alias("last")
+        texts = _searched_texts(docs).withColumn("size", F.length("text"))
+        texts, size = passing.store_and_measure(texts, F.sum("size"))
+        count = max(task_count(docs.sparkSession), size // _SHEET_BYTES)
+        sheet = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("sheet")
+        texts = texts.where(F.col("size") >= settings.passage_words).select("doc_id", "text", sheet)
+        holders = _apply(
+            shared_runs.holder_packs, texts, QUESTIONS, settings, count, at_once=_SHEET_BYTES
         )
-        areas = _per_document(areas, "areas", "first", "last")
-        return spans, steps.store(texts.join(areas, "doc_id"))
+        shared = passing.store(_answer(shared_runs.shared_holders, holders))
+        sharing = _with_answers(shared_runs.sharing_texts, texts, shared, _SHARING, settings)
+        return steps.store(sharing), count
+
+
+def _match_first_runs(
+    sharing: DataFrame, buckets: int, settings: Settings, steps: Steps
+) -> DataFrame:
+    """The spans that repeat the first run of a key."""
+    with Steps(sharing.sparkSession) as passing:
+        runs = sharing.select("sheet", "runs")
+        firsts = _ask(shared_runs.first_runs_of_sheet, runs, buckets)
+        firsts = passing.store(_answer(shared_runs.first_runs_of_corpus, firsts))
+        regions = passing.store(_with_answers(shared_runs.region_rows, runs, firsts, _REGION))
+        regions = _with_excerpts(regions, sharing.select("doc_id", "text"))
+        return steps.store(_apply(verified_spans, regions, _SPAN, settings))
 
 
 def _search_the_rest(
-    spans: DataFrame, areas: DataFrame, settings: Settings, steps: Steps
+    spans: DataFrame, sharing: DataFrame, buckets: int, settings: Settings, steps: Steps
 ) -> DataFrame:
-    """``spans``, and more for all other words that one of these areas repeats from another."""
-    texts, postings = areas.drop("areas"), _shared_postings(areas, settings, steps)
-    seen = _per_document(postings.where("later"), "seen", "key", "postings", "fewest")
+    """``spans``, and more for all other words that one area of shared runs repeats from another."""
+    texts, areas = sharing.select("doc_id", "text"), sharing.drop("runs")
+    totals = _ask(passage_probes.totals_of_sheet, areas, buckets, settings)
+    totals = steps.store(_answer(passage_probes.totals_of_corpus, totals))
     covered = _per_document(_covered(spans, settings), "covered", "start_word", "end_word")
-    docs = texts.join(seen, "doc_id").join(covered, "doc_id", "left")
-    probes = _apply(probe_rows, docs, _PROBE, settings)
+    docs = areas.join(covered, "doc_id", "left")
+    probes = _with_answers(passage_probes.probe_rows, docs, totals, _PROBE, settings)
     probes, most = steps.store_and_measure(probes, F.max("postings"))
+    if not most:
+        return spans
+    probed = steps.store(_probed(totals, probes, buckets))
+    postings = _with_answers(passage_probes.posting_rows, areas, probed, _POSTING, settings)
+    postings = steps.store(postings)
 
     # A hash spreads the postings of a key over their ranks, so no task has to sort them all.
     share = F.pmod(F.xxhash64(*_EXCERPT_COLUMNS), F.lit(2**40)) / 2**40
@@ -189,26 +249,17 @@ def _search_the_rest(
     return spans
 
 
-def _shared_postings(areas: DataFrame, settings: Settings, steps: Steps) -> DataFrame:
-    """The shingles that several documents have in their areas, ``later`` in all but the first."""
-    postings = _apply(posting_rows, areas, _POSTING, settings)
-    keys = steps.store(
-        postings.groupBy("key")
-        .agg(
-            F.count("*").alias("postings"),
-            F.min("fewest").alias("fewest"),
-            F.min("doc_id").alias("first_id"),
-            F.max("doc_id").alias("last_id"),
-        )
-        .where("first_id < last_id")
-        .drop("last_id")
-    )
-    return steps.store(
-        postings.drop("fewest")
-        .join(keys.hint("shuffle_hash"), "key")
-        .withColumn("later", F.col("doc_id") > F.col("first_id"))
-        .drop("first_id")
-    )
+def _probed(totals: DataFrame, probes: DataFrame, buckets: int) -> DataFrame:
+    """The totals of the shingles that are probed for, since no others need postings."""
+
+    def select(packs: pa.Table, keys: pa.Table) -> pa.Table:
+        if not len(keys):
+            return pa.table({})
+        return to_sheets(probed_totals(packs, keys), packs["bucket"][0].as_py())
+
+    bucket = F.pmod("key", F.lit(buckets)).cast("int")
+    keys = probes.select("key").distinct().withColumn("bucket", bucket)
+    return totals.groupBy("bucket").cogroup(keys.groupBy("bucket")).applyInArrow(select, ANSWERS)
 
 
 def _per_document(rows: DataFrame, name: str, *fields: str) -> DataFrame:
@@ -226,36 +277,6 @@ def _covered(spans: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _shared_runs(runs: DataFrame, steps: Steps) -> DataFrame:
-    """The runs whose key occurs in several documents. Most keys occur once, and end here."""
-    spread = runs.groupBy("key").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
-    keys = steps.store(spread.where("shared").select("key"))
-    return steps.store(runs.join(keys.hint("shuffle_hash"), "key", "semi"))
-
-
-def _regions(runs: DataFrame, steps: Steps) -> DataFrame:
-    """Stretches of runs that line up, ``shift`` words apart, with one earlier document."""
-    place = F.struct("doc_id", "centre", "from_word", "from_byte", "to_byte")
-    sources = steps.store(runs.groupBy("key").agg(F.min(place).alias("source")))
-    return (
-        runs.join(sources, "key")
-        .where("doc_id > source.doc_id")
-        .groupBy(
-            "doc_id",
-            F.col("source.doc_id").alias("source_doc_id"),
-            (F.col("centre") - F.col("source.centre")).alias("shift"),
-            F.floor(F.col("centre") / _REGION_WORDS).alias("stretch"),
-        )
-        .agg(
-            *(F.min(name).alias(name) for name in ("first", "from_word", "from_byte")),
-            *(F.max(name).alias(name) for name in ("last", "to_byte")),
-            F.min("source.from_word").alias("source_from_word"),
-            F.min("source.from_byte").alias("source_from_byte"),
-            F.max("source.to_byte").alias("source_to_byte"),
-        )
-    )
-
-
 def _stretches(spans: DataFrame, settings: Settings) -> DataFrame:
     """The spans of each pair of documents, merged across shifts, if they then make a passage."""
     return (
